@@ -15,7 +15,7 @@ The plan these operators build keeps the large table (readings) map-side:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.rates import HOUR, hour_window, utilisation_rate
@@ -149,3 +149,138 @@ def hourly_summary(readings: DataFrame, dimension: DataFrame, weather: DataFrame
     """
     stats = city_hourly_stats(readings, dimension)
     return summary_columns(join_weather(stats, weather_by_hour(weather)))
+
+
+def station_variants(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every snapshot row of a station reduced to (capacity, city) with a count.
+
+    Joining a reading to all snapshot rows of its station repeats it once per
+    row. The repeats only differ by capacity and city, so they are carried as
+    a weight ``copies`` on each distinct (station, capacity, city) instead of
+    being materialised.
+    """
+    names = cities.select("city_id", "city_name")
+    return (
+        snapshots.select("station_id", "city_id", "capacity")
+        .join(names, "city_id", "left")
+        .groupBy("station_id", "capacity", "city_name")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+
+
+def weighted_hourly_stats(rated: DataFrame, keys: list[str], ts: str = "received_at", width: str = HOUR) -> DataFrame:
+    """Hourly statistics where each row stands for ``copies`` equal values.
+
+    Rows are first combined per station variant (constant weight) with Spark's
+    own mean and second central moment, then the groups are merged with the
+    parallel-variance formula, so no value is repeated and the deviation keeps
+    the numerical behaviour of a two-pass computation.
+    """
+    u = F.col("utilisation_rate")
+    level = ["station_id", "capacity", "copies"]
+    groups = rated.groupBy(*keys, hour_window(ts, width).alias("window"), *level).agg(
+        F.count(u).alias("n"),
+        F.avg(u).alias("m"),
+        (F.var_pop(u) * F.count(u)).alias("m2"),
+        F.max(u).alias("hi"),
+        F.min(u).alias("lo"),
+    )
+    w = F.col("copies") * F.col("n")
+    cell = Window.partitionBy(*keys, "window")
+    total = F.sum(w).over(cell)
+    mean = F.sum(F.when(F.col("n") > 0, w * F.col("m"))).over(cell) / total
+    with_mean = groups.withColumn("_N", total).withColumn("_mean", mean)
+    spread = F.col("copies") * (F.col("m2") + F.col("n") * F.pow(F.col("m") - F.col("_mean"), 2))
+    merged = with_mean.groupBy(*keys, "window").agg(
+        F.first("_N").alias("_N"),
+        F.first("_mean").alias("avg_utilisation"),
+        F.max("hi").alias("max_utilisation"),
+        F.min("lo").alias("min_utilisation"),
+        F.sum(F.when(F.col("n") > 0, spread)).alias("_M2"),
+    )
+    deviation = F.when(F.col("_N") >= 2, F.sqrt(F.greatest(F.col("_M2"), F.lit(0.0)) / (F.col("_N") - 1)))
+    return merged.select(
+        *keys,
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        F.when(F.col("_N") > 0, F.col("avg_utilisation")).alias("avg_utilisation"),
+        "max_utilisation",
+        "min_utilisation",
+        F.when(F.col("max_utilisation") == F.col("min_utilisation"), F.when(F.col("_N") >= 2, F.lit(0.0)))
+        .otherwise(deviation)
+        .alias("stddev_utilisation"),
+    )
+
+
+def hourly_summary_all_snapshots(readings: DataFrame, variants: DataFrame, weather: DataFrame) -> DataFrame:
+    """Hourly summary where every reading counts once per snapshot row of its
+    station, with that row's capacity and city."""
+    slim = dedupe_status_readings(
+        readings.select("reading_id", "station_id", "num_bikes_available", "received_at")
+    )
+    rated = with_utilisation(slim.join(variants, "station_id", "inner"))
+    stats = weighted_hourly_stats(rated, ["city_name"])
+    return summary_columns(join_weather(stats, weather_by_hour(weather)))
+
+
+def join_point_in_time(readings: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each reading with the station row valid at its ``received_at``.
+
+    ``intervals`` holds per station the half-open validity ranges
+    ``[valid_from, valid_to)``; the join is an equi-join on the station with a
+    range condition, fanning out only over that station's few intervals.
+    Readings before a station's first interval drop out.
+    """
+    joined = readings.join(intervals, "station_id", "inner")
+    t = F.col("received_at")
+    return joined.filter(
+        (t >= F.col("valid_from")) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+    ).drop("valid_from", "valid_to", "is_current")
+
+
+def hourly_summary_point_in_time(readings: DataFrame, intervals: DataFrame, weather: DataFrame) -> DataFrame:
+    """Hourly summary using the capacity and city valid when each reading arrived."""
+    slim = dedupe_status_readings(
+        readings.select("reading_id", "station_id", "num_bikes_available", "received_at")
+    )
+    rated = with_utilisation(join_point_in_time(slim, intervals))
+    stats = hourly_stats(rated, ["city_name"])
+    return summary_columns(join_weather(stats, weather_by_hour(weather)))
+
+
+def utilisation_profile(rated: DataFrame, ts: str = "received_at") -> DataFrame:
+    """Mean rate per city, day of week (1 = Sunday) and hour of day, in UTC."""
+    t = F.col(ts)
+    return rated.groupBy(
+        "city_name", F.dayofweek(t).alias("day_of_week"), F.hour(t).alias("hour_of_day")
+    ).agg(F.count(F.lit(1)).alias("readings"), F.avg("utilisation_rate").alias("avg_utilisation"))
+
+
+def utilisation_quantiles(rated: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50, p90 and p99 of the non-NULL rates per city, one pass.
+
+    ``percentile_approx`` merges fixed-size sketches, so a city with a large
+    share of the readings costs no more memory than any other.
+    """
+    u = F.col("utilisation_rate")
+    q = F.percentile_approx(u, [0.5, 0.9, 0.99], accuracy)
+    return (
+        rated.filter(u.isNotNull())
+        .groupBy("city_name")
+        .agg(F.count(u).alias("readings"), q.alias("_q"))
+        .select(
+            "city_name",
+            "readings",
+            F.col("_q")[0].alias("p50"),
+            F.col("_q")[1].alias("p90"),
+            F.col("_q")[2].alias("p99"),
+        )
+    )
+
+
+def distinct_reporting_stations(rated: DataFrame, rsd: float = 0.02, ts: str = "received_at") -> DataFrame:
+    """Approximate distinct reporting stations per city and hour (HyperLogLog++)."""
+    return rated.groupBy("city_name", hour_window(ts).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.approx_count_distinct("station_id", rsd).alias("stations"),
+    )

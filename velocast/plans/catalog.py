@@ -22,4 +22,14 @@ JOBS = {
     "station_capacity_history": readings.station_capacity_history,
     "dedupe_status_readings": readings.dedupe_status_readings,
     "dedupe_weather_obs": readings.dedupe_weather_obs,
+    "hourly_summary_all_snapshots": readings.hourly_summary_all_snapshots,
+    "hourly_summary_point_in_time": readings.hourly_summary_point_in_time,
+    "unmatched_station_readings": readings.unmatched_station_readings,
+    "reading_quality_report": readings.reading_quality_report,
+    "utilisation_profile": readings.utilisation_profile,
+    "utilisation_quantiles_approx": readings.utilisation_quantiles_approx,
+    "distinct_reporting_stations_approx": readings.distinct_reporting_stations_approx,
+    "late_arrivals": readings.late_arrivals,
+    "late_feed_records": readings.late_feed_records,
+    "city_name_mismatches": readings.city_name_mismatches,
 }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from velocast.operators import stations as st
 from velocast.operators import utilisation as ut
 from velocast.operators import dedupe as dd
+from velocast.operators import quality as qa
 from velocast.session import run_folder, use_utc
 from velocast.sources import summary_store, tables
 
@@ -145,3 +146,91 @@ def dedupe_weather_obs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed weather observations with replayed copies removed."""
     use_utc(spark)
     return dd.dedupe_weather_obs(tables.weather_obs(spark, data_dir))
+
+
+def hourly_summary_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly summary with every reading counted once per snapshot row of its
+    station, each with that row's capacity and city."""
+    use_utc(spark)
+    variants = ut.station_variants(
+        tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir)
+    )
+    return ut.hourly_summary_all_snapshots(
+        tables.status_readings(spark, data_dir), variants, tables.weather_obs(spark, data_dir)
+    )
+
+
+def point_in_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, validity intervals of its capacity and city."""
+    intervals = st.capacity_history(
+        tables.station_snapshots(spark, data_dir), ("capacity", "city_id")
+    )
+    return st.with_city_name(intervals, tables.cities(spark, data_dir)).drop("city_id")
+
+
+def hourly_summary_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly summary using the capacity valid when each reading was received."""
+    use_utc(spark)
+    return ut.hourly_summary_point_in_time(
+        tables.status_readings(spark, data_dir),
+        point_in_time_dimension(spark, data_dir),
+        tables.weather_obs(spark, data_dir),
+    )
+
+
+def unmatched_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of readings whose station no snapshot lists, stored as a table."""
+    use_utc(spark)
+    rows = qa.unmatched_station_readings(
+        tables.status_readings(spark, data_dir), tables.station_snapshots(spark, data_dir)
+    )
+    path = run_folder(spark, "unmatched_station_readings")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, counts of missing, negative and over-capacity readings."""
+    use_utc(spark)
+    dimension = st.latest_snapshot(tables.station_snapshots(spark, data_dir)).select(
+        "station_id", "capacity"
+    )
+    return qa.reading_quality_report(tables.status_readings(spark, data_dir), dimension)
+
+
+def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return ut.kept_readings(tables.status_readings(spark, data_dir), _dimension(spark, data_dir))
+
+
+def utilisation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean utilisation per city, day of week and hour of day."""
+    return ut.utilisation_profile(_rated(spark, data_dir))
+
+
+def utilisation_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of reading utilisation per city."""
+    return ut.utilisation_quantiles(_rated(spark, data_dir))
+
+
+def distinct_reporting_stations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reporting stations per city and hour."""
+    return ut.distinct_reporting_stations(_rated(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that arrived over ten minutes behind their ingest stream."""
+    use_utc(spark)
+    return qa.late_arrivals(tables.status_readings(spark, data_dir))
+
+
+def late_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records that arrived over ten minutes behind their topic partition."""
+    use_utc(spark)
+    return qa.late_feed_records(tables.feed_messages(spark, data_dir))
+
+
+def city_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather city names matching no city exactly, with their folded match."""
+    use_utc(spark)
+    return qa.city_name_mismatches(tables.weather_obs(spark, data_dir), tables.cities(spark, data_dir))
