@@ -6,7 +6,7 @@ from its name. Every job is a function of ``(spark, data_dir)``.
 
 from __future__ import annotations
 
-from velocast.plans import readings
+from velocast.plans import feed, readings
 
 JOBS = {
     "hourly_summary": readings.hourly_summary,
@@ -32,4 +32,17 @@ JOBS = {
     "late_arrivals": readings.late_arrivals,
     "late_feed_records": readings.late_feed_records,
     "city_name_mismatches": readings.city_name_mismatches,
+    "validate_weather": feed.validate_weather,
+    "validate_station_info": feed.validate_station_info,
+    "validate_station_status": feed.validate_station_status,
+    "feed_validate_route": feed.feed_validate_route,
+    "feed_reject_summary": feed.feed_reject_summary,
+    "decode_messages": feed.decode_messages,
+    "dedupe_feed_messages": feed.dedupe_feed_messages,
+    "flatten_station_info": feed.flatten_station_info,
+    "flatten_station_status": feed.flatten_station_status,
+    "extract_weather": feed.extract_weather,
+    "publish_accepted_feed": feed.publish_accepted_feed,
+    "feed_archive_backfill": feed.feed_archive_backfill,
+    "hourly_summary_from_feed": feed.hourly_summary_from_feed,
 }

@@ -3,7 +3,8 @@
 Each ``sql/<name>.sql`` file states in plain SQL what the job ``name``
 returns, over views named after the landed tables. The tests run it next to
 the Spark job and compare the rows. A line ``@include part`` inlines the
-common table expressions of ``sql/part.sql``.
+common table expressions of ``sql/part.sql``; such shared parts have names
+starting with an underscore.
 """
 
 from __future__ import annotations
@@ -31,5 +32,4 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the jobs that have reference SQL (include parts excluded)."""
-    parts = {"kept_readings", "city_hours"}
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in parts)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))

@@ -1,6 +1,6 @@
 -- Hourly city statistics of every kept reading's rate.
 WITH
-@include kept_readings
+@include _kept_readings
 ,
-@include city_hours
+@include _city_hours
 SELECT * FROM city_hours

@@ -1,8 +1,8 @@
 -- Hourly city utilisation statistics joined to every observation of the hour.
 WITH
-@include kept_readings
+@include _kept_readings
 ,
-@include city_hours
+@include _city_hours
 SELECT h.window_start AS timestamp, h.city_name, w.obs_id, w.temperature, w.wind_speed,
        w.precipitation, w.cloudiness,
        h.avg_utilisation AS average_docking_station_utilisation,

@@ -1,4 +1,4 @@
 -- Each kept reading's utilisation rate.
 WITH
-@include kept_readings
+@include _kept_readings
 SELECT reading_id, station_id, city_name, utilisation_rate FROM kept
