@@ -6,7 +6,7 @@ from its name. Every job is a function of ``(spark, data_dir)``.
 
 from __future__ import annotations
 
-from velocast.plans import feed, readings
+from velocast.plans import feed, history, readings
 
 JOBS = {
     "hourly_summary": readings.hourly_summary,
@@ -45,4 +45,27 @@ JOBS = {
     "publish_accepted_feed": feed.publish_accepted_feed,
     "feed_archive_backfill": feed.feed_archive_backfill,
     "hourly_summary_from_feed": feed.hourly_summary_from_feed,
+    "history_load": history.history_load,
+    "history_parse_report": history.history_parse_report,
+    "column_means": history.column_means,
+    "impute_weather_means": history.impute_weather_means,
+    "impute_precipitation_default": history.impute_precipitation_default,
+    "drop_incomplete_rows": history.drop_incomplete_rows,
+    "calendar_features": history.calendar_features,
+    "calendar_features_local": history.calendar_features_local,
+    "utilisation_histogram": history.utilisation_histogram,
+    "utilisation_density": history.utilisation_density,
+    "weather_correlation_matrix": history.weather_correlation_matrix,
+    "weather_correlation_by_city": history.weather_correlation_by_city,
+    "next_hour_label": history.next_hour_label,
+    "baseline_predictions": history.baseline_predictions,
+    "prediction_residuals": history.prediction_residuals,
+    "holdout_metrics": history.holdout_metrics,
+    "cumulative_rmse": history.cumulative_rmse,
+    "cumulative_mae": history.cumulative_mae,
+    "cumulative_r2": history.cumulative_r2,
+    "assemble_features": history.assemble_features,
+    "scaler_fit": history.scaler_fit,
+    "scale_features": history.scale_features,
+    "train_validation_split": history.train_validation_split,
 }
