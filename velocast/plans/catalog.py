@@ -6,7 +6,8 @@ from its name. Every job is a function of ``(spark, data_dir)``.
 
 from __future__ import annotations
 
-from velocast.plans import feed, history, readings
+from velocast.plans import feed, history, modelling, readings
+from velocast.streaming import jobs as streaming
 
 JOBS = {
     "hourly_summary": readings.hourly_summary,
@@ -68,4 +69,19 @@ JOBS = {
     "scaler_fit": history.scaler_fit,
     "scale_features": history.scale_features,
     "train_validation_split": history.train_validation_split,
+    "summary_store_write_read": readings.summary_store_write_read,
+    "summary_row_count": readings.summary_row_count,
+    "train_utilisation_model": modelling.train_utilisation_model,
+    "score_splits": modelling.score_splits,
+    "parse_prediction_requests": modelling.parse_prediction_requests,
+    "predict_utilisation": modelling.predict_utilisation,
+    "model_persist_reload": modelling.model_persist_reload,
+    "train_from_summary_store": modelling.train_from_summary_store,
+    "stream_city_hourly_stats": streaming.stream_city_hourly_stats,
+    "stream_station_hourly_stats": streaming.stream_station_hourly_stats,
+    "landed_summary_stream": streaming.landed_summary_stream,
+    "stream_validate_route": streaming.stream_validate_route,
+    "hourly_summary_stream": streaming.hourly_summary_stream,
+    "stream_latest_station_info": streaming.stream_latest_station_info,
+    "stream_predict_requests": streaming.stream_predict_requests,
 }

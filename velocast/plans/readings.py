@@ -234,3 +234,16 @@ def city_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather city names matching no city exactly, with their folded match."""
     use_utc(spark)
     return qa.city_name_mismatches(tables.weather_obs(spark, data_dir), tables.cities(spark, data_dir))
+
+
+def summary_store_write_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the hourly summary as header CSV per UTC day and read it back."""
+    path = run_folder(spark, "summary_store")
+    summary_store.write_summary_csv(hourly_summary_rows(spark, data_dir), path)
+    return summary_store.read_summary_csv(spark, path)
+
+
+def summary_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows held in the stored hourly summary."""
+    stored = summary_store_write_read(spark, data_dir)
+    return stored.agg(F.count(F.lit(1)).alias("stored_rows"))
