@@ -6,7 +6,7 @@ from its name. Every job is a function of ``(spark, data_dir)``.
 
 from __future__ import annotations
 
-from velocast.plans import feed, history, modelling, readings
+from velocast.plans import feed, history, modelling, readings, upserts
 from velocast.streaming import jobs as streaming
 
 JOBS = {
@@ -84,4 +84,6 @@ JOBS = {
     "hourly_summary_stream": streaming.hourly_summary_stream,
     "stream_latest_station_info": streaming.stream_latest_station_info,
     "stream_predict_requests": streaming.stream_predict_requests,
+    "hourly_summary_merge": upserts.hourly_summary_merge,
+    "station_dimension_upsert": upserts.station_dimension_upsert,
 }
