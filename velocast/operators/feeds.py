@@ -56,12 +56,14 @@ def flatten_station_info(docs: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def flatten_station_status(docs: DataFrame) -> DataFrame:
+def flatten_station_status(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per station reading of accepted station-status documents; counts
-    are kept only when they are JSON integers within INT range."""
-    rows = _stations(docs, "partition", "offset", "timestamp")
+    are kept only when they are JSON integers within INT range. ``carry``
+    names extra columns passed through unchanged."""
+    rows = _stations(docs, "partition", "offset", "timestamp", *carry)
     s = F.col("s")
     return rows.select(
+        *carry,
         "partition",
         "offset",
         js.string_of(js.field(s, "$.station_id")).alias("station_id"),
@@ -71,11 +73,13 @@ def flatten_station_status(docs: DataFrame) -> DataFrame:
     )
 
 
-def extract_weather(docs: DataFrame) -> DataFrame:
+def extract_weather(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """City, temperature (kelvin), wind, cloudiness and rain of accepted weather
-    documents, one row per record; an absent path gives NULL."""
+    documents, one row per record; an absent path gives NULL. ``carry`` names
+    extra columns passed through unchanged."""
     d = F.col("doc")
     return docs.select(
+        *carry,
         "partition",
         "offset",
         F.try_variant_get(d, "$.name", "string").alias("city_name"),

@@ -16,12 +16,21 @@ from velocast.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table ``name`` of ``data_dir`` as a stream, in file and row order."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``name`` of ``data_dir`` as a stream, in file and row order.
+
+    A table stored as a folder of files is streamed as that folder, so files
+    added later arrive as new micro-batches; a table stored as one file is
+    streamed from its data folder restricted to that file name.
+    """
+    path = table_path(data_dir, name)
+    static = spark.read.parquet(path)
+    single_file = any(f.rstrip("/").endswith(path.rstrip("/")) for f in static.inputFiles())
+    reader = spark.readStream.schema(static.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir.rstrip("/"))
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+    return reader.parquet(path)
 
 
 def run_available(writer) -> StreamingQuery:

@@ -32,27 +32,53 @@ def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.station_dimension(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir))
 
 
+def once_per_hour(df: DataFrame, ts: str, keys: list[str], values: list) -> DataFrame:
+    """Collapse copies of a key inside the hour of ``ts``.
+
+    A stateful aggregate on (hour, key) keeps one row per key until the hour
+    closes, so a copy or a late row is absorbed as long as its hour is open,
+    and dropped exactly when the hour's statistics are final. The output
+    carries the hour as ``window``.
+    """
+    return df.groupBy(hour_window(ts, HOUR).alias("window"), *keys).agg(*values)
+
+
 def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings as a watermarked stream with replays removed inside the watermark."""
+    """Readings as a stream with a 10-minute watermark on ``received_at``."""
     raw = streams.stream_table(spark, data_dir, "status_readings")
-    return (
-        raw.select("reading_id", "station_id", "num_bikes_available", "received_at")
-        .withWatermark("received_at", DELAY)
-        .dropDuplicatesWithinWatermark(["reading_id"])
+    return raw.select("reading_id", "station_id", "num_bikes_available", "received_at").withWatermark(
+        "received_at", DELAY
+    )
+
+
+def rated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per reading and hour with its station's city and rate."""
+    rated = readings_stream(spark, data_dir).join(_dimension(spark, data_dir), "station_id").withColumn(
+        "utilisation_rate", utilisation_rate("num_bikes_available", "capacity")
+    )
+    return once_per_hour(
+        rated,
+        "received_at",
+        ["reading_id"],
+        [F.first(c).alias(c) for c in ("station_id", "city_name", "utilisation_rate")],
     )
 
 
 def weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather observations as a watermarked stream, replays removed."""
-    raw = streams.stream_table(spark, data_dir, "weather_obs")
-    return raw.withWatermark("observed_at", DELAY).dropDuplicatesWithinWatermark(["obs_id"])
+    """Weather observations as a watermarked stream, one row per obs_id and hour."""
+    raw = streams.stream_table(spark, data_dir, "weather_obs").withWatermark("observed_at", DELAY)
+    values = ("city_name", "temperature", "wind_speed", "precipitation", "cloudiness")
+    return once_per_hour(raw, "observed_at", ["obs_id"], [F.first(c).alias(c) for c in values])
+
 
+def streaming_hourly_stats(rated: DataFrame, keys: list[str]) -> DataFrame:
+    """Stateful hourly statistics over rows already keyed by hour (``window``).
 
-def streaming_hourly_stats(rated: DataFrame, keys: list[str], ts: str) -> DataFrame:
-    """Stateful hourly statistics; a window is emitted once its end passes the
-    watermark. Partial aggregation before the state shuffle keeps a hot key
-    to one partial row per task."""
-    return rated.groupBy(*keys, hour_window(ts, HOUR).alias("window")).agg(*rate_statistics())
+    A window is emitted once its end passes the watermark. Partial aggregation
+    before the state shuffle keeps a hot key to one partial row per task.
+    """
+    hour = hour_window(F.window_time("window"), HOUR)
+    return rated.groupBy(*keys, hour.alias("window")).agg(*rate_statistics())
 
 
 def _dated(df: DataFrame, ts: str) -> DataFrame:
@@ -64,10 +90,7 @@ def _read_sink(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_city_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> None:
-    rated = readings_stream(spark, data_dir).join(_dimension(spark, data_dir), "station_id").withColumn(
-        "utilisation_rate", utilisation_rate("num_bikes_available", "capacity")
-    )
-    stats = streaming_hourly_stats(rated, ["city_name"], "received_at").select(
+    stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["city_name"]).select(
         "city_name",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -89,10 +112,7 @@ def stream_city_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_station_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> None:
-    rated = readings_stream(spark, data_dir).join(_dimension(spark, data_dir), "station_id").withColumn(
-        "utilisation_rate", utilisation_rate("num_bikes_available", "capacity")
-    )
-    stats = streaming_hourly_stats(rated, ["station_id", "city_name"], "received_at").select(
+    stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["station_id", "city_name"]).select(
         "station_id",
         "city_name",
         F.col("window.start").alias("window_start"),
@@ -113,13 +133,13 @@ def stream_station_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame
     return _read_sink(spark, f"{base}/sink")
 
 
-def summary_stream(stats: DataFrame, weather: DataFrame, weather_key: list[str], weather_ts: str) -> DataFrame:
+def summary_stream(stats: DataFrame, weather: DataFrame, weather_key: list[str]) -> DataFrame:
     """Join closed city-hours to the weather of the hour, stream to stream.
 
-    The join keys include the event-time window of both sides, so the join
-    state of an hour is dropped once the watermark passes it.
+    Both sides carry their hour as ``window``; the join keys include it, so
+    the join state of an hour is dropped once the watermark passes it.
     """
-    w = weather.withColumn("window", hour_window(weather_ts, HOUR)).withColumnRenamed("city_name", "weather_city")
+    w = weather.withColumnRenamed("city_name", "weather_city")
     joined = stats.join(
         w, (stats["city_name"] == w["weather_city"]) & (stats["window"] == w["window"]), "inner"
     ).select(
@@ -139,11 +159,8 @@ def summary_stream(stats: DataFrame, weather: DataFrame, weather_key: list[str],
 
 
 def run_landed_summary(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> None:
-    rated = readings_stream(spark, data_dir).join(_dimension(spark, data_dir), "station_id").withColumn(
-        "utilisation_rate", utilisation_rate("num_bikes_available", "capacity")
-    )
-    stats = streaming_hourly_stats(rated, ["city_name"], "received_at")
-    out = summary_stream(stats, weather_stream(spark, data_dir), ["obs_id"], "observed_at")
+    stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["city_name"])
+    out = summary_stream(stats, weather_stream(spark, data_dir), ["obs_id"])
     streams.append_files(_dated(out, "timestamp"), sink, checkpoint, ["date"])
 
 
@@ -218,18 +235,33 @@ def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str,
         F.col("city_name").isNotNull()
     )
     feed = streams.stream_table(spark, data_dir, "feed_messages")
-    copy_key = ["topic", "key", "value", "timestamp"]
 
-    def branch(topic: str) -> DataFrame:
+    def first_copies(topic: str) -> DataFrame:
+        """Accepted records of ``topic``, re-sent copies collapsed to the one
+        with the smallest (partition, offset) inside the record's hour. The
+        record time enters the key as microseconds, so the hour stays the
+        only event-time key."""
         of_topic = feed.filter(F.col("topic") == F.lit(topic)).withWatermark("timestamp", DELAY)
-        return va.route(of_topic).filter("accepted").dropDuplicatesWithinWatermark(copy_key)
+        accepted = va.route(of_topic).filter("accepted").withColumn("_micros", F.unix_micros("timestamp"))
+        first = once_per_hour(
+            accepted,
+            "timestamp",
+            ["topic", "key", "value", "_micros"],
+            [F.min(F.struct("partition", "offset")).alias("first")],
+        )
+        return va.with_document(
+            first.select(
+                "window", "topic", "key", "value", F.timestamp_micros("_micros").alias("timestamp"),
+                "first.partition", "first.offset",
+            )
+        )
 
-    status = fd.flatten_station_status(branch(va.STATUS_TOPIC))
+    status = fd.flatten_station_status(first_copies(va.STATUS_TOPIC), carry=("window",))
     rated = status.join(info, "station_id").withColumn(
         "utilisation_rate", utilisation_rate("num_bikes_available", "capacity")
     )
-    stats = streaming_hourly_stats(rated, ["city_name"], "status_timestamp")
-    weather = fd.extract_weather(branch(va.WEATHER_TOPIC)).select(
+    stats = streaming_hourly_stats(rated, ["city_name"])
+    weather = fd.extract_weather(first_copies(va.WEATHER_TOPIC), carry=("window",)).select(
         F.col("partition").alias("weather_partition"),
         F.col("offset").alias("weather_offset"),
         "city_name",
@@ -237,9 +269,9 @@ def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str,
         "wind_speed",
         "precipitation",
         "cloudiness",
-        "weather_timestamp",
+        "window",
     )
-    out = summary_stream(stats, weather, ["weather_partition", "weather_offset"], "weather_timestamp")
+    out = summary_stream(stats, weather, ["weather_partition", "weather_offset"])
     streams.append_files(_dated(out, "timestamp"), sink, checkpoint, ["date"])
 
 
