@@ -10,11 +10,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+FIXED_WIDTH = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
+    T.FloatType, T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType,
+)
 
 
 def dedupe_on_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key; the rows of a key are copies of each other."""
-    return df.dropDuplicates(keys)
+    """One row per key; the rows of a key are copies of each other.
+
+    Variable-width columns (text, bytes) join the grouping keys and
+    fixed-width ones are carried with ``first``: since copies agree on every
+    column this changes no result, and it keeps the aggregate a hash
+    aggregate with fixed-width buffers instead of a sort-based one.
+    """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    group = list(keys) + [c for c in df.columns if c not in keys and not isinstance(fields[c], FIXED_WIDTH)]
+    carried = [c for c in df.columns if c not in group]
+    out = df.groupBy(*group).agg(*[F.first(c).alias(c) for c in carried]) if carried else df.groupBy(*group).agg()
+    return out.select(*df.columns)
 
 
 def dedupe_status_readings(readings: DataFrame) -> DataFrame:

@@ -33,9 +33,15 @@ FOREST_PARAMS = dict(
 )
 
 
+# Execution settings of the forest fit: more tree nodes split per pass over
+# the data and node ids cached between passes. They change how the trees are
+# grown, not which trees are grown.
+FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
+
+
 def forest_pipeline(**overrides) -> Pipeline:
     """Assemble the seven features, scale them without centring, fit a forest."""
-    params = {**FOREST_PARAMS, **overrides}
+    params = {**FOREST_PARAMS, **FOREST_EXECUTION, **overrides}
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="feature_vector"),

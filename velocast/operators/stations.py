@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 SNAPSHOT_FIELDS = ("city_id", "name", "address", "lat", "lon", "capacity", "snapshot_at")
 
 
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Per ``station_id`` the values of its row with the greatest ``snapshot_at``.
+def latest_snapshot(snapshots: DataFrame, fields: tuple[str, ...] = SNAPSHOT_FIELDS) -> DataFrame:
+    """Per ``station_id`` the ``fields`` of its row with the greatest ``snapshot_at``.
 
     ``max_by`` is a partial aggregate, so a station listed in very many
     snapshots is reduced inside each map task before the shuffle. Rows equal in
     ``(station_id, snapshot_at)`` are copies, so ties cannot disagree.
     """
-    fields = [c for c in SNAPSHOT_FIELDS if c in snapshots.columns]
+    fields = [c for c in fields if c in snapshots.columns]
     latest = snapshots.groupBy("station_id").agg(
         F.max_by(F.struct(*fields), "snapshot_at").alias("s")
     )
@@ -42,7 +42,7 @@ def latest_station_info(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
 
 def station_dimension(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     """The station dimension the reading joins use: id, capacity and city."""
-    current = with_city_name(latest_snapshot(snapshots), cities)
+    current = with_city_name(latest_snapshot(snapshots, ("city_id", "capacity")), cities)
     return current.select("station_id", "capacity", "city_name")
 
 
