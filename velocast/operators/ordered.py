@@ -35,15 +35,20 @@ def max_before(
     """
     b = "_bucket"
     with_bucket = df.withColumn(b, bucket_of(key, width))
-    per_bucket = with_bucket.groupBy(*groups, b).agg(F.max(value).alias("_bucket_max"))
+    inside = Window.partitionBy(*groups, b).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups, b)
+    local = with_bucket.withColumn("_local", F.max(value).over(inside)).withColumn(
+        "_bucket_max", F.max(value).over(whole)
+    )
+    # The bucket table comes from the same partitioned rows, so the input is
+    # read and shuffled once and both branches reuse that exchange.
+    per_bucket = local.groupBy(*groups, b).agg(F.max("_bucket_max").alias("_bucket_max"))
     earlier = Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*groups, b, F.max("_bucket_max").over(earlier).alias("_carried"))
-    inside = Window.partitionBy(*groups, b).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_bucket.withColumn("_local", F.max(value).over(inside))
     return (
         local.join(carried, [*groups, b], "inner")
         .withColumn(out, F.greatest("_carried", "_local"))
-        .drop(b, "_carried", "_local")
+        .drop(b, "_carried", "_local", "_bucket_max")
     )
 
 
@@ -62,8 +67,18 @@ def running_totals(
     """
     b = "_bucket"
     with_bucket = df.withColumn(b, bucket)
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(v).alias(f"_s_{k}") for k, v in sums.items()]
-    per_bucket = with_bucket.groupBy(*groups, b).agg(*aggs)
+    inside = Window.partitionBy(*groups, b).orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*groups, b)
+    local = with_bucket.withColumn("_rn", F.row_number().over(inside)).withColumn(
+        "_n", F.count(F.lit(1)).over(whole)
+    )
+    for k, v in sums.items():
+        local = local.withColumn(f"_l_{k}", F.sum(v).over(upto)).withColumn(f"_t_{k}", F.sum(v).over(whole))
+    # Bucket totals come from the same partitioned rows (one shuffle, reused).
+    per_bucket = local.groupBy(*groups, b).agg(
+        F.first("_n").alias("_n"), *[F.first(f"_t_{k}").alias(f"_s_{k}") for k in sums]
+    )
     earlier = Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
         *groups,
@@ -71,15 +86,10 @@ def running_totals(
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
         *[F.coalesce(F.sum(f"_s_{k}").over(earlier), F.lit(0.0)).alias(f"_c_{k}") for k in sums],
     )
-    inside = Window.partitionBy(*groups, b).orderBy(*order)
-    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = with_bucket.withColumn("_rn", F.row_number().over(inside))
-    for k, v in sums.items():
-        local = local.withColumn(f"_l_{k}", F.sum(v).over(upto))
     out = local.join(carried, [*groups, b], "inner").withColumn(
         "row_number", (F.col("_n0") + F.col("_rn")).cast("long")
     )
     for k in sums:
         out = out.withColumn(k, F.col(f"_c_{k}") + F.col(f"_l_{k}"))
-    drop = [b, "_rn", "_n0"] + [f"_l_{k}" for k in sums] + [f"_c_{k}" for k in sums]
+    drop = [b, "_rn", "_n", "_n0"] + [f"_{p}_{k}" for k in sums for p in ("l", "t", "c")]
     return out.drop(*drop)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocast.functions.rates import utilisation_rate
+from velocast.operators.dedupe import dedupe_on_key
 from velocast.operators.ordered import max_before
 
 LATE_AFTER_SECONDS = 600
@@ -14,7 +15,7 @@ LATE_AFTER_SECONDS = 600
 def unmatched_station_readings(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Deduplicated readings whose station no snapshot lists (exact match)."""
     listed = snapshots.select("station_id").distinct()
-    slim = readings.select("reading_id", "station_id", "received_at").dropDuplicates(["reading_id"])
+    slim = dedupe_on_key(readings.select("reading_id", "station_id", "received_at"), ["reading_id"])
     return slim.join(listed, "station_id", "left_anti").select("reading_id", "station_id", "received_at")
 
 
@@ -25,9 +26,7 @@ def reading_quality_report(readings: DataFrame, dimension: DataFrame) -> DataFra
     multiplicity, so the join to the dimension sees at most a few hundred rows
     per station however many readings it sent.
     """
-    slim = readings.select("reading_id", "station_id", "num_bikes_available").dropDuplicates(
-        ["reading_id"]
-    )
+    slim = dedupe_on_key(readings.select("reading_id", "station_id", "num_bikes_available"), ["reading_id"])
     per_value = slim.groupBy("station_id", "num_bikes_available").agg(F.count(F.lit(1)).alias("n"))
     caps = dimension.select("station_id", "capacity", F.lit(True).alias("known"))
     joined = per_value.join(caps, "station_id", "left")
@@ -74,7 +73,7 @@ def late_rows(
 def late_arrivals(readings: DataFrame) -> DataFrame:
     """Readings more than ten minutes behind the newest earlier reading of their
     ingest stream (``reading_id div 2^40``); replays count once."""
-    slim = readings.select("reading_id", "station_id", "received_at").dropDuplicates(["reading_id"])
+    slim = dedupe_on_key(readings.select("reading_id", "station_id", "received_at"), ["reading_id"])
     streams = slim.withColumn("stream", F.shiftright("reading_id", 40))
     late = late_rows(streams, ["stream"], "reading_id", "received_at")
     return late.select("reading_id", "station_id", "received_at", "lateness_seconds")
@@ -100,8 +99,7 @@ def city_name_mismatches(weather: DataFrame, cities: DataFrame) -> DataFrame:
     distinct name.
     """
     names = (
-        weather.select("obs_id", "city_name")
-        .dropDuplicates(["obs_id"])
+        dedupe_on_key(weather.select("obs_id", "city_name"), ["obs_id"])
         .groupBy("city_name")
         .agg(F.count(F.lit(1)).alias("observations"))
     )

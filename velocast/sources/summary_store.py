@@ -39,15 +39,16 @@ def with_date_folder(df: DataFrame, ts: str = "timestamp", fmt: str = "yyyyMMdd"
     return df.withColumn("date", F.date_format(F.col(ts), fmt))
 
 
-def _overwrite_days(df: DataFrame) -> DataFrame:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    return df
-
-
 def write_parquet_by_date(df: DataFrame, path: str, ts: str = "timestamp") -> None:
     """Write ``df`` as Parquet under ``date=yyyyMMdd`` folders; days are replaced."""
-    dated = _overwrite_days(with_date_folder(df, ts))
-    dated.repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+    dated = with_date_folder(df, ts)
+    (
+        dated.repartition("date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
 
 
 def read_parquet_by_date(spark: SparkSession, path: str) -> DataFrame:
@@ -62,10 +63,11 @@ def read_parquet_by_date(spark: SparkSession, path: str) -> DataFrame:
 
 def write_summary_csv(df: DataFrame, path: str) -> None:
     """Write header CSV under ``date=yyyyMMdd``, the UTC day of ``timestamp``."""
-    dated = _overwrite_days(with_date_folder(df))
+    dated = with_date_folder(df)
     (
         dated.repartition("date")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .option("header", True)
         .option("timestampFormat", CSV_TIME_FORMAT)
