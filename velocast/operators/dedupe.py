@@ -30,8 +30,9 @@ def dedupe_on_key(df: DataFrame, keys: list[str]) -> DataFrame:
     fields = {f.name: f.dataType for f in df.schema.fields}
     group = list(keys) + [c for c in df.columns if c not in keys and not isinstance(fields[c], FIXED_WIDTH)]
     carried = [c for c in df.columns if c not in group]
-    out = df.groupBy(*group).agg(*[F.first(c).alias(c) for c in carried]) if carried else df.groupBy(*group).agg()
-    return out.select(*df.columns)
+    if not carried:
+        return df.select(*group).distinct().select(*df.columns)
+    return df.groupBy(*group).agg(*[F.first(c).alias(c) for c in carried]).select(*df.columns)
 
 
 def dedupe_status_readings(readings: DataFrame) -> DataFrame:
