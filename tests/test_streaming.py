@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from velocast.plans import readings as batch_readings
+from velocast.sources import streams
 from velocast.streaming import jobs
 
 from . import frames
@@ -29,16 +30,18 @@ def test_late_rows_across_three_runs(spark):
         [(4, "A", 6, frames.at(1, 1)), (5, "A", 1, frames.at(2, 30))],
         [(6, "A", 100, frames.at(1, 30)), (7, "A", 1, frames.at(4, 0))],
     ]
-    emitted = []
+    emitted, dropped = [], []
     for rows in runs:
         _land(spark, data, "status_readings", frames.readings(spark, rows))
-        jobs.run_city_hourly_stats(spark, data, f"{out}/sink", f"{out}/checkpoint")
+        query = jobs.run_city_hourly_stats(spark, data, f"{out}/sink", f"{out}/checkpoint")
+        dropped.append(streams.dropped_late_rows(query))
         try:
             got = spark.read.parquet(f"{out}/sink").select("window_start", "avg_utilisation").collect()
         except AnalysisException:
             got = []
         emitted.append(sorted((r["window_start"].hour, r["avg_utilisation"]) for r in got))
     assert emitted == [[], [(1, 4.0)], [(1, 4.0), (2, 5.0)]]
+    assert dropped[0] == 0 and dropped[1] == 0 and dropped[2] >= 1
 
 
 def test_restart_routes_every_record_once(spark, sf001):
@@ -75,3 +78,15 @@ def test_stream_predictions_equal_batch(spark):
     cols = ["request_id", "valid", "prediction"]
     assert_same_rows(spark_rows(stream, cols), spark_rows(batch, cols), digits=9)
     assert stream.filter(~F.col("valid") & F.col("prediction").isNotNull()).count() == 0
+
+
+def test_feed_transport_files_reads_one_topic(spark, sf001):
+    from velocast.sources.feed import publish_feed, read_feed
+
+    batch = read_feed(spark, "weather_topic", data_dir=sf001, stream=False)
+    assert batch.count() == batch.filter("topic = 'weather_topic'").count() > 0
+    out = tempfile.mkdtemp(prefix="velocast-publish-")
+    publish_feed(batch, out)
+    assert spark.read.parquet(out).count() == batch.count()
+    streamed = read_feed(spark, "weather_topic", data_dir=sf001)
+    assert streamed.isStreaming

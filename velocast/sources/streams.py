@@ -33,14 +33,37 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(path)
 
 
-def run_available(writer) -> StreamingQuery:
-    """Start ``writer`` on everything available now and wait for it to finish."""
+def run_available(writer, every: str | None = None) -> StreamingQuery:
+    """Start ``writer``.
+
+    Without ``every`` the query processes everything available now and this
+    call waits for it to finish. With ``every`` (for instance ``"10 minutes"``)
+    it runs a micro-batch at that processing-time interval until stopped, and
+    the running query is returned; call ``awaitTermination`` to block on it.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
-def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> StreamingQuery:
+def dropped_late_rows(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent batches."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+    return total
+
+
+def append_files(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    partition_by: list[str] | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
     """Append a stream to a Parquet file sink (exactly once with its checkpoint)."""
     writer = (
         df.writeStream.format("parquet")
@@ -50,17 +73,19 @@ def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return run_available(writer)
+    return run_available(writer, every)
 
 
-def per_batch(df: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> StreamingQuery:
+def per_batch(
+    df: DataFrame, checkpoint: str, handler, output_mode: str = "append", every: str | None = None
+) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` on every micro-batch of ``df``."""
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
     )
-    return run_available(writer)
+    return run_available(writer, every)
 
 
 def batch_folder(root: str, batch_id: int) -> str:

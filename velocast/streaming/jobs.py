@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from velocast.functions.rates import HOUR, hour_window, utilisation_rate
 from velocast.operators import feeds as fd
@@ -24,6 +25,7 @@ from velocast.operators.utilisation import rate_statistics, summary_columns
 from velocast.session import run_folder, use_utc
 from velocast.sources import requests as rq
 from velocast.sources import streams, tables
+from velocast.sources.feed import read_feed
 
 DELAY = "10 minutes"
 
@@ -89,7 +91,7 @@ def _read_sink(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("date")
 
 
-def run_city_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> None:
+def run_city_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
     stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["city_name"]).select(
         "city_name",
         F.col("window.start").alias("window_start"),
@@ -100,7 +102,7 @@ def run_city_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpo
         "min_utilisation",
         "stddev_utilisation",
     )
-    streams.append_files(_dated(stats, "window_start"), sink, checkpoint, ["date"])
+    return streams.append_files(_dated(stats, "window_start"), sink, checkpoint, ["date"])
 
 
 def stream_city_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,7 @@ def stream_city_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_sink(spark, f"{base}/sink")
 
 
-def run_station_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> None:
+def run_station_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
     stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["station_id", "city_name"]).select(
         "station_id",
         "city_name",
@@ -122,7 +124,7 @@ def run_station_hourly_stats(spark: SparkSession, data_dir: str, sink: str, chec
         "min_utilisation",
         "stddev_utilisation",
     )
-    streams.append_files(_dated(stats, "window_start"), sink, checkpoint, ["date"])
+    return streams.append_files(_dated(stats, "window_start"), sink, checkpoint, ["date"])
 
 
 def stream_station_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +160,10 @@ def summary_stream(stats: DataFrame, weather: DataFrame, weather_key: list[str])
     return summary_columns(joined, weather_key)
 
 
-def run_landed_summary(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> None:
+def run_landed_summary(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
     stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["city_name"])
     out = summary_stream(stats, weather_stream(spark, data_dir), ["obs_id"])
-    streams.append_files(_dated(out, "timestamp"), sink, checkpoint, ["date"])
+    return streams.append_files(_dated(out, "timestamp"), sink, checkpoint, ["date"])
 
 
 def landed_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,14 +177,14 @@ def landed_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 RECORD = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def run_validate_route(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
+def run_validate_route(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> StreamingQuery:
     """Route the feed stream: accepted records to a table per topic, rejects to
     a quarantine with their reason, flattened station info to the info log.
 
     Routing is stateless; each batch overwrites its own folders, so a batch
     replayed after a restart is routed exactly once.
     """
-    feed = streams.stream_table(spark, data_dir, "feed_messages")
+    feed = read_feed(spark, None, "files", data_dir=data_dir)
     routed = va.route(feed)
     cities = tables.cities(spark, data_dir)
 
@@ -202,7 +204,7 @@ def run_validate_route(spark: SparkSession, data_dir: str, out: str, checkpoint:
         finally:
             batch.unpersist()
 
-    streams.per_batch(routed, checkpoint, handle)
+    return streams.per_batch(routed, checkpoint, handle)
 
 
 def read_routes(spark: SparkSession, out: str) -> DataFrame:
@@ -223,7 +225,7 @@ def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_routes(spark, f"{base}/out")
 
 
-def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str, checkpoint: str) -> None:
+def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str, checkpoint: str) -> StreamingQuery:
     """The original streaming job on the feed stream.
 
     Station info comes from the info log the router keeps (latest record per
@@ -234,7 +236,7 @@ def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str,
     info = fd.latest_feed_station_info(spark.read.parquet(f"{routes}/station_info")).filter(
         F.col("city_name").isNotNull()
     )
-    feed = streams.stream_table(spark, data_dir, "feed_messages")
+    feed = read_feed(spark, None, "files", data_dir=data_dir)
 
     def first_copies(topic: str) -> DataFrame:
         """Accepted records of ``topic``, re-sent copies collapsed to the one
@@ -272,7 +274,7 @@ def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str,
         "window",
     )
     out = summary_stream(stats, weather, ["weather_partition", "weather_offset"])
-    streams.append_files(_dated(out, "timestamp"), sink, checkpoint, ["date"])
+    return streams.append_files(_dated(out, "timestamp"), sink, checkpoint, ["date"])
 
 
 def hourly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +290,7 @@ def hourly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 DIMENSION_FIELDS = ("city_id", "name", "capacity", "snapshot_at")
 
 
-def run_latest_station_info(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> None:
+def run_latest_station_info(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> StreamingQuery:
     """Upsert the station dimension from the snapshot stream.
 
     The stream keeps each station's newest snapshot in its state (update
@@ -311,7 +313,7 @@ def run_latest_station_info(spark: SparkSession, data_dir: str, table: str, chec
             "station_id", "city_id", "city_name", "name", "capacity", "snapshot_at"
         ).write.mode("overwrite").parquet(f"{table}/current")
 
-    streams.per_batch(newest, checkpoint, handle, output_mode="update")
+    return streams.per_batch(newest, checkpoint, handle, output_mode="update")
 
 
 def stream_latest_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,13 +324,13 @@ def stream_latest_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/dimension/current")
 
 
-def run_predict_requests(spark: SparkSession, data_dir: str, model_path: str, sink: str, checkpoint: str) -> None:
+def run_predict_requests(spark: SparkSession, data_dir: str, model_path: str, sink: str, checkpoint: str) -> StreamingQuery:
     """Score the request stream with the model saved at ``model_path``, loaded
     once when the query starts."""
     model = PipelineModel.load(model_path)
     parsed = rq.parse_requests(streams.stream_table(spark, data_dir, "prediction_requests"))
     scored = md.predict_requests(model, parsed)
-    streams.append_files(scored, sink, checkpoint)
+    return streams.append_files(scored, sink, checkpoint)
 
 
 def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
