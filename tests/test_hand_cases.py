@@ -199,3 +199,30 @@ def test_histogram_constant_column_and_max_value(spark):
     wind = sorted((r for r in rows if r["column_name"] == "wind_speed"), key=lambda r: r["bin"])
     assert [r["rows"] for r in wind] == [2, 2, 2, 2]
     assert wind[-1]["bin_high"] == pytest.approx(7.0)
+
+
+def test_capacity_history_across_days(spark):
+    snaps = frames.snapshots(
+        spark,
+        [
+            ("A", 1, 10, frames.at(1, 0, day=1)),
+            ("A", 1, 10, frames.at(23, 0, day=1)),
+            ("A", 1, None, frames.at(4, 0, day=3)),
+            ("A", 1, None, frames.at(1, 0, day=5)),
+            ("A", 1, 10, frames.at(2, 0, day=5)),
+            ("A", 1, 12, frames.at(3, 0, day=9)),
+            ("B", 1, 5, frames.at(3, 0, day=9)),
+        ],
+    )
+    rows = sorted(st.capacity_history(snaps).collect(), key=lambda r: (r["station_id"], r["valid_from"]))
+    got = [
+        (r["station_id"], r["capacity"], r["valid_from"].day, r["valid_to"] and (r["valid_to"].day, r["valid_to"].hour))
+        for r in rows
+    ]
+    assert got == [
+        ("A", 10, 1, (3, 4)),
+        ("A", None, 3, (5, 2)),
+        ("A", 10, 5, (9, 3)),
+        ("A", 12, 9, None),
+        ("B", 5, 9, None),
+    ]

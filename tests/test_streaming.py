@@ -48,7 +48,7 @@ def test_restart_routes_every_record_once(spark, sf001):
     out = tempfile.mkdtemp(prefix="velocast-route-")
     for _ in range(2):
         jobs.run_validate_route(spark, sf001, f"{out}/routes", f"{out}/checkpoint")
-    routes = jobs.read_routes(spark, f"{out}/routes")
+    routes = jobs.read_routes(spark, f"{out}/routes", sf001)
     total = spark.read.parquet(f"{sf001}/feed_messages.parquet").count()
     assert routes.count() == total
     assert routes.select("topic", "partition", "offset").distinct().count() == total

@@ -21,8 +21,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"velocast-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"velocast-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -26,7 +26,7 @@ def max_before(
     key: str,
     value: str,
     out: str,
-    width: int = 1 << 16,
+    width: int = 1 << 20,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same ``groups``
     whose ``key`` is smaller (NULL for the first row of a group).

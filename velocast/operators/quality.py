@@ -53,7 +53,7 @@ def late_rows(
     order_key: str,
     ts: str,
     threshold_seconds: int = LATE_AFTER_SECONDS,
-    width: int = 1 << 16,
+    width: int = 1 << 20,
 ) -> DataFrame:
     """Rows whose ``ts`` lies more than ``threshold_seconds`` behind the newest
     ``ts`` among earlier rows (smaller ``order_key``) of the same ``groups``.

@@ -54,27 +54,41 @@ def capacity_history(snapshots: DataFrame, change_columns: tuple[str, ...] = ("c
     interval from its first snapshot to the first snapshot of the next one.
     A value that returns to an earlier one opens a new interval.
 
-    The window runs per station over its distinct snapshot times, which grow
-    with the snapshot cadence, not with the readings.
+    Neighbours are found inside (station, UTC day) buckets; the neighbour
+    across a day boundary comes from a per-station-day table (one row per
+    station and day), so a station with a very long snapshot history is
+    still spread over many tasks.
     """
     cols = list(change_columns)
-    distinct = snapshots.select("station_id", "snapshot_at", *cols).dropDuplicates(
-        ["station_id", "snapshot_at"]
+    day = "_day"
+    rows = (
+        snapshots.select("station_id", "snapshot_at", *cols)
+        .dropDuplicates(["station_id", "snapshot_at"])
+        .withColumn(day, F.unix_date(F.to_date("snapshot_at")))
     )
-    by_time = Window.partitionBy("station_id").orderBy("snapshot_at")
-    changed = None
+    in_day = Window.partitionBy("station_id", day).orderBy("snapshot_at")
+    values = F.struct(*[F.col(c) for c in cols])
+    rows = rows.withColumn("_prev", F.lag(values).over(in_day)).withColumn(
+        "_first_in_day", F.lag("snapshot_at").over(in_day).isNull()
+    )
+    last_of_day = rows.groupBy("station_id", day).agg(F.max_by(values, "snapshot_at").alias("_last"))
+    by_day = Window.partitionBy("station_id").orderBy(day)
+    before = last_of_day.select("station_id", day, F.lag("_last").over(by_day).alias("_prev_day"))
+    rows = rows.join(before, ["station_id", day], "inner")
+    prev = F.when(F.col("_first_in_day"), F.col("_prev_day")).otherwise(F.col("_prev"))
+    changed = F.lit(False)
     for c in cols:
-        differs = ~F.lag(F.col(c)).over(by_time).eqNullSafe(F.col(c))
-        changed = differs if changed is None else (changed | differs)
-    starts = distinct.withColumn(
-        "opens", F.lag("snapshot_at").over(by_time).isNull() | changed
-    ).filter("opens")
-    by_start = Window.partitionBy("station_id").orderBy("snapshot_at")
-    return starts.select(
+        changed = changed | ~prev[c].eqNullSafe(F.col(c))
+    starts = rows.filter(prev.isNull() | changed).select("station_id", day, "snapshot_at", *cols)
+    next_in_day = Window.partitionBy("station_id", day).orderBy("snapshot_at")
+    starts = starts.withColumn("_next", F.lead("snapshot_at").over(next_in_day))
+    first_start = starts.groupBy("station_id", day).agg(F.min("snapshot_at").alias("_first"))
+    after = first_start.select("station_id", day, F.lead("_first").over(by_day).alias("_next_day"))
+    return starts.join(after, ["station_id", day], "inner").select(
         "station_id",
         *cols,
         F.col("snapshot_at").alias("valid_from"),
-        F.lead("snapshot_at").over(by_start).alias("valid_to"),
+        F.coalesce(F.col("_next"), F.col("_next_day")).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

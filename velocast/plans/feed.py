@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velocast.operators import dedupe as dd
 from velocast.operators import feeds as fd
 from velocast.operators import validation as va
 from velocast.session import run_folder, use_utc
-from velocast.sources import archive, summary_store, tables
+from velocast.sources import archive, stored, summary_store, tables
 
-ROUTE_COLUMNS = ("topic", "partition", "offset", "accepted", "reject_reason")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,34 +40,30 @@ def validate_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return va.validate_topic(_messages(spark, data_dir), va.STATUS_TOPIC)
 
 
-def write_routed(routed: DataFrame, path: str) -> None:
-    """Accepted records to one table per topic, rejects to a quarantine."""
-    record = ["topic", "partition", "offset", "timestamp", "key", "value"]
-    routed.filter("accepted").select(*record).write.mode("overwrite").partitionBy("topic").parquet(
-        f"{path}/accepted"
-    )
-    routed.filter("NOT accepted").select(*record, "reject_reason").write.mode("overwrite").parquet(
-        f"{path}/quarantine"
-    )
+RECORD = ["topic", "partition", "offset", "timestamp", "key", "value"]
+
 
+def write_routed(routed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted records to one table per topic, rejects to a quarantine;
+    returns both stored tables."""
+    ok = stored.store(routed.filter("accepted").select(*RECORD), f"{path}/accepted", ["topic"])
+    bad = stored.store(routed.filter("NOT accepted").select(*RECORD, "reject_reason"), f"{path}/quarantine")
+    return ok, bad
 
-def read_routed(spark: SparkSession, path: str) -> DataFrame:
+
+def routing_outcome(ok: DataFrame, bad: DataFrame) -> DataFrame:
     """The routing outcome of every stored record."""
-    ok = spark.read.parquet(f"{path}/accepted").select(
+    accepted = ok.select(
         "topic", "partition", "offset", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reject_reason")
     )
-    bad = spark.read.parquet(f"{path}/quarantine").select(
-        "topic", "partition", "offset", F.lit(False).alias("accepted"), "reject_reason"
-    )
-    return ok.unionByName(bad)
+    rejected = bad.select("topic", "partition", "offset", F.lit(False).alias("accepted"), "reject_reason")
+    return accepted.unionByName(rejected)
 
 
 def feed_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every record to its topic's accepted table or the quarantine."""
     routed = va.route(_messages(spark, data_dir))
-    path = run_folder(spark, "feed_routes")
-    write_routed(routed, path)
-    return read_routed(spark, path)
+    return routing_outcome(*write_routed(routed, run_folder(spark, "feed_routes")))
 
 
 def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +100,8 @@ def extract_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_accepted_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted documents as compact keyed JSON, stored in a folder per topic."""
     published = fd.publish_documents(va.accepted(_messages(spark, data_dir)))
-    path = run_folder(spark, "published_feed")
-    published.write.mode("overwrite").partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("topic", "partition", "offset", "key", "value", "event_time")
+    back = stored.store(published, run_folder(spark, "published_feed"), ["topic"])
+    return back.select("topic", "partition", "offset", "key", "value", "event_time")
 
 
 def feed_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +115,8 @@ def hourly_summary_from_feed_rows(spark: SparkSession, data_dir: str, routes_pat
     """Hourly summary from the feed log: route first, keep the first copy of
     each accepted record, then flatten, attach station info and weather."""
     routed = va.route(_messages(spark, data_dir))
-    write_routed(routed, routes_path)
-    stored = spark.read.parquet(f"{routes_path}/accepted")
-    first = va.with_document(dd.dedupe_feed_messages(stored))
+    accepted_records, _ = write_routed(routed, routes_path)
+    first = va.with_document(dd.dedupe_feed_messages(accepted_records))
     status = fd.flatten_station_status(first.filter(F.col("topic") == va.STATUS_TOPIC))
     info = fd.latest_feed_station_info(
         fd.flatten_station_info(first.filter(F.col("topic") == va.INFO_TOPIC), tables.cities(spark, data_dir))
@@ -137,4 +131,5 @@ def hourly_summary_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = hourly_summary_from_feed_rows(spark, data_dir, f"{base}/routes")
     path = f"{base}/summary"
     summary_store.write_parquet_by_date(rows, path)
-    return spark.read.parquet(path).drop("date")
+    schema = stored.with_fields(rows.schema, T.StructField("date", T.StringType()))
+    return stored.read_stored(spark, path, schema).drop("date")

@@ -16,7 +16,7 @@ from velocast.plans import readings
 from velocast.session import run_folder, use_utc, work_root
 from velocast.sources import history as hist
 from velocast.sources import requests as rq
-from velocast.sources import summary_store, tables
+from velocast.sources import stored, summary_store, tables
 
 _SAVED: dict[tuple[str, str], tuple[str, md.TrainedModel]] = {}
 
@@ -67,9 +67,7 @@ def predict_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     path, _ = saved_model(spark, data_dir)
     model = PipelineModel.load(path)
     predictions = md.predict_requests(model, parse_prediction_requests(spark, data_dir))
-    out = run_folder(spark, "request_predictions")
-    predictions.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return stored.store(predictions, run_folder(spark, "request_predictions"))
 
 
 def model_persist_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +92,8 @@ def train_from_summary_store(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     store = run_folder(spark, "summary_store")
     summary_store.write_summary_csv(readings.hourly_summary_rows(spark, data_dir), store)
-    stored = summary_store.read_summary_csv(spark, store).select(
+    summary = summary_store.read_summary_csv(spark, store).select(
         *[F.col(c).cast("double").alias(c) if c == "cloudiness" else F.col(c) for c in hist.HISTORY_COLUMNS]
     )
-    path, trained = train_and_save(spark, stored, "summary_model")
+    path, trained = train_and_save(spark, summary, "summary_model")
     return md.split_metrics(md.score(PipelineModel.load(path), trained.rows))

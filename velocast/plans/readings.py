@@ -15,7 +15,7 @@ from velocast.operators import utilisation as ut
 from velocast.operators import dedupe as dd
 from velocast.operators import quality as qa
 from velocast.session import run_folder, use_utc
-from velocast.sources import summary_store, tables
+from velocast.sources import stored, summary_store, tables
 
 
 def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,9 +184,7 @@ def unmatched_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = qa.unmatched_station_readings(
         tables.status_readings(spark, data_dir), tables.station_snapshots(spark, data_dir)
     )
-    path = run_folder(spark, "unmatched_station_readings")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored.store(rows, run_folder(spark, "unmatched_station_readings"))
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

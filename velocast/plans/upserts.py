@@ -15,7 +15,7 @@ from velocast.functions.rates import hour_window
 from velocast.operators import stations as st
 from velocast.operators import utilisation as ut
 from velocast.session import run_folder, use_utc
-from velocast.sources import summary_store, tables
+from velocast.sources import stored, summary_store, tables
 
 WEEK = "7 days"
 
@@ -34,15 +34,15 @@ def in_batch(df: DataFrame, ts: str, label, width: str = WEEK) -> DataFrame:
     return df.filter(F.window(ts, width).start == F.lit(label))
 
 
-def merge_summary(stored: DataFrame | None, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
+def merge_summary(previous: DataFrame | None, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
     """Replace every touched hour of the stored summary with its recomputed rows.
 
     Matching keys are replaced, new keys inserted, and keys of a touched hour
     that are no longer produced disappear.
     """
-    if stored is None:
+    if previous is None:
         return recomputed
-    kept = stored.join(touched.withColumnRenamed("window_start", "timestamp"), "timestamp", "left_anti")
+    kept = previous.join(touched.withColumnRenamed("window_start", "timestamp"), "timestamp", "left_anti")
     return kept.unionByName(recomputed)
 
 
@@ -64,8 +64,8 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         new_weather = in_batch(weather, "observed_at", label)
         new_readings.write.mode("overwrite").parquet(f"{base}/landed/readings/delivery={n}")
         new_weather.write.mode("overwrite").parquet(f"{base}/landed/weather/delivery={n}")
-        landed_readings = spark.read.parquet(f"{base}/landed/readings").drop("delivery")
-        landed_weather = spark.read.parquet(f"{base}/landed/weather").drop("delivery")
+        landed_readings = stored.read_stored(spark, f"{base}/landed/readings", readings.schema)
+        landed_weather = stored.read_stored(spark, f"{base}/landed/weather", weather.schema)
         touched = (
             new_readings.select(hour_window("received_at").start.alias("window_start"))
             .union(new_weather.select(hour_window("observed_at").start.alias("window_start")))
@@ -75,9 +75,9 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             touched, "window_start", "left_semi"
         )
         recomputed = ut.hourly_summary(hours.drop("window_start"), dimension, landed_weather)
-        stored = None if stored_path is None else summary_store.read_parquet_by_date(spark, stored_path).drop("date")
+        previous = None if stored_path is None else summary_store.read_parquet_by_date(spark, stored_path).drop("date")
         next_path = f"{base}/table/v={n}"
-        summary_store.write_parquet_by_date(merge_summary(stored, recomputed, touched), next_path)
+        summary_store.write_parquet_by_date(merge_summary(previous, recomputed, touched), next_path)
         stored_path = next_path
     return summary_store.read_parquet_by_date(spark, stored_path).drop("date")
 
@@ -88,11 +88,8 @@ def station_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = run_folder(spark, "station_dimension")
     snapshots = tables.station_snapshots(spark, data_dir)
-    current_path = None
+    current = None
     for n, label in enumerate(reversed(arrival_batches(snapshots, "snapshot_at"))):
-        current = None if current_path is None else spark.read.parquet(current_path)
         merged = st.merge_station_dimension(current, in_batch(snapshots, "snapshot_at", label))
-        next_path = f"{base}/v={n}"
-        merged.write.mode("overwrite").parquet(next_path)
-        current_path = next_path
-    return spark.read.parquet(current_path)
+        current = stored.store(merged, f"{base}/v={n}")
+    return current

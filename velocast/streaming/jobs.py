@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velocast.functions.rates import HOUR, hour_window, utilisation_rate
@@ -24,7 +25,7 @@ from velocast.operators import validation as va
 from velocast.operators.utilisation import rate_statistics, summary_columns
 from velocast.session import run_folder, use_utc
 from velocast.sources import requests as rq
-from velocast.sources import streams, tables
+from velocast.sources import stored, streams, tables
 from velocast.sources.feed import read_feed
 
 DELAY = "10 minutes"
@@ -87,11 +88,18 @@ def _dated(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn("date", F.date_format(F.col(ts), "yyyyMMdd"))
 
 
-def _read_sink(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("date")
+def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a sink holds, read with the stream's schema (empty if nothing closed)."""
+    return stored.read_stored(spark, path, schema).drop("date")
 
 
-def run_city_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
+def _sink_and_read(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    streams.append_files(stream, f"{base}/sink", f"{base}/checkpoint", ["date"])
+    return _read_sink(spark, f"{base}/sink", stream.schema)
+
+
+def city_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed city-hours of the readings stream, with their date folder."""
     stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["city_name"]).select(
         "city_name",
         F.col("window.start").alias("window_start"),
@@ -102,18 +110,22 @@ def run_city_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpo
         "min_utilisation",
         "stddev_utilisation",
     )
-    return streams.append_files(_dated(stats, "window_start"), sink, checkpoint, ["date"])
+    return _dated(stats, "window_start")
+
+
+def run_city_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
+    return streams.append_files(city_hourly_stream(spark, data_dir), sink, checkpoint, ["date"])
 
 
 def stream_city_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly city statistics from the readings stream, one append per closed hour."""
     use_utc(spark)
     base = run_folder(spark, "stream_city_hourly_stats")
-    run_city_hourly_stats(spark, data_dir, f"{base}/sink", f"{base}/checkpoint")
-    return _read_sink(spark, f"{base}/sink")
+    return _sink_and_read(spark, city_hourly_stream(spark, data_dir), base)
 
 
-def run_station_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
+def station_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed station-hours of the readings stream, with their date folder."""
     stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["station_id", "city_name"]).select(
         "station_id",
         "city_name",
@@ -124,15 +136,18 @@ def run_station_hourly_stats(spark: SparkSession, data_dir: str, sink: str, chec
         "min_utilisation",
         "stddev_utilisation",
     )
-    return streams.append_files(_dated(stats, "window_start"), sink, checkpoint, ["date"])
+    return _dated(stats, "window_start")
+
+
+def run_station_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
+    return streams.append_files(station_hourly_stream(spark, data_dir), sink, checkpoint, ["date"])
 
 
 def stream_station_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly station statistics from the readings stream, one append per closed hour."""
     use_utc(spark)
     base = run_folder(spark, "stream_station_hourly_stats")
-    run_station_hourly_stats(spark, data_dir, f"{base}/sink", f"{base}/checkpoint")
-    return _read_sink(spark, f"{base}/sink")
+    return _sink_and_read(spark, station_hourly_stream(spark, data_dir), base)
 
 
 def summary_stream(stats: DataFrame, weather: DataFrame, weather_key: list[str]) -> DataFrame:
@@ -160,21 +175,45 @@ def summary_stream(stats: DataFrame, weather: DataFrame, weather_key: list[str])
     return summary_columns(joined, weather_key)
 
 
-def run_landed_summary(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
+def landed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed city-hours of the readings stream joined to the weather stream."""
     stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["city_name"])
-    out = summary_stream(stats, weather_stream(spark, data_dir), ["obs_id"])
-    return streams.append_files(_dated(out, "timestamp"), sink, checkpoint, ["date"])
+    return _dated(summary_stream(stats, weather_stream(spark, data_dir), ["obs_id"]), "timestamp")
+
+
+def run_landed_summary(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
+    return streams.append_files(landed_summary(spark, data_dir), sink, checkpoint, ["date"])
 
 
 def landed_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly summary over the landed readings and weather."""
     use_utc(spark)
     base = run_folder(spark, "landed_summary_stream")
-    run_landed_summary(spark, data_dir, f"{base}/sink", f"{base}/checkpoint")
-    return _read_sink(spark, f"{base}/sink")
+    return _sink_and_read(spark, landed_summary(spark, data_dir), base)
 
 
 RECORD = ["topic", "partition", "offset", "timestamp", "key", "value"]
+BATCH = T.StructField("batch", T.IntegerType())
+
+
+def route_schemas(spark: SparkSession, data_dir: str) -> dict[str, T.StructType]:
+    """Schemas of the router's accepted, quarantine and station-info tables."""
+    record = tables.feed_messages(spark, data_dir).select(*RECORD).schema
+    info = T.StructType(
+        [
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("station_id", T.StringType()),
+            T.StructField("capacity", T.IntegerType()),
+            T.StructField("city_name", T.StringType()),
+            T.StructField("snapshot_time", T.TimestampType()),
+        ]
+    )
+    return {
+        "accepted": stored.with_fields(record, BATCH),
+        "quarantine": stored.with_fields(record, T.StructField("reject_reason", T.StringType()), BATCH),
+        "station_info": stored.with_fields(info, BATCH),
+    }
 
 
 def run_validate_route(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> StreamingQuery:
@@ -207,11 +246,12 @@ def run_validate_route(spark: SparkSession, data_dir: str, out: str, checkpoint:
     return streams.per_batch(routed, checkpoint, handle)
 
 
-def read_routes(spark: SparkSession, out: str) -> DataFrame:
-    ok = spark.read.parquet(f"{out}/accepted").select(
+def read_routes(spark: SparkSession, out: str, data_dir: str) -> DataFrame:
+    schemas = route_schemas(spark, data_dir)
+    ok = stored.read_stored(spark, f"{out}/accepted", schemas["accepted"]).select(
         "topic", "partition", "offset", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reject_reason")
     )
-    bad = spark.read.parquet(f"{out}/quarantine").select(
+    bad = stored.read_stored(spark, f"{out}/quarantine", schemas["quarantine"]).select(
         "topic", "partition", "offset", F.lit(False).alias("accepted"), "reject_reason"
     )
     return ok.unionByName(bad)
@@ -222,20 +262,19 @@ def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = run_folder(spark, "stream_validate_route")
     run_validate_route(spark, data_dir, f"{base}/out", f"{base}/checkpoint")
-    return read_routes(spark, f"{base}/out")
+    return read_routes(spark, f"{base}/out", data_dir)
 
 
-def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str, checkpoint: str) -> StreamingQuery:
-    """The original streaming job on the feed stream.
+def feed_summary(spark: SparkSession, data_dir: str, routes: str) -> DataFrame:
+    """The original streaming job on the feed stream, up to its sink.
 
     Station info comes from the info log the router keeps (latest record per
     station), held static for the run. Status and weather records are split
     by topic, each with its own watermark, so the query's watermark is the
-    smaller of the two; re-sent copies are dropped inside the watermark.
+    smaller of the two; re-sent copies are collapsed inside their hour.
     """
-    info = fd.latest_feed_station_info(spark.read.parquet(f"{routes}/station_info")).filter(
-        F.col("city_name").isNotNull()
-    )
+    info_log = stored.read_stored(spark, f"{routes}/station_info", route_schemas(spark, data_dir)["station_info"])
+    info = fd.latest_feed_station_info(info_log).filter(F.col("city_name").isNotNull())
     feed = read_feed(spark, None, "files", data_dir=data_dir)
 
     def first_copies(topic: str) -> DataFrame:
@@ -274,7 +313,11 @@ def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str,
         "window",
     )
     out = summary_stream(stats, weather, ["weather_partition", "weather_offset"])
-    return streams.append_files(_dated(out, "timestamp"), sink, checkpoint, ["date"])
+    return _dated(out, "timestamp")
+
+
+def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str, checkpoint: str) -> StreamingQuery:
+    return streams.append_files(feed_summary(spark, data_dir, routes), sink, checkpoint, ["date"])
 
 
 def hourly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,8 +326,7 @@ def hourly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = run_folder(spark, "hourly_summary_stream")
     run_validate_route(spark, data_dir, f"{base}/routes", f"{base}/route_checkpoint")
-    run_feed_summary(spark, data_dir, f"{base}/routes", f"{base}/sink", f"{base}/checkpoint")
-    return _read_sink(spark, f"{base}/sink")
+    return _sink_and_read(spark, feed_summary(spark, data_dir, f"{base}/routes"), base)
 
 
 DIMENSION_FIELDS = ("city_id", "name", "capacity", "snapshot_at")
@@ -307,7 +349,7 @@ def run_latest_station_info(spark: SparkSession, data_dir: str, table: str, chec
     def handle(batch: DataFrame, batch_id: int) -> None:
         changes = batch.select("station_id", *[F.col(f"v.{c}").alias(c) for c in DIMENSION_FIELDS])
         changes.write.mode("overwrite").parquet(streams.batch_folder(f"{table}/changes", batch_id))
-        log = batch.sparkSession.read.parquet(f"{table}/changes")
+        log = stored.read_stored(batch.sparkSession, f"{table}/changes", stored.with_fields(changes.schema, BATCH))
         current = st.latest_snapshot(log)
         st.with_city_name(current, cities).select(
             "station_id", "city_id", "city_name", "name", "capacity", "snapshot_at"
@@ -321,16 +363,20 @@ def stream_latest_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = run_folder(spark, "stream_latest_station_info")
     run_latest_station_info(spark, data_dir, f"{base}/dimension", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/dimension/current")
+    schema = st.latest_station_info(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir)).schema
+    return stored.read_stored(spark, f"{base}/dimension/current", schema)
 
 
-def run_predict_requests(spark: SparkSession, data_dir: str, model_path: str, sink: str, checkpoint: str) -> StreamingQuery:
-    """Score the request stream with the model saved at ``model_path``, loaded
-    once when the query starts."""
+def scored_requests(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """The request stream scored with the model saved at ``model_path``,
+    loaded once when the query is built."""
     model = PipelineModel.load(model_path)
     parsed = rq.parse_requests(streams.stream_table(spark, data_dir, "prediction_requests"))
-    scored = md.predict_requests(model, parsed)
-    return streams.append_files(scored, sink, checkpoint)
+    return md.predict_requests(model, parsed)
+
+
+def run_predict_requests(spark: SparkSession, data_dir: str, model_path: str, sink: str, checkpoint: str) -> StreamingQuery:
+    return streams.append_files(scored_requests(spark, data_dir, model_path), sink, checkpoint)
 
 
 def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,5 +385,6 @@ def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path, _ = saved_model(spark, data_dir)
     base = run_folder(spark, "stream_predict_requests")
-    run_predict_requests(spark, data_dir, path, f"{base}/sink", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/sink")
+    scored = scored_requests(spark, data_dir, path)
+    streams.append_files(scored, f"{base}/sink", f"{base}/checkpoint")
+    return stored.read_stored(spark, f"{base}/sink", scored.schema)
