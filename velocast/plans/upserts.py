@@ -60,12 +60,10 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = labels + labels[-1:]
     stored_path = None
     for n, label in enumerate(deliveries):
-        new_readings = in_batch(readings, "received_at", label)
-        new_weather = in_batch(weather, "observed_at", label)
-        new_readings.write.mode("overwrite").parquet(f"{base}/landed/readings/delivery={n}")
-        new_weather.write.mode("overwrite").parquet(f"{base}/landed/weather/delivery={n}")
-        landed_readings = stored.read_stored(spark, f"{base}/landed/readings", readings.schema)
-        landed_weather = stored.read_stored(spark, f"{base}/landed/weather", weather.schema)
+        new_readings = stored.store(in_batch(readings, "received_at", label), f"{base}/landed/readings/delivery={n}")
+        new_weather = stored.store(in_batch(weather, "observed_at", label), f"{base}/landed/weather/delivery={n}")
+        landed_readings = stored.read_stored(spark, f"{base}/landed/readings", readings.schema).drop("delivery")
+        landed_weather = stored.read_stored(spark, f"{base}/landed/weather", weather.schema).drop("delivery")
         touched = (
             new_readings.select(hour_window("received_at").start.alias("window_start"))
             .union(new_weather.select(hour_window("observed_at").start.alias("window_start")))
