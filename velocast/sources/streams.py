@@ -33,7 +33,37 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(path)
 
 
-def run_available(writer, every: str | None = None) -> StreamingQuery:
+STATE_PARTITIONS_SETTING = "velocast.streaming.statePartitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of the stateful operators of a new streaming query.
+
+    Taken from the ``velocast.streaming.statePartitions`` setting, else the
+    cluster's total cores. Each partition holds one state store, so the
+    count should follow the cores rather than a batch job's shuffle width; it
+    is fixed in the checkpoint when the query first starts.
+    """
+    configured = spark.conf.get(STATE_PARTITIONS_SETTING, None)
+    return int(configured) if configured else max(1, spark.sparkContext.defaultParallelism)
+
+
+def _start(writer, spark: SparkSession) -> StreamingQuery:
+    """Start ``writer`` with :func:`state_partitions` as its shuffle width.
+
+    The query copies the session settings when it starts, so the session's
+    own value is restored right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_available(writer, spark: SparkSession, every: str | None = None) -> StreamingQuery:
     """Start ``writer``.
 
     Without ``every`` the query processes everything available now and this
@@ -42,8 +72,8 @@ def run_available(writer, every: str | None = None) -> StreamingQuery:
     the running query is returned; call ``awaitTermination`` to block on it.
     """
     if every:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
+        return _start(writer.trigger(processingTime=every), spark)
+    query = _start(writer.trigger(availableNow=True), spark)
     query.awaitTermination()
     return query
 
@@ -73,7 +103,7 @@ def append_files(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return run_available(writer, every)
+    return run_available(writer, df.sparkSession, every)
 
 
 def per_batch(
@@ -85,7 +115,7 @@ def per_batch(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
     )
-    return run_available(writer, every)
+    return run_available(writer, df.sparkSession, every)
 
 
 def batch_folder(root: str, batch_id: int) -> str:
