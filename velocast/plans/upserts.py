@@ -1,9 +1,11 @@
 """Incremental jobs: tables kept correct as input arrives in batches.
 
-Both jobs land each arriving batch, recompute only what the batch touches and
-merge the result into a versioned table: version ``n`` is written next to
-version ``n - 1`` (never over the folder being read), so a failed batch leaves
-the previous version intact and a replayed batch yields the same table.
+Both jobs land each arriving batch and recompute only what the batch touches.
+The hourly summary is date-partitioned: a batch reads only the days it
+touches, stages their merged rows in a folder of its own and then replaces
+exactly those day partitions, so no job reads and overwrites the same files
+and a replayed batch yields the same table. The station dimension (one row
+per station) is merged into a new version per batch.
 """
 
 from __future__ import annotations
@@ -58,7 +60,8 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension = st.station_dimension(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir))
     labels = sorted(set(arrival_batches(readings, "received_at")) | set(arrival_batches(weather, "observed_at")))
     deliveries = labels + labels[-1:]
-    stored_path = None
+    table = f"{base}/table"
+    written = False
     for n, label in enumerate(deliveries):
         new_readings = stored.store(in_batch(readings, "received_at", label), f"{base}/landed/readings/delivery={n}")
         new_weather = stored.store(in_batch(weather, "observed_at", label), f"{base}/landed/weather/delivery={n}")
@@ -73,11 +76,15 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             touched, "window_start", "left_semi"
         )
         recomputed = ut.hourly_summary(hours.drop("window_start"), dimension, landed_weather)
-        previous = None if stored_path is None else summary_store.read_parquet_by_date(spark, stored_path).drop("date")
-        next_path = f"{base}/table/v={n}"
-        summary_store.write_parquet_by_date(merge_summary(previous, recomputed, touched), next_path)
-        stored_path = next_path
-    return summary_store.read_parquet_by_date(spark, stored_path).drop("date")
+        previous = None
+        if written:
+            days = summary_store.with_date_folder(touched, "window_start").select("date").distinct()
+            previous = summary_store.read_parquet_by_date(spark, table).join(days, "date", "left_semi").drop("date")
+        staging = f"{base}/staging/delivery={n}"
+        summary_store.write_parquet_by_date(merge_summary(previous, recomputed, touched), staging)
+        summary_store.write_parquet_by_date(summary_store.read_parquet_by_date(spark, staging), table)
+        written = True
+    return summary_store.read_parquet_by_date(spark, table).drop("date")
 
 
 def station_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
