@@ -226,3 +226,32 @@ def test_capacity_history_across_days(spark):
         ("A", 12, 9, None),
         ("B", 5, 9, None),
     ]
+
+
+def test_rate_moments_equal_direct_statistics(spark):
+    import random
+
+    rng = random.Random(7)
+    caps = {"A": 10, "B": 0, "C": None, "D": -5, "E": 3, "F": 25}
+    rows = []
+    for i in range(600):
+        station = rng.choice(list(caps))
+        bikes = None if rng.random() < 0.05 else rng.randint(-3, 40)
+        rows.append((i, station, bikes, frames.at(rng.randint(0, 5), rng.randint(0, 59))))
+    reads = frames.readings(spark, rows)
+    dim = spark.createDataFrame([(s, c, "Town") for s, c in caps.items()], "station_id string, capacity int, city_name string")
+    direct = {
+        r["window_start"]: r
+        for r in ut.hourly_stats(ut.with_utilisation(reads.join(dim, "station_id")), ["city_name"]).collect()
+    }
+    hourly = reads.withColumn("window", F.window("received_at", "60 minutes"))
+    moments = ut.bike_moments(hourly, ["station_id", "window"]).join(dim, "station_id")
+    merged = {r["window_start"]: r for r in ut.merge_moments(ut.rate_moments(moments), ["city_name"]).collect()}
+    assert set(merged) == set(direct)
+    for k, d in direct.items():
+        m = merged[k]
+        for col in ("avg_utilisation", "max_utilisation", "min_utilisation", "stddev_utilisation"):
+            if d[col] is None:
+                assert m[col] is None, col
+            else:
+                assert m[col] == pytest.approx(d[col], rel=1e-9, abs=1e-9), col

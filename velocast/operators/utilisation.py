@@ -185,6 +185,18 @@ def weighted_hourly_stats(rated: DataFrame, keys: list[str], ts: str = "received
         F.max(u).alias("hi"),
         F.min(u).alias("lo"),
     )
+    return merge_moments(groups, keys)
+
+
+def merge_moments(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge partial rate moments into statistics per ``keys`` and ``window``.
+
+    Each group row carries the count ``n`` of its non-NULL rates, their mean
+    ``m``, second central moment ``m2``, maximum ``hi`` and minimum ``lo``, and
+    stands ``copies`` times. Groups are merged with the parallel-variance
+    formula; a window over one cell's groups (bounded by its stations) gives
+    the cell mean.
+    """
     w = F.col("copies") * F.col("n")
     cell = Window.partitionBy(*keys, "window")
     total = F.sum(w).over(cell)
@@ -212,6 +224,40 @@ def weighted_hourly_stats(rated: DataFrame, keys: list[str], ts: str = "received
     )
 
 
+def bike_moments(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: count, mean, second central moment, max and min of the
+    non-NULL bike counts (capacity is constant within a station)."""
+    b = F.col("num_bikes_available")
+    return df.groupBy(*keys).agg(
+        F.count(b).alias("bn"),
+        F.avg(b).alias("bm"),
+        (F.var_pop(b) * F.count(b)).alias("bm2"),
+        F.max(b).alias("bhi"),
+        F.min(b).alias("blo"),
+    )
+
+
+def rate_moments(moments: DataFrame) -> DataFrame:
+    """Bike-count moments of one station and capacity as rate moments.
+
+    u = b / c * 100 is affine in b for a fixed capacity c, so the mean and the
+    deviation scale by 100 / c, and the extremes map to the extremes (swapped
+    for a negative capacity). No rate exists when c is NULL or 0.
+    """
+    c = F.col("capacity")
+    scale = F.try_divide(F.lit(100.0), c)
+    ok = c.isNotNull() & (c != 0)
+    return moments.select(
+        "*",
+        F.when(ok, F.col("bn")).otherwise(F.lit(0)).alias("n"),
+        F.when(ok, F.col("bm") / c * 100.0).alias("m"),
+        F.when(ok, F.col("bm2") * scale * scale).alias("m2"),
+        F.when(ok, F.when(c > 0, F.col("bhi")).otherwise(F.col("blo")) / c * 100.0).alias("hi"),
+        F.when(ok, F.when(c > 0, F.col("blo")).otherwise(F.col("bhi")) / c * 100.0).alias("lo"),
+        F.lit(1).alias("copies"),
+    )
+
+
 def hourly_summary_all_snapshots(readings: DataFrame, variants: DataFrame, weather: DataFrame) -> DataFrame:
     """Hourly summary where every reading counts once per snapshot row of its
     station, with that row's capacity and city."""

@@ -22,6 +22,7 @@ from velocast.operators import feeds as fd
 from velocast.operators import model as md
 from velocast.operators import stations as st
 from velocast.operators import validation as va
+from velocast.operators import utilisation as ut
 from velocast.operators.utilisation import rate_statistics, summary_columns
 from velocast.plans.modelling import saved_model
 from velocast.session import run_folder, use_utc
@@ -266,16 +267,15 @@ def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_routes(spark, f"{base}/out", data_dir)
 
 
-def feed_summary(spark: SparkSession, data_dir: str, routes: str) -> DataFrame:
-    """The original streaming job on the feed stream, up to its sink.
+def feed_hour_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed hours of the feed stream, as one stream of two kinds of rows.
 
-    Station info comes from the info log the router keeps (latest record per
-    station), held static for the run. Status and weather records are split
-    by topic, each with its own watermark, so the query's watermark is the
-    smaller of the two; re-sent copies are collapsed inside their hour.
+    ``kind = 's'``: per station and hour, the moments of its bike counts;
+    ``kind = 'w'``: one row per weather record of the hour. Status and weather
+    records are split by topic, each with its own watermark, so the query's
+    watermark is the smaller of the two, and re-sent copies are collapsed
+    inside their hour. Both kinds of an hour close in the same micro-batch.
     """
-    info_log = stored.read_stored(spark, f"{routes}/station_info", route_schemas(spark, data_dir)["station_info"])
-    info = fd.latest_feed_station_info(info_log).filter(F.col("city_name").isNotNull())
     feed = read_feed(spark, None, "files", data_dir=data_dir)
 
     def first_copies(topic: str) -> DataFrame:
@@ -299,11 +299,13 @@ def feed_summary(spark: SparkSession, data_dir: str, routes: str) -> DataFrame:
         )
 
     status = fd.flatten_station_status(first_copies(va.STATUS_TOPIC), carry=("window",))
-    rated = status.join(info, "station_id").withColumn(
-        "utilisation_rate", utilisation_rate("num_bikes_available", "capacity")
+    hourly = status.withColumn("hour", hour_window(F.window_time("window"), HOUR))
+    moments = ut.bike_moments(hourly, ["station_id", "hour"]).select(
+        F.lit("s").alias("kind"), F.col("hour").alias("window"), "station_id", "bn", "bm", "bm2", "bhi", "blo"
     )
-    stats = streaming_hourly_stats(rated, ["city_name"])
     weather = fd.extract_weather(first_copies(va.WEATHER_TOPIC), carry=("window",)).select(
+        F.lit("w").alias("kind"),
+        "window",
         F.col("partition").alias("weather_partition"),
         F.col("offset").alias("weather_offset"),
         "city_name",
@@ -311,14 +313,69 @@ def feed_summary(spark: SparkSession, data_dir: str, routes: str) -> DataFrame:
         "wind_speed",
         "precipitation",
         "cloudiness",
-        "window",
     )
-    out = summary_stream(stats, weather, ["weather_partition", "weather_offset"])
-    return _dated(out, "timestamp")
+    return moments.unionByName(weather, allowMissingColumns=True)
+
+
+FEED_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("city_name", T.StringType()),
+        T.StructField("weather_partition", T.IntegerType()),
+        T.StructField("weather_offset", T.LongType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("wind_speed", T.DoubleType()),
+        T.StructField("precipitation", T.DoubleType()),
+        T.StructField("cloudiness", T.IntegerType()),
+        T.StructField("average_docking_station_utilisation", T.DoubleType()),
+        T.StructField("max_docking_station_utilisation", T.DoubleType()),
+        T.StructField("min_docking_station_utilisation", T.DoubleType()),
+        T.StructField("std_dev_docking_station_utilisation", T.DoubleType()),
+        T.StructField("date", T.StringType()),
+        BATCH,
+    ]
+)
+
+
+def finish_hours(parts: DataFrame, info: DataFrame) -> DataFrame:
+    """Summary rows of the closed hours in ``parts`` with the given station info.
+
+    Bike moments become rate moments with the station's capacity, merge per
+    city and hour, and join the hour's weather records of the same city.
+    """
+    stations = parts.filter(F.col("kind") == "s").select("station_id", "window", "bn", "bm", "bm2", "bhi", "blo")
+    stats = ut.merge_moments(ut.rate_moments(stations.join(info, "station_id")), ["city_name"])
+    weather = parts.filter(F.col("kind") == "w").select(
+        F.col("window.start").alias("window_start"),
+        "weather_partition",
+        "weather_offset",
+        "city_name",
+        "temperature",
+        "wind_speed",
+        "precipitation",
+        "cloudiness",
+    )
+    joined = stats.join(weather, ["city_name", "window_start"], "inner")
+    return _dated(summary_columns(joined, ["weather_partition", "weather_offset"]), "timestamp")
 
 
 def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str, checkpoint: str) -> StreamingQuery:
-    return streams.append_files(feed_summary(spark, data_dir, routes), sink, checkpoint, ["date"])
+    """Append the summary of every closed hour of the feed stream.
+
+    Each micro-batch reads the router's station-info log afresh and takes the
+    newest row per station, so stations and capacities announced while the
+    stream runs are used for the hours that close after them. Each batch
+    overwrites its own folder, so a replayed batch is written once.
+    """
+    info_schema = route_schemas(spark, data_dir)["station_info"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log = stored.read_stored(batch.sparkSession, f"{routes}/station_info", info_schema)
+        info = fd.latest_feed_station_info(log).filter(F.col("city_name").isNotNull())
+        rows = finish_hours(batch, info)
+        rows.write.mode("overwrite").partitionBy("date").parquet(streams.batch_folder(sink, batch_id))
+
+    return streams.per_batch(feed_hour_parts(spark, data_dir), checkpoint, handle)
 
 
 def hourly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +384,8 @@ def hourly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = run_folder(spark, "hourly_summary_stream")
     run_validate_route(spark, data_dir, f"{base}/routes", f"{base}/route_checkpoint")
-    return _sink_and_read(spark, feed_summary(spark, data_dir, f"{base}/routes"), base)
+    run_feed_summary(spark, data_dir, f"{base}/routes", f"{base}/sink", f"{base}/checkpoint")
+    return stored.read_stored(spark, f"{base}/sink", FEED_SUMMARY_SCHEMA).drop("date", "batch")
 
 
 DIMENSION_FIELDS = ("city_id", "name", "capacity", "snapshot_at")
