@@ -67,11 +67,6 @@ def int_if_integral(value: Column) -> Column:
     return F.when(ok, as_double.cast("int"))
 
 
-def double_of(value: Column) -> Column:
-    """The value as DOUBLE when it is a JSON number, else NULL."""
-    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
-
-
 def string_of(value: Column) -> Column:
     """The value's text when it is a JSON string, else NULL."""
     return F.when(is_string(value), F.try_variant_get(value, "$", "string"))

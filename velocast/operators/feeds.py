@@ -145,8 +145,3 @@ def feed_hourly_summary(status_rows: DataFrame, info: DataFrame, weather_rows: D
     )
     joined = stats.join(weather, ["city_name", "window_start"], "inner")
     return summary_columns(joined, ["weather_partition", "weather_offset"])
-
-
-def accepted_docs(messages: DataFrame, topic: str) -> DataFrame:
-    """Accepted documents of one topic with the parsed ``doc`` column."""
-    return va.accepted(messages, topic)

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from velocast.functions.rates import HOUR, hour_window, utilisation_rate
 from velocast.operators.dedupe import dedupe_status_readings, dedupe_weather_obs
 
-STAT_NAMES = ("avg", "max", "min", "stddev")
-
-
 def join_stations(readings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Attach capacity and city to each reading; unlisted stations drop out."""
     return readings.join(dimension, "station_id", "inner")
@@ -108,21 +105,6 @@ def join_weather(stats: DataFrame, weather_hours: DataFrame) -> DataFrame:
     return stats.join(weather_hours, ["city_name", "window_start"], "inner")
 
 
-SUMMARY_COLUMNS = (
-    "timestamp",
-    "city_name",
-    "obs_id",
-    "temperature",
-    "wind_speed",
-    "precipitation",
-    "cloudiness",
-    "average_docking_station_utilisation",
-    "max_docking_station_utilisation",
-    "min_docking_station_utilisation",
-    "std_dev_docking_station_utilisation",
-)
-
-
 def summary_columns(joined: DataFrame, weather_key: list[str] | None = None) -> DataFrame:
     """The stored summary layout: hour start, city, weather, four statistics."""
     key = weather_key or ["obs_id"]
