@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from velocast.functions import json_checks as js
 from velocast.functions.rates import hour_window, utilisation_rate
-from velocast.operators import validation as va
 from velocast.operators.utilisation import rate_statistics, summary_columns
 
 
