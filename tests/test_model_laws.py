@@ -74,3 +74,17 @@ def test_summary_store_training_laws(spark):
     out = {r["split"]: r for r in modelling.train_from_summary_store(spark, scale_dir("sf0.001")).collect()}
     for r in out.values():
         assert 0 <= r["mae"] <= r["rmse"] and r["r2"] <= 1
+
+
+def test_next_hour_model_laws(spark, data_dir):
+    out = {r["split"]: r for r in modelling.train_next_hour_model(spark, data_dir).collect()}
+    typed = history.history_load(spark, data_dir)
+    pairs = modelling.next_hour_targets(typed)
+    cleaned = history.drop_incomplete_rows(spark, data_dir).select("city_name", "timestamp").distinct()
+    assert set(out) <= {"train", "validation"}
+    for r in out.values():
+        assert 0 <= r["mae"] <= r["rmse"] and r["persistence_rmse"] >= 0
+        assert r["r2"] is None or r["r2"] <= 1
+    with_target = history.drop_incomplete_rows(spark, data_dir).join(pairs, ["city_name", "timestamp"]).count()
+    assert sum(r["rows"] for r in out.values()) == with_target
+    assert cleaned.count() > 0

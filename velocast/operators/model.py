@@ -63,14 +63,20 @@ class TrainedModel:
     means: dict
 
 
-def train(typed: DataFrame) -> TrainedModel:
+def train(typed: DataFrame, target: DataFrame | None = None) -> TrainedModel:
     """Split, impute with training means, clean, and fit the pipeline on the
     training rows. The training rows are cached during the fit, which scans
-    them once per tree level."""
+    them once per tree level.
+
+    ``target`` (``city_name, timestamp, label``) replaces the same-hour label,
+    for instance with the next hour's; rows without a target drop out.
+    """
     split = with_split(typed)
     means = cleaning.fit_means(split.filter(F.col("split") == "train"), WEATHER_COLUMNS)
     cleaned = cleaning.drop_incomplete(cleaning.impute(split, means))
     rows = model_rows(cleaned)
+    if target is not None:
+        rows = rows.withColumnRenamed("label", "current_label").join(target, ["city_name", "timestamp"], "inner")
     training = rows.filter(F.col("split") == "train").persist()
     try:
         model = forest_pipeline().fit(training)

@@ -86,4 +86,5 @@ JOBS = {
     "stream_predict_requests": streaming.stream_predict_requests,
     "hourly_summary_merge": upserts.hourly_summary_merge,
     "station_dimension_upsert": upserts.station_dimension_upsert,
+    "train_next_hour_model": modelling.train_next_hour_model,
 }

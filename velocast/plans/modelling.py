@@ -97,3 +97,31 @@ def train_from_summary_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path, trained = train_and_save(spark, summary, "summary_model")
     return md.split_metrics(md.score(PipelineModel.load(path), trained.rows))
+
+
+def next_hour_targets(typed: DataFrame) -> DataFrame:
+    """Per city and hour, the mean label of the same city one hour later.
+
+    An equi-join on the shifted hour, so a gap in the history is never bridged.
+    """
+    hours = typed.filter(F.col("timestamp").isNotNull() & F.col(hist.LABEL).isNotNull()).groupBy(
+        "city_name", "timestamp"
+    ).agg(F.avg(hist.LABEL).alias("label"))
+    return hours.select("city_name", (F.col("timestamp") - F.expr("INTERVAL 1 HOUR")).alias("timestamp"), "label")
+
+
+def train_next_hour_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A true next-hour forecast: the same features and forest, trained on the
+    mean utilisation of the following hour. Per split, the model's errors next
+    to those of a persistence forecast (the next hour equals this hour)."""
+    use_utc(spark)
+    typed = hist.type_history(tables.usage_history(spark, data_dir))
+    trained = md.train(typed, next_hour_targets(typed))
+    path = run_folder(spark, "next_hour_model")
+    trained.model.write().overwrite().save(path)
+    scored = md.score(PipelineModel.load(path), trained.rows)
+    metrics = md.split_metrics(scored)
+    persistence = scored.groupBy("split").agg(
+        F.sqrt(F.avg(F.pow(F.col("current_label") - F.col("label"), 2))).alias("persistence_rmse")
+    )
+    return metrics.join(persistence, "split")
