@@ -76,14 +76,15 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             touched, "window_start", "left_semi"
         )
         recomputed = ut.hourly_summary(hours.drop("window_start"), dimension, landed_weather)
-        previous = None
-        if written:
-            days = summary_store.with_date_folder(touched, "window_start").select("date").distinct()
-            previous = summary_store.read_parquet_by_date(spark, table).join(days, "date", "left_semi").drop("date")
+        if not written:
+            summary_store.write_parquet_by_date(recomputed, table)
+            written = True
+            continue
+        days = summary_store.with_date_folder(touched, "window_start").select("date").distinct()
+        previous = summary_store.read_parquet_by_date(spark, table).join(days, "date", "left_semi").drop("date")
         staging = f"{base}/staging/delivery={n}"
         summary_store.write_parquet_by_date(merge_summary(previous, recomputed, touched), staging)
         summary_store.write_parquet_by_date(summary_store.read_parquet_by_date(spark, staging), table)
-        written = True
     return summary_store.read_parquet_by_date(spark, table).drop("date")
 
 
