@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velocast.functions.rates import hour_window
 from velocast.operators import stations as st
@@ -48,6 +49,18 @@ def merge_summary(previous: DataFrame | None, recomputed: DataFrame, touched: Da
     return kept.unionByName(recomputed)
 
 
+def land_deliveries(df: DataFrame, ts: str, labels: list, path: str, width: str = WEEK) -> DataFrame:
+    """Land every arriving batch of ``df`` as its own ``delivery=n`` partition,
+    in one pass over ``df``; the last batch is delivered a second time, as a
+    replay. Returns the landed table (with ``delivery``)."""
+    index = F.create_map(*[x for n, label in enumerate(labels) for x in (F.lit(label), F.lit(n))])
+    landed = df.withColumn("delivery", index[F.window(ts, width).start])
+    replay = landed.filter(F.col("delivery") == len(labels) - 1).withColumn("delivery", F.lit(len(labels)))
+    landed.unionByName(replay).write.mode("overwrite").partitionBy("delivery").parquet(path)
+    schema = stored.with_fields(df.schema, T.StructField("delivery", T.IntegerType()))
+    return stored.read_stored(df.sparkSession, path, schema)
+
+
 def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly summary maintained by upserts as readings and weather arrive in
     weekly batches (the last batch delivered twice); the final table."""
@@ -59,26 +72,26 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = tables.weather_obs(spark, data_dir)
     dimension = st.station_dimension(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir))
     labels = sorted(set(arrival_batches(readings, "received_at")) | set(arrival_batches(weather, "observed_at")))
-    deliveries = labels + labels[-1:]
+    landed_readings = land_deliveries(readings, "received_at", labels, f"{base}/landed/readings")
+    landed_weather = land_deliveries(weather, "observed_at", labels, f"{base}/landed/weather")
     table = f"{base}/table"
-    written = False
-    for n, label in enumerate(deliveries):
-        new_readings = stored.store(in_batch(readings, "received_at", label), f"{base}/landed/readings/delivery={n}")
-        new_weather = stored.store(in_batch(weather, "observed_at", label), f"{base}/landed/weather/delivery={n}")
-        landed_readings = stored.read_stored(spark, f"{base}/landed/readings", readings.schema).drop("delivery")
-        landed_weather = stored.read_stored(spark, f"{base}/landed/weather", weather.schema).drop("delivery")
+    for n in range(len(labels) + 1):
+        delivered = F.col("delivery") == n
+        so_far = F.col("delivery") <= n
         touched = (
-            new_readings.select(hour_window("received_at").start.alias("window_start"))
-            .union(new_weather.select(hour_window("observed_at").start.alias("window_start")))
+            landed_readings.filter(delivered).select(hour_window("received_at").start.alias("window_start"))
+            .union(landed_weather.filter(delivered).select(hour_window("observed_at").start.alias("window_start")))
             .distinct()
         )
-        hours = landed_readings.withColumn("window_start", hour_window("received_at").start).join(
-            touched, "window_start", "left_semi"
+        hours = (
+            landed_readings.filter(so_far)
+            .drop("delivery")
+            .withColumn("window_start", hour_window("received_at").start)
+            .join(touched, "window_start", "left_semi")
         )
-        recomputed = ut.hourly_summary(hours.drop("window_start"), dimension, landed_weather)
-        if not written:
+        recomputed = ut.hourly_summary(hours.drop("window_start"), dimension, landed_weather.filter(so_far).drop("delivery"))
+        if n == 0:
             summary_store.write_parquet_by_date(recomputed, table)
-            written = True
             continue
         days = summary_store.with_date_folder(touched, "window_start").select("date").distinct()
         previous = summary_store.read_parquet_by_date(spark, table).join(days, "date", "left_semi").drop("date")
