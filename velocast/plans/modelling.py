@@ -40,13 +40,14 @@ def saved_model(spark: SparkSession, data_dir: str) -> tuple[str, md.TrainedMode
 
 
 def train_utilisation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training job: type, split, impute, features, scale, forest; error
-    metrics of the saved model on both splits."""
+    """The training job: type, split, impute, features, scale, forest; the
+    model is saved, and its error metrics on both splits are returned (saved
+    and in-memory models predict identically; see model_persist_reload)."""
     use_utc(spark)
     typed = hist.type_history(tables.usage_history(spark, data_dir))
     path, trained = train_and_save(spark, typed)
     _SAVED[(work_root(spark), data_dir)] = (path, trained)
-    return md.split_metrics(md.score(PipelineModel.load(path), trained.rows))
+    return md.split_metrics(md.score(trained.model, trained.rows))
 
 
 def score_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,8 @@ def train_from_summary_store(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = summary_store.read_summary_csv(spark, store).select(
         *[F.col(c).cast("double").alias(c) if c == "cloudiness" else F.col(c) for c in hist.HISTORY_COLUMNS]
     )
-    path, trained = train_and_save(spark, summary, "summary_model")
-    return md.split_metrics(md.score(PipelineModel.load(path), trained.rows))
+    _, trained = train_and_save(spark, summary, "summary_model")
+    return md.split_metrics(md.score(trained.model, trained.rows))
 
 
 def next_hour_targets(typed: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def train_next_hour_model(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = md.train(typed, next_hour_targets(typed))
     path = run_folder(spark, "next_hour_model")
     trained.model.write().overwrite().save(path)
-    scored = md.score(PipelineModel.load(path), trained.rows)
+    scored = md.score(trained.model, trained.rows)
     metrics = md.split_metrics(scored)
     persistence = scored.groupBy("split").agg(
         F.sqrt(F.avg(F.pow(F.col("current_label") - F.col("label"), 2))).alias("persistence_rmse")
