@@ -69,3 +69,18 @@ def test_history_flags_unparsable_cells(spark):
     assert report["precipitation"]["missing"] == 2 and report["precipitation"]["unparsable"] == 1
     assert report["wind_speed"]["missing"] == 1
     assert report["city_name"]["unparsable"] == 0
+
+
+def test_deliveries_land_every_row_once_plus_a_replay(spark):
+    import tempfile
+
+    from velocast.plans.upserts import WEEK, arrival_batches, land_deliveries
+
+    rows = [("A", 1, 10, frames.at(h, 0, day=d)) for d in (1, 2, 9, 10, 20) for h in (0, 12)]
+    snaps = frames.snapshots(spark, rows)
+    labels = arrival_batches(snaps, "snapshot_at", WEEK)
+    landed = land_deliveries(snaps, "snapshot_at", labels, tempfile.mkdtemp(prefix="velocast-land-") + "/landed")
+    counts = {r["delivery"]: r["count"] for r in landed.groupBy("delivery").count().collect()}
+    assert sorted(counts) == list(range(len(labels) + 1))
+    assert sum(counts[n] for n in range(len(labels))) == len(rows)
+    assert counts[len(labels)] == counts[len(labels) - 1]

@@ -103,12 +103,15 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension built by upserting snapshot batches, newest week
-    first, so older snapshots arrive after newer ones and must not win."""
+    first, so older snapshots arrive after newer ones and must not win; the
+    newest batch is delivered once more at the end, as a replay."""
     use_utc(spark)
     base = run_folder(spark, "station_dimension")
     snapshots = tables.station_snapshots(spark, data_dir)
+    labels = list(reversed(arrival_batches(snapshots, "snapshot_at")))
+    landed = land_deliveries(snapshots, "snapshot_at", labels, f"{base}/landed")
     current = None
-    for n, label in enumerate(reversed(arrival_batches(snapshots, "snapshot_at"))):
-        merged = st.merge_station_dimension(current, in_batch(snapshots, "snapshot_at", label))
-        current = stored.store(merged, f"{base}/v={n}")
+    for n in range(len(labels) + 1):
+        batch = landed.filter(F.col("delivery") == n).drop("delivery")
+        current = stored.store(st.merge_station_dimension(current, batch), f"{base}/v={n}")
     return current
