@@ -109,3 +109,15 @@ def test_flattening_types_counts_and_capacity(spark):
     assert {r["city_name"] for r in info_rows} == {"Town"}
     w = fd.extract_weather(va.accepted(df, va.WEATHER_TOPIC)).first()
     assert (w["city_name"], w["temperature"], w["wind_speed"], w["cloudiness"], w["precipitation"]) == ("Town", 290.5, 3.0, 20, 0.25)
+
+
+def test_routing_a_feed_without_rejects(spark):
+    import tempfile
+
+    from velocast.plans.feed import routing_outcome, write_routed
+
+    good = [("weather_topic", 0, 0, frames.at(1, 0), b"town", json.dumps(WEATHER).encode())]
+    routed = va.route(spark.createDataFrame(good, frames.FEED))
+    ok, bad = write_routed(routed, tempfile.mkdtemp(prefix="velocast-routes-") + "/routes")
+    assert ok.count() == 1 and bad.count() == 0
+    assert [r["accepted"] for r in routing_outcome(ok, bad).collect()] == [True]

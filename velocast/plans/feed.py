@@ -19,7 +19,6 @@ from velocast.session import run_folder, use_utc
 from velocast.sources import archive, stored, summary_store, tables
 
 
-
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return tables.feed_messages(spark, data_dir)
@@ -44,10 +43,25 @@ RECORD = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
 def write_routed(routed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Accepted records to one table per topic, rejects to a quarantine;
-    returns both stored tables."""
-    ok = stored.store(routed.filter("accepted").select(*RECORD), f"{path}/accepted", ["topic"])
-    bad = stored.store(routed.filter("NOT accepted").select(*RECORD, "reject_reason"), f"{path}/quarantine")
+    """Accepted records to one table per topic, rejects to a quarantine with
+    their reason; returns both stored tables.
+
+    One write partitioned by outcome and topic, so every document is parsed
+    and checked once: ``routing=accepted/topic=...`` holds the accepted tables
+    and ``routing=quarantine/topic=...`` the quarantine.
+    """
+    outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    routed.select(*RECORD, "reject_reason", outcome.alias("routing")).write.mode("overwrite").partitionBy(
+        "routing", "topic"
+    ).parquet(path)
+    schema = stored.with_fields(
+        routed.select(*RECORD).schema,
+        T.StructField("reject_reason", T.StringType()),
+        T.StructField("routing", T.StringType()),
+    )
+    both = stored.read_stored(routed.sparkSession, path, schema)
+    ok = both.filter(F.col("routing") == "accepted").select(*RECORD)
+    bad = both.filter(F.col("routing") == "quarantine").select(*RECORD, "reject_reason")
     return ok, bad
 
 
