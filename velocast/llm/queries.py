@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm import chat_format, exact_dedup, html_text, packing, quality, secrets, token_counts, toxicity
+from velocast.llm import (
+    chat_format,
+    decontamination,
+    exact_dedup,
+    html_text,
+    near_copies as near,
+    packing,
+    quality,
+    secrets,
+    token_counts,
+    toxicity,
+)
 from velocast.sources.tables import load_table
 
 TOKEN_LIMIT = 2048
@@ -39,6 +50,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(documents, load_table(spark, data_dir, "labels"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other."""
+    return near.find_near_copies(load_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.find_overlaps(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, and whether it exceeds TOKEN_LIMIT."""
     counted = token_counts.token_prefixes(load_table(spark, data_dir, "documents"), word_tokenizer())
