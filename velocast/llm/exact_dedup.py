@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velocast.llm.joins import runtime_filter
 from velocast.llm.texts import SLICE_BYTES
 from velocast.session import run_folder
 from velocast.sources.stored import store
@@ -94,11 +95,12 @@ def _unlike_first(docs: DataFrame, hashed: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     groups = hashed.groupBy("print", "n_bytes").agg(F.count(F.lit(1)).alias("n"), F.max("text_sha256").alias("first"))
     shared = groups.where("n > 1").drop("n")
-    members = hashed.select("doc_id", "print", "n_bytes", "text_sha256").distinct().join(shared, ["print", "n_bytes"])
-    members = members.where("doc_id is not null")
+    members = hashed.where("doc_id is not null").distinct().join(shared, ["print", "n_bytes"])
+    members = store(members, run_folder(spark, "equal-fingerprints")).where("n_bytes > 0")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_sha256", F.sha2("text", 256)).join(members, ["doc_id", "text_sha256"])
-    texts = store(texts, run_folder(spark, "texts-to-compare"))
+    with runtime_filter(spark):
+        texts = store(texts, run_folder(spark, "texts-to-compare"))
     firsts = texts.where("text_sha256 = first").groupBy("print", "n_bytes").agg(F.max("doc_id").alias("doc_id"))
     firsts = texts.where("text_sha256 = first").join(firsts, ["print", "n_bytes", "doc_id"]).dropDuplicates(["print", "n_bytes"])
     other = store(_chunks(firsts, "print", "n_bytes").withColumnRenamed("data", "other"), run_folder(spark, "first-texts"))
