@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from velocast.llm.labels import held_out, labelled_sample
 from velocast.llm.texts import NO_LETTERS, flat, slices, word_bounds, word_hashes
 
-SAMPLE_PER_LABEL = 3000
+SAMPLE_PER_LABEL = 2000
 """Texts of each label that serve as examples."""
 
 STEMS = (4, 5, 6)
@@ -45,18 +45,33 @@ def text_terms(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return kinds, first
 
 
+def _term_counts(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All terms, in how many texts each is found, and in how many toxic ones."""
+    parts = []
+    for begin in range(0, len(texts), 200):
+        sets = [np.unique(np.concatenate(text_terms(pa.array([text]))[0])) for text in texts[begin : begin + 200]]
+        terms, place = np.unique(np.concatenate(sets), return_inverse=True)
+        toxic = np.repeat(labels[begin : begin + 200], [len(s) for s in sets])
+        parts.append((terms, np.bincount(place).astype(np.int32), np.bincount(place, toxic).astype(np.int32)))
+    terms, found, toxic = (np.concatenate([*column, np.zeros(0, column[0].dtype)]) for column in zip(*parts)) if parts else (
+        np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+    )
+    order = np.argsort(terms)
+    terms, found, toxic = terms[order], found[order], toxic[order]
+    first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[: len(terms)])
+    if not len(first):
+        return terms, found, toxic
+    return terms[first], np.add.reduceat(found, first), np.add.reduceat(toxic, first)
+
+
 class ExampleIndex:
     """Labelled examples that can be searched for those nearest to a text."""
 
-    def __init__(self, texts: list[str], labels: np.ndarray):
+    def __init__(self, texts: list[str], labels: np.ndarray, toxic_share: float):
+        """``toxic_share`` is the part of toxic texts among all: the examples may
+        hold more of them, so the votes of each label are weighted to match it."""
         labels = labels.astype(float)
-        sets = []
-        for text in texts:
-            kinds, _ = text_terms(pa.array([text]))
-            sets.append(np.unique(np.concatenate(kinds)))
-        everything = np.concatenate([*sets, np.zeros(0, np.uint64)])
-        terms, place, found = np.unique(everything, return_inverse=True, return_counts=True)
-        toxic = np.bincount(place, np.repeat(labels, [len(s) for s in sets]), len(terms))
+        terms, found, toxic = _term_counts(texts, labels)
         share = labels.mean() if len(labels) else 0.5
         spread = np.maximum(found * share * (1 - share), 1e-9)
         chi_square = (toxic - found * share) ** 2 / spread
@@ -68,12 +83,15 @@ class ExampleIndex:
         self.hint = np.zeros(1 << 16, bool)
         self.hint[self.terms >> np.uint64(48)] = True
 
-        vectors = self.vectors(pa.array(texts, pa.string()))
+        vectors = np.concatenate([np.zeros((0, len(self.terms))), *(self.vectors(pa.array([text])) for text in texts)])
         blank = ~vectors.any(axis=1)
-        self.blank_score = float((labels[blank].sum() + share) / (blank.sum() + 1))
+        self.blank_score = float((labels[blank].sum() + toxic_share) / (blank.sum() + 1))
         order = np.lexsort((np.arange(len(texts)), vectors.argmax(axis=1) if len(self.terms) else np.zeros(len(texts))))
         order = order[~blank[order]]
-        self.examples, self.labels, self.share = vectors[order], labels[order], share
+        toxic_vote = toxic_share / share if share else 1.0
+        clean_vote = (1 - toxic_share) / (1 - share) if share < 1 else 1.0
+        self.examples, self.labels, self.share = vectors[order], labels[order], toxic_share
+        self.votes = np.where(self.labels == 1, toxic_vote, clean_vote)
         self.origin = order
         cuts = range(0, len(order), BLOCK)
         self.highest = np.array([self.examples[a : a + BLOCK].max(axis=0) for a in cuts]).reshape(-1, len(self.terms))
@@ -112,8 +130,10 @@ class ExampleIndex:
         if not vector.any():
             return self.blank_score, []
         places, cosines = self.nearest(vector)
-        votes = (cosines * self.labels[places]).sum() + PRIOR_VOTES * self.share
-        return float(votes / (cosines.sum() + PRIOR_VOTES)), self.origin[places].tolist()
+        votes = cosines * self.votes[places]
+        prior = PRIOR_VOTES * self.votes.min()
+        toxic = (votes * self.labels[places]).sum() + prior * self.share
+        return float(toxic / (votes.sum() + prior)), self.origin[places].tolist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
@@ -127,8 +147,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_P
     A text without any telling term, an empty or null one included, gets the
     share of toxic texts among the examples without one.
     """
-    sample, _ = labelled_sample(docs, labels, "toxic", per_label)
-    index = ExampleIndex(sample["text"].tolist(), sample["label"].to_numpy(int))
+    sample, share = labelled_sample(docs, labels, "toxic", per_label)
+    index = ExampleIndex(sample["text"].tolist(), sample["label"].to_numpy(int), share)
     shared = docs.sparkSession.sparkContext.broadcast((index, sample["doc_id"].tolist()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
