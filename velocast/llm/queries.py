@@ -78,9 +78,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold secrets: counts by kind, a digest of the known
     shapes, and all spans."""
     found = secrets.find_secrets(load_table(spark, data_dir, "documents"))
+    kinds = F.col("base.kind")
     counts = [
-        F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in secrets.SHAPES
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secrets.SHAPES
     ]
     return found.select(
         "doc_id", *counts, F.sha2(secrets.span_list(F.col("base")), 256).alias("base_sha256"),
