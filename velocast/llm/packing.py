@@ -27,7 +27,7 @@ from velocast.sources.stored import store
 GRID = 8
 """Lengths are rounded up to multiples of this many tokens in the program."""
 
-GAP = 0.0005
+GAP = 0.002
 """The program ends when no pattern could save a larger part of the rows."""
 
 RANK_BUCKETS = 512

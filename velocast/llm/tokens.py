@@ -15,9 +15,13 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 """Words whose ids a process keeps; when there are more it starts afresh."""
 
+PUNCTUATION = ".,;:!?*#$%&"
+ODD_CAPITALS = "\u03a3\u0130"
+"""Capitals whose lower case depends on what stands around them, or has two characters."""
+
 SEPARATORS_IN_PYTHON_ONLY = "\x1c\x1d\x1e\x1f"
 """Characters at which str.split() splits, though Unicode has them as no white space."""
 
@@ -36,19 +40,39 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         self.mark = next((t for t in self.tokenizer.get_added_tokens_decoder().items() if t[1].special), None)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = bool(self.mark) and self._encode(" a \n\t b ") == self._encode("a") + self._encode("b")
+        self.by_part = self.by_word and self._encode("Ab.,*") == self._encode("ab") + self._encode(".,*")
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _parts(self, word: str) -> tuple[str, str]:
+        """A word in lower case and the punctuation after it, where the tokenizer
+        takes them apart anyway: far fewer distinct strings are left to encode."""
+        if not self.by_part:
+            return word, ""
+        core = word.rstrip(PUNCTUATION)
+        lower = core.lower()
+        if any(c in core for c in ODD_CAPITALS) or any(special in lower for special in self.special):
+            lower = core
+        return lower, word[len(core) :]
+
     def _learn(self, words: set[str]) -> None:
-        """Encode new words, many in one text, with a special token between them."""
-        if len(self.known) + len(words) > KNOWN_WORDS:
+        """Encode new words."""
+        if words and len(self.known) + len(words) > KNOWN_WORDS:
             self.known.clear()
+        parts = {word: self._parts(word) for word in words}
+        self._encode_all({part for pair in parts.values() for part in pair} - self.known.keys())
+        for word, (core, after) in parts.items():
+            self.known[word] = self.known[core] + self.known[after]
+
+    def _encode_all(self, words: set[str]) -> None:
+        """Encode many words in one text, with a special token between them."""
         mark_id, mark = self.mark[0], self.mark[1].content
         plain = []
         for word in words:
-            if mark in word:
+            if not word or mark in word:
                 self.known[word] = self._encode(word)
             else:
                 plain.append(word)
@@ -72,10 +96,8 @@ class WordEncoder:
         used = set().union(*(words for words in split if words))
         new = used - self.known.keys()
         if new:
-            kept = len(self.known)
             self._learn(new)
-            if len(self.known) < kept + len(new):
-                self._learn(used - self.known.keys())
+            self._learn(used - self.known.keys())
         look_up = self.known.__getitem__
         for text, words in zip(texts, split):
             yield [self._encode(text)] if words is None else list(map(look_up, words))
