@@ -44,14 +44,15 @@ def gram_codes(data: bytes) -> np.ndarray:
     return np.ndarray(max(len(data) - GRAM + 1, 0), "<u8", data, strides=(1,)) if len(data) >= GRAM else np.zeros(0, np.uint64)
 
 
-def edits_within(item: bytes, window: bytes) -> int:
+def edits_within(item: bytes, window: bytes, budget: int) -> int:
     """The fewest edits that turn the item into some part of ``window``: an
-    alignment with free ends, in the band of diagonals on which the item fits."""
+    alignment with free ends, in the band of diagonals on which the item fits
+    with up to ``budget`` edits."""
     if item in window:
         return 0
-    band = max(len(window) - len(item), 0) + 1
-    text = np.zeros(len(item) + band, np.uint8)
-    text[: len(window)] = np.frombuffer(window, np.uint8)[: len(text)]
+    band = max(len(window) - len(item), 0) + 1 + 2 * budget
+    text = np.zeros(len(item) + band + budget, np.uint8)
+    text[budget : budget + len(window)] = np.frombuffer(window, np.uint8)
     places = np.arange(band)
     cost = np.zeros(band, int)
     for row, byte in enumerate(item):
@@ -122,7 +123,7 @@ class Benchmark:
                 begin = max(first - int(self.budget[i]), int(starts[t]))
                 window = data[begin : min(first + 2 * BAND + size + int(self.budget[i]), int(starts[t + 1]) - 1)]
                 if len(window) >= size - self.budget[i] and found[t].get(i, size):
-                    edits = edits_within(self.texts[i], window)
+                    edits = edits_within(self.texts[i], window, int(self.budget[i]))
                     if edits <= self.budget[i]:
                         found[t][i] = min(edits, found[t].get(i, size))
         return [[(self.names[i], edits) for i, edits in sorted(items.items())] for items in found]
