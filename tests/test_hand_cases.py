@@ -255,3 +255,22 @@ def test_rate_moments_equal_direct_statistics(spark):
                 assert m[col] is None, col
             else:
                 assert m[col] == pytest.approx(d[col], rel=1e-9, abs=1e-9), col
+
+
+def test_only_whole_json_texts_are_documents(spark):
+    from velocast.functions import json_checks
+
+    # Made-up records: the first three are JSON, the others have something after or around the value.
+    texts = ['{"a": 1}', " [1, 2] ", '"x"', '{"a": 1} xyz', '{"a": 1}}', '{"a": 1},{"b": 2}', '{"a": 1}\0', "", "{"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    parsed = rows.where(json_checks.parse(F.col("text")).isNotNull()).select("id").collect()
+    assert sorted(r.id for r in parsed) == [0, 1, 2]
+    broken = spark.sql("SELECT cast(X'7B2261223A2022FF227D' AS string) AS text")
+    assert broken.where(json_checks.parse(F.col("text")).isNotNull()).count() == 0
+
+
+def test_a_number_with_a_line_break_is_no_number(spark):
+    from velocast.functions import cells
+
+    rows = spark.createDataFrame([("12",), ("12\n",), (" 1.5 ",)], "cell string")
+    assert [r[0] for r in rows.select(cells.parse_decimal(F.col("cell"))).collect()] == [12.0, None, 1.5]

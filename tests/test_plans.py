@@ -30,3 +30,15 @@ def test_flagship_plan_prunes_columns_and_pre_aggregates(spark, capsys):
 def test_point_in_time_join_stays_an_equi_join_on_station(spark, capsys):
     plan = _plan(readings.hourly_summary_point_in_time(spark, scale_dir("sf0.01")), capsys)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_the_dimension_is_broadcast_and_not_the_readings(spark, capsys):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200k")  # above the dimension, below the readings
+    try:
+        plan = _plan(readings.city_hourly_stats(spark, scale_dir("sf0.01")), capsys)
+    finally:
+        spark.conf.set(key, before)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 2  # replay removal, then the hours

@@ -18,8 +18,17 @@ INT_MAX = 2**31 - 1
 
 
 def parse(text: Column) -> Column:
-    """The document as a variant, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """The document as a variant, NULL when the text isn't one whole JSON value.
+
+    The parser stops after the first value and ignores what follows. So the text
+    is parsed as the first item of an array whose second item is its own hash:
+    the hash is found there only if nothing but the value stands before it. Text
+    that isn't valid UTF-8 is no JSON either.
+    """
+    digest = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]")))
+    whole = F.is_valid_utf8(text) & (F.try_variant_get(pair, "$[1]", "bigint") == digest)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(doc: Column, path: str) -> Column:

@@ -19,9 +19,10 @@ from velocast.sources import stored, summary_store, tables
 
 
 def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.station_dimension(
-        tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir)
-    )
+    """The station dimension, stored: its size is then known when the join is
+    planned, so it is the side that is broadcast, and not the readings."""
+    dimension = st.station_dimension(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir))
+    return stored.store(dimension, run_folder(spark, "station-dimension"))
 
 
 def hourly_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:

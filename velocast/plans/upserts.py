@@ -71,6 +71,7 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     weather = tables.weather_obs(spark, data_dir)
     dimension = st.station_dimension(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir))
+    dimension = stored.store(dimension, run_folder(spark, "station-dimension"))
     labels = sorted(set(arrival_batches(readings, "received_at")) | set(arrival_batches(weather, "observed_at")))
     landed_readings = land_deliveries(readings, "received_at", labels, f"{base}/landed/readings")
     landed_weather = land_deliveries(weather, "observed_at", labels, f"{base}/landed/weather")

@@ -34,7 +34,8 @@ DELAY = "10 minutes"
 
 
 def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.station_dimension(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir))
+    dimension = st.station_dimension(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir))
+    return stored.store(dimension, run_folder(spark, "station-dimension"))
 
 
 def once_per_hour(df: DataFrame, ts: str, keys: list[str], values: list) -> DataFrame:
