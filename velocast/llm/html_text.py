@@ -139,13 +139,16 @@ def extract_text(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> Data
 
     Returns one row per input row: page_id, url, text (empty if there is none)
     and n_chars. The weights are learned from at most ``labelled_pages`` pages
-    that mark their article, those whose hashed ids are smallest; without such
-    pages every tag costs as much as a word brings.
+    that mark their article, those whose hashed ids are smallest; only their ids
+    are compared, so no task sends more than its own part of them to the driver.
+    Without such pages every tag costs as much as a word brings.
 
     Null and empty pages have an empty text. Repeated rows and null ids are kept.
     """
-    marked = pages.where(F.contains("html", F.lit(MARKED))).orderBy(F.xxhash64("page_id"), "html").limit(labelled_pages)
-    costs = learn_costs([row.html for row in marked.select("html").collect()])
+    marked = pages.where(F.contains("html", F.lit(MARKED)) & F.col("page_id").isNotNull())
+    picked = marked.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(labelled_pages)
+    sample = marked.join(F.broadcast(picked), "page_id").groupBy("page_id").agg(F.min("html").alias("html"))
+    costs = learn_costs([row.html for row in sample.collect()])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
