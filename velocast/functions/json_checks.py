@@ -68,11 +68,11 @@ def int_if_integer(value: Column) -> Column:
     return F.when(ok, as_long.cast("int"))
 
 
-def int_if_integral(value: Column) -> Column:
-    """The value as INT when it is a number with no fractional part within INT
-    range (``20`` or ``20.0``), else NULL."""
+def whole_part(value: Column) -> Column:
+    """A number as INT with any fraction dropped (``20.7`` gives 20), NULL for
+    another type or outside INT range."""
     as_double = F.try_variant_get(value, "$", "double")
-    ok = is_number(value) & (F.floor(as_double) == as_double) & as_double.between(INT_MIN, INT_MAX)
+    ok = is_number(value) & (as_double > INT_MIN - 1) & (as_double < INT_MAX + 1)
     return F.when(ok, as_double.cast("int"))
 
 

@@ -84,7 +84,7 @@ def extract_weather(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.try_variant_get(d, "$.name", "string").alias("city_name"),
         F.try_variant_get(d, "$.main.temp", "double").alias("temperature"),
         F.try_variant_get(d, "$.wind.speed", "double").alias("wind_speed"),
-        js.int_if_integral(js.field(d, "$.clouds.all")).alias("cloudiness"),
+        js.whole_part(js.field(d, "$.clouds.all")).alias("cloudiness"),
         F.try_variant_get(d, "$.rain.1h", "double").alias("precipitation"),
         F.col("timestamp").alias("weather_timestamp"),
     )

@@ -63,6 +63,11 @@ class TrainedModel:
     means: dict
 
 
+def prepared_rows(typed: DataFrame, means: dict) -> DataFrame:
+    """Every usable history row with its split and features, imputed with ``means``."""
+    return model_rows(cleaning.drop_incomplete(cleaning.impute(with_split(typed), means)))
+
+
 def train(typed: DataFrame, target: DataFrame | None = None) -> TrainedModel:
     """Split, impute with training means, clean, and fit the pipeline on the
     training rows. The training rows are cached during the fit, which scans
@@ -71,10 +76,8 @@ def train(typed: DataFrame, target: DataFrame | None = None) -> TrainedModel:
     ``target`` (``city_name, timestamp, label``) replaces the same-hour label,
     for instance with the next hour's; rows without a target drop out.
     """
-    split = with_split(typed)
-    means = cleaning.fit_means(split.filter(F.col("split") == "train"), WEATHER_COLUMNS)
-    cleaned = cleaning.drop_incomplete(cleaning.impute(split, means))
-    rows = model_rows(cleaned)
+    means = cleaning.fit_means(with_split(typed).filter(F.col("split") == "train"), WEATHER_COLUMNS)
+    rows = prepared_rows(typed, means)
     if target is not None:
         rows = rows.withColumnRenamed("label", "current_label").join(target, ["city_name", "timestamp"], "inner")
     training = rows.filter(F.col("split") == "train").persist()

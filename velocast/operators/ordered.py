@@ -93,3 +93,20 @@ def running_totals(
         out = out.withColumn(k, F.col(f"_c_{k}") + F.col(f"_l_{k}"))
     drop = [b, "_rn", "_n", "_n0"] + [f"_{p}_{k}" for k in sums for p in ("l", "t", "c")]
     return out.drop(*drop)
+
+
+def with_next(df: DataFrame, group: str, ts: str, values: list[str], out: str = "next") -> DataFrame:
+    """Add ``out``, a struct of ``ts`` and ``values`` of the row that follows in time
+    within ``group``; NULL for the last row.
+
+    Times must be unique within a group. Neighbours are found inside UTC days, and
+    the first row of the next day with rows is carried over a table of one row per
+    group and day.
+    """
+    day = "_day"
+    row = F.struct(ts, *values)
+    in_day = Window.partitionBy(group, day).orderBy(ts)
+    rows = df.withColumn(day, F.unix_date(F.to_date(ts))).withColumn("_inside", F.lead(row).over(in_day))
+    firsts = rows.groupBy(group, day).agg(F.min(row).alias("_first"))
+    later = firsts.select(group, day, F.lead("_first").over(Window.partitionBy(group).orderBy(day)).alias("_later"))
+    return rows.join(later, [group, day]).withColumn(out, F.coalesce("_inside", "_later")).drop(day, "_inside", "_later")

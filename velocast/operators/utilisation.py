@@ -276,6 +276,16 @@ def hourly_summary_point_in_time(readings: DataFrame, intervals: DataFrame, weat
     return summary_columns(join_weather(stats, weather_by_hour(weather)))
 
 
+def station_hourly_stats_point_in_time(readings: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Per station and hour, statistics of rates that each use the capacity valid
+    when the reading arrived. The city is that of the hour's latest reading."""
+    slim = dedupe_status_readings(readings.select("reading_id", "station_id", "num_bikes_available", "received_at"))
+    rated = with_utilisation(join_point_in_time(slim, intervals))
+    city = F.max_by("city_name", F.struct("received_at", "reading_id")).alias("city_name")
+    hours = rated.groupBy("station_id", hour_window("received_at").start.alias("window_start"))
+    return hours.agg(city, *rate_statistics())
+
+
 def utilisation_profile(rated: DataFrame, ts: str = "received_at") -> DataFrame:
     """Mean rate per city, day of week (1 = Sunday) and hour of day, in UTC."""
     t = F.col(ts)

@@ -87,4 +87,10 @@ JOBS = {
     "hourly_summary_merge": upserts.hourly_summary_merge,
     "station_dimension_upsert": upserts.station_dimension_upsert,
     "train_next_hour_model": modelling.train_next_hour_model,
+    "station_hourly_stats_point_in_time": readings.station_hourly_stats_point_in_time,
+    "city_hourly_bike_turnover": readings.city_hourly_bike_turnover,
+    "empty_full_station_hours": readings.empty_full_station_hours,
+    "weather_lag_features": history.weather_lag_features,
+    "model_error_curves": modelling.model_error_curves,
+    "live_model_monitoring": modelling.live_model_monitoring,
 }

@@ -113,6 +113,24 @@ def next_hour_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.join(later, ["city_name", "timestamp"], "left")
 
 
+def weather_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city-hour's mean label with the weather and calendar features of the
+    hour before, as training rows for a forecast of the next hour. A gap in the
+    history leaves the features NULL."""
+    filled = impute_weather_means(spark, data_dir).where("timestamp is not null")
+    hours = filled.groupBy("city_name", "timestamp").agg(
+        F.avg(hist.LABEL).alias("label"), *[F.avg(c).alias(f"previous_{c}") for c in hist.WEATHER_COLUMNS]
+    )
+    calendar = ("hour_of_day", "day_of_week", "is_weekend")
+    weather = [f"previous_{c}" for c in hist.WEATHER_COLUMNS]
+    previous = with_calendar(hours).select(
+        "city_name", (F.col("timestamp") + F.expr("INTERVAL 1 HOUR")).alias("timestamp"), *weather,
+        *[F.col(c).alias(f"previous_{c}") for c in calendar],
+    )
+    labelled = hours.where("label is not null").select("city_name", "timestamp", "label")
+    return labelled.join(previous, ["city_name", "timestamp"], "left")
+
+
 def baseline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in predictions: each cleaned row predicted by its city's mean label
     at the same UTC hour of day."""

@@ -1,16 +1,19 @@
 """Model jobs: training, scoring, persistence and request prediction.
 
-The fitted pipeline is saved under the session's work root. Jobs that only
-apply the model load the saved one, and a process trains at most once per
-data folder: later jobs reuse the saved model.
+The fitted pipeline is saved under the session's work root, with an entry under
+the digest of the history it was fitted on. Jobs that only apply the model load
+the one saved for the current history, and train it if there is none.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocast.functions.calendar import with_calendar
+from velocast.operators import cleaning, metrics
 from velocast.operators import model as md
 from velocast.plans import readings
 from velocast.session import run_folder, use_utc, work_root
@@ -18,8 +21,6 @@ from velocast.sources import history as hist
 from velocast.sources import requests as rq
 from velocast.sources import stored, summary_store, tables
 
-_SAVED: dict[tuple[str, str], tuple[str, md.TrainedModel]] = {}
-
 
 def train_and_save(spark: SparkSession, typed: DataFrame, name: str = "utilisation_model") -> tuple[str, md.TrainedModel]:
     """Fit the pipeline on ``typed`` history rows and save it; returns the folder."""
@@ -29,14 +30,39 @@ def train_and_save(spark: SparkSession, typed: DataFrame, name: str = "utilisati
     return path, trained
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> tuple[str, md.TrainedModel]:
-    """The model trained on ``data_dir``'s history, trained and saved on first use."""
+MODEL_ENTRY = "path string, " + ", ".join(f"{c} double" for c in hist.WEATHER_COLUMNS)
+
+
+def _entry_folder(typed: DataFrame) -> str:
+    """Where the entry of the model for these history rows lies, whatever their order."""
+    digest = F.sum(F.xxhash64(*typed.columns).cast("decimal(38,0)"))
+    rows, total = typed.agg(F.count(F.lit(1)), digest).first()
+    return f"{work_root(typed.sparkSession)}/utilisation-models/{rows}_{total}"
+
+
+def _train_and_enter(spark: SparkSession, typed: DataFrame) -> tuple[str, md.TrainedModel]:
+    """Train, save, and only then enter the model, so an entry names a whole one."""
+    path, trained = train_and_save(spark, typed)
+    row = (path, *[trained.means[c] for c in hist.WEATHER_COLUMNS])
+    spark.createDataFrame([row], MODEL_ENTRY).write.mode("append").parquet(_entry_folder(typed))
+    return path, trained
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, float | None]]:
+    """The folder of the model fitted on the history as it is now, and the weather
+    means fitted with it. It is trained if none was saved."""
     use_utc(spark)
-    key = (work_root(spark), data_dir)
-    if key not in _SAVED:
-        typed = hist.type_history(tables.usage_history(spark, data_dir))
-        _SAVED[key] = train_and_save(spark, typed)
-    return _SAVED[key]
+    typed = hist.type_history(tables.usage_history(spark, data_dir))
+    try:
+        entry = spark.read.schema(MODEL_ENTRY).parquet(_entry_folder(typed)).orderBy("path").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        entry = None
+    if entry:
+        return entry["path"], {c: entry[c] for c in hist.WEATHER_COLUMNS}
+    path, trained = _train_and_enter(spark, typed)
+    return path, trained.means
 
 
 def train_utilisation_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +71,43 @@ def train_utilisation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     and in-memory models predict identically; see model_persist_reload)."""
     use_utc(spark)
     typed = hist.type_history(tables.usage_history(spark, data_dir))
-    path, trained = train_and_save(spark, typed)
-    _SAVED[(work_root(spark), data_dir)] = (path, trained)
+    _, trained = _train_and_enter(spark, typed)
     return md.split_metrics(md.score(trained.model, trained.rows))
 
 
 def score_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction of the fitted model for every training and validation row."""
-    path, trained = saved_model(spark, data_dir)
-    scored = md.score(PipelineModel.load(path), trained.rows)
+    path, means = saved_model(spark, data_dir)
+    rows = md.prepared_rows(hist.type_history(tables.usage_history(spark, data_dir)), means)
+    scored = md.score(PipelineModel.load(path), rows)
     return scored.select("city_name", "timestamp", "split", "label", "prediction")
 
 
+def model_error_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running errors of the fitted model along its training and validation rows."""
+    scored = stored.store(score_splits(spark, data_dir), run_folder(spark, "scored-splits"))
+    curves = metrics.cumulative_curves(scored, "split", ["timestamp", "city_name", "label", "prediction"])
+    return curves.select(
+        "split", "row_number", "city_name", "timestamp", "label", "prediction",
+        "cumulative_rmse", "cumulative_mae", "cumulative_r2",
+    )
+
+
+def live_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the saved model on the live hourly summary, per city and day, to
+    show when it should be trained again. The report is stored as a table."""
+    path, means = saved_model(spark, data_dir)
+    live = readings.hourly_summary_rows(spark, data_dir).where(F.col(hist.LABEL).isNotNull())
+    rows = with_calendar(cleaning.impute(live, means)).withColumn("label", F.col(hist.LABEL))
+    scored = md.score(PipelineModel.load(path), rows).withColumn("date", F.to_date("timestamp"))
+    error = F.col("prediction") - F.col("label")
+    report = scored.groupBy("city_name", "date").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("label").alias("mean_actual"), F.avg("prediction").alias("mean_predicted"),
+        F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+    )
+    return stored.store(report, run_folder(spark, "live-model-report"))
+
+
 def parse_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed requests, flagged valid when the time and all numbers parse."""
     use_utc(spark)

@@ -14,6 +14,7 @@ from velocast.operators import stations as st
 from velocast.operators import utilisation as ut
 from velocast.operators import dedupe as dd
 from velocast.operators import quality as qa
+from velocast.operators import station_time
 from velocast.session import run_folder, use_utc
 from velocast.sources import stored, summary_store, tables
 
@@ -166,7 +167,8 @@ def point_in_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     intervals = st.capacity_history(
         tables.station_snapshots(spark, data_dir), ("capacity", "city_id")
     )
-    return st.with_city_name(intervals, tables.cities(spark, data_dir)).drop("city_id")
+    named = st.with_city_name(intervals, tables.cities(spark, data_dir)).drop("city_id")
+    return stored.store(named, run_folder(spark, "station-intervals"))
 
 
 def hourly_summary_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +181,33 @@ def hourly_summary_point_in_time(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def station_hourly_stats_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and hour, utilisation statistics with the capacity valid when
+    each reading arrived, for backfills across capacity changes."""
+    use_utc(spark)
+    stats = ut.station_hourly_stats_point_in_time(
+        tables.status_readings(spark, data_dir), point_in_time_dimension(spark, data_dir)
+    )
+    return stats.select(
+        "station_id", "city_name", "window_start", "readings",
+        "avg_utilisation", "max_utilisation", "min_utilisation", "stddev_utilisation",
+    )
+
+
+def city_hourly_bike_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes taken and returned per city and hour: the use of the bikes, which a
+    station's fill level alone doesn't show."""
+    use_utc(spark)
+    return station_time.city_hourly_turnover(tables.status_readings(spark, data_dir), _dimension(spark, data_dir))
+
+
+def empty_full_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes that each station spent without a bike or without a free dock, per
+    hour, to show where bikes have to be moved."""
+    use_utc(spark)
+    return station_time.empty_full_hours(tables.status_readings(spark, data_dir), _dimension(spark, data_dir))
+
+
 def unmatched_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of readings whose station no snapshot lists, stored as a table."""
     use_utc(spark)

@@ -33,9 +33,8 @@ weather_rows AS (
          CAST(json_extract_string(doc, '$.main.temp') AS DOUBLE) AS temperature,
          CAST(json_extract_string(doc, '$.wind.speed') AS DOUBLE) AS wind_speed,
          CASE WHEN json_type(doc, '$.clouds.all') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-               AND CAST(json_extract_string(doc, '$.clouds.all') AS DOUBLE) = floor(CAST(json_extract_string(doc, '$.clouds.all') AS DOUBLE))
-               AND CAST(json_extract_string(doc, '$.clouds.all') AS DOUBLE) BETWEEN -2147483648 AND 2147483647
-              THEN CAST(CAST(json_extract_string(doc, '$.clouds.all') AS DOUBLE) AS INTEGER) END AS cloudiness,
+               AND trunc(CAST(json_extract_string(doc, '$.clouds.all') AS DOUBLE)) BETWEEN -2147483648 AND 2147483647
+              THEN CAST(trunc(CAST(json_extract_string(doc, '$.clouds.all') AS DOUBLE)) AS INTEGER) END AS cloudiness,
          TRY_CAST(json_extract_string(doc, '$.rain."1h"') AS DOUBLE) AS precipitation,
          "timestamp" AS weather_timestamp
   FROM accepted WHERE topic = 'weather_topic'

@@ -283,9 +283,9 @@ def feed_hour_parts(spark: SparkSession, data_dir: str) -> DataFrame:
         """Accepted records of ``topic``, re-sent copies collapsed to the one
         with the smallest (partition, offset) inside the record's hour. The
         record time enters the key as microseconds, so the hour stays the
-        only event-time key."""
-        of_topic = feed.filter(F.col("topic") == F.lit(topic)).withWatermark("timestamp", DELAY)
-        accepted = va.route(of_topic).filter("accepted").withColumn("_micros", F.unix_micros("timestamp"))
+        only event-time key. Rejected records never move the watermark."""
+        accepted = va.accepted(feed, topic).withWatermark("timestamp", DELAY)
+        accepted = accepted.withColumn("_micros", F.unix_micros("timestamp"))
         first = once_per_hour(
             accepted,
             "timestamp",
