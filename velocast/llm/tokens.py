@@ -9,6 +9,7 @@ process. For any other tokenizer every text is encoded whole.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,8 +19,10 @@ from tokenizers import Tokenizer
 KNOWN_WORDS = 300_000
 """Words whose ids a process keeps; when there are more it starts afresh."""
 
+WORDS_AT_ONCE = 500
+
 PUNCTUATION = ".,;:!?*#$%&"
-ODD_CAPITALS = "\u03a3\u0130"
+ODD_CAPITALS = re.compile("[\u03a3\u0130]")
 """Capitals whose lower case depends on what stands around them, or has two characters."""
 
 SEPARATORS_IN_PYTHON_ONLY = "\x1c\x1d\x1e\x1f"
@@ -40,13 +43,24 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         self.mark = next((t for t in self.tokenizer.get_added_tokens_decoder().items() if t[1].special), None)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()))
+        self.word_ends = self._word_ends()
         self.by_word = bool(self.mark) and self._encode(" a \n\t b ") == self._encode("a") + self._encode("b")
         self.by_part = self.by_word and self._encode("Ab.,*") == self._encode("ab") + self._encode(".,*")
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _word_ends(self) -> np.ndarray | None:
+        """Which ids end a word, where the vocabulary marks them by a suffix."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
     def _parts(self, word: str) -> tuple[str, str]:
         """A word in lower case and the punctuation after it, where the tokenizer
         takes them apart anyway: far fewer distinct strings are left to encode."""
@@ -54,7 +68,7 @@ class WordEncoder:
             return word, ""
         core = word.rstrip(PUNCTUATION)
         lower = core.lower()
-        if any(c in core for c in ODD_CAPITALS) or any(special in lower for special in self.special):
+        if ODD_CAPITALS.search(core) or self.special.search(lower):
             lower = core
         return lower, word[len(core) :]
 
@@ -63,28 +77,42 @@ class WordEncoder:
         if words and len(self.known) + len(words) > KNOWN_WORDS:
             self.known.clear()
         parts = {word: self._parts(word) for word in words}
-        self._encode_all({part for pair in parts.values() for part in pair} - self.known.keys())
+        self._encode_all({part for pair in parts.values() for part in pair if part not in self.known})
         for word, (core, after) in parts.items():
             self.known[word] = self.known[core] + self.known[after]
 
     def _encode_all(self, words: set[str]) -> None:
-        """Encode many words in one text, with a special token between them."""
+        """Encode many words at once. Words of letters alone are told apart by the
+        ids that end a word; all others have a special token between them."""
         mark_id, mark = self.mark[0], self.mark[1].content
-        plain = []
+        letters, others = [], []
         for word in words:
             if not word or mark in word:
                 self.known[word] = self._encode(word)
+            elif self.word_ends is not None and word.isalpha():
+                letters.append(word)
             else:
-                plain.append(word)
-        groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
-        joined = [f" {mark} ".join(group) for group in groups]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(encoded.ids, "<u4")
+                others.append(word)
+        for group, ids in self._encode_groups(letters, " "):
+            ends = np.flatnonzero(self.word_ends[ids]) + 1
+            if len(ends) == len(group):
+                self._keep(group, ids, [0, *ends.tolist()], ends.tolist())
+            else:  # the tokenizer took some word apart
+                others += group
+        for group, ids in self._encode_groups(others, f" {mark} "):
             ends = np.append(np.flatnonzero(ids == mark_id), len(ids)).tolist()
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(group, ends):
-                self.known[word] = data[4 * begin : 4 * end]
-                begin = end + 1
+            self._keep(group, ids, [0, *(end + 1 for end in ends)], ends)
+
+    def _encode_groups(self, words: list[str], between: str) -> Iterator[tuple[list[str], np.ndarray]]:
+        groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        encoded = self.tokenizer.encode_batch_fast([between.join(group) for group in groups], add_special_tokens=False)
+        for group, one in zip(groups, encoded):
+            yield group, np.array(one.ids, "<u4")
+
+    def _keep(self, words: list[str], ids: np.ndarray, begins: list[int], ends: list[int]) -> None:
+        data = ids.tobytes()
+        for word, begin, end in zip(words, begins, ends):
+            self.known[word] = data[4 * begin : 4 * end]
 
     def words(self, texts: list[str]) -> Iterator[list[bytes]]:
         """For each text the ids of each of its words, as little-endian 32-bit
@@ -94,10 +122,10 @@ class WordEncoder:
             for text in texts
         ]
         used = set().union(*(words for words in split if words))
-        new = used - self.known.keys()
+        new = {word for word in used if word not in self.known}
         if new:
             self._learn(new)
-            self._learn(used - self.known.keys())
+            self._learn({word for word in used if word not in self.known})
         look_up = self.known.__getitem__
         for text, words in zip(texts, split):
             yield [self._encode(text)] if words is None else list(map(look_up, words))
