@@ -27,6 +27,7 @@ from velocast.llm import (
     queries,
     secrets,
     token_counts,
+    tokens,
     toxicity,
 )
 
@@ -133,6 +134,8 @@ def test_special_strings_and_odd_capitals_are_encoded_as_the_library_does(spark)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     counts = token_counts.token_prefixes(rows, queries.word_tokenizer()).select("doc_id", token_counts.total_tokens(F.col("prefix_tokens"))).collect()
     assert dict(map(tuple, counts)) == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    whole = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encoder(queries.word_tokenizer()).ids(texts)] == whole
 
 
 def test_packed_pieces_cover_every_token_once(docs):

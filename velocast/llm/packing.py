@@ -48,8 +48,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, row_tokens: int, end_id: int)
             for part in slices(batch, "text"):
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 rows = []
-                for doc, words in zip(part.column("id").to_pylist(), encode.words(texts)):
-                    ids = b"".join(words) + end
+                for doc, ids in zip(part.column("id").to_pylist(), encode.ids(texts)):
+                    ids += end
                     total = len(ids) // 4
                     for start in range(0, total, row_tokens):
                         piece = ids[4 * start : 4 * (start + row_tokens)]

@@ -16,14 +16,19 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
 """Words whose ids a process keeps; when there are more it starts afresh."""
 
 WORDS_AT_ONCE = 500
 
 PUNCTUATION = ".,;:!?*#$%&"
-ODD_CAPITALS = re.compile("[\u03a3\u0130]")
-"""Capitals whose lower case depends on what stands around them, or has two characters."""
+AFTER_WORD = re.compile(rf"(?<=[^\W_])([{PUNCTUATION}]+)(?!\S)")
+"""Punctuation that follows a letter or digit and ends a word. After any other
+character it could be one token with what stands before it."""
+
+ODD_CAPITALS = re.compile("[\u03a3\u0130\u0300-\u036f]")
+"""Capitals whose lower case depends on what stands around them, or has two
+characters, and marks that only join a letter in lower case."""
 
 SEPARATORS_IN_PYTHON_ONLY = "\x1c\x1d\x1e\x1f"
 """Characters at which str.split() splits, though Unicode has them as no white space."""
@@ -67,6 +72,8 @@ class WordEncoder:
         if not self.by_part:
             return word, ""
         core = word.rstrip(PUNCTUATION)
+        if not core[-1:].isalnum():
+            return word, ""
         lower = core.lower()
         if ODD_CAPITALS.search(core) or self.special.search(lower):
             lower = core
@@ -130,6 +137,31 @@ class WordEncoder:
         for text, words in zip(texts, split):
             yield [self._encode(text)] if words is None else list(map(look_up, words))
 
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """All ids of each text in a row. Most texts are put in lower case and
+        taken apart as a whole, which costs less than doing so word by word."""
+        split = [self._split(text) for text in texts]
+        used = set().union(*(parts for parts in split if parts))
+        new = used.difference(self.known)
+        if new and len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = used
+        self._encode_all(new)
+        joined = [None if parts is None else b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        others = self.words([text for text, ids in zip(texts, joined) if ids is None])
+        for ids in joined:
+            yield b"".join(next(others)) if ids is None else ids
+
+    def _split(self, text: str) -> list[str] | None:
+        """The words of a text in lower case, apart from the punctuation after them;
+        nothing where a text needs more care."""
+        if not self.by_part or any(c in text for c in SEPARATORS_IN_PYTHON_ONLY):
+            return None
+        lower = text.lower()
+        if self.special.search(lower) or not (text.isascii() or not ODD_CAPITALS.search(text)):
+            return None
+        return AFTER_WORD.sub(r" \1", lower).split()
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
