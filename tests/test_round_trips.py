@@ -8,6 +8,7 @@ import tempfile
 from velocast.plans import feed, readings
 from velocast.sources import summary_store
 
+from . import frames
 from .compare import assert_same_rows, spark_rows
 from .conftest import scale_dir
 
@@ -50,3 +51,30 @@ def test_summary_store_rewrite_replaces_days(spark):
     cols = [c for c in rows.columns]
     assert_same_rows(spark_rows(back, cols), spark_rows(rows, cols), digits=9)
     assert back.schema["cloudiness"].dataType.typeName() == "integer"
+
+
+def test_summary_store_keeps_every_text(spark):
+    # City names made up to hold what a CSV file could change.
+    names = [" Town ", "NULL", "two\nlines", 'a "b", c', "", "back\\slash", "cr\r\nlf", None]
+    start = "timestamp'2025-06-02 10:00:00.000001'"
+    rows = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "city_name string, obs_id long").selectExpr(
+        f"{start} timestamp", "city_name", "obs_id", "1.5D temperature", "cast(null as double) wind_speed",
+        "0D precipitation", "cast(null as int) cloudiness", *(
+            f"0.1D {c}_docking_station_utilisation" for c in ("average", "max", "min", "std_dev")
+        ),
+    )
+    path = tempfile.mkdtemp(prefix="velocast-store-") + "/store"
+    summary_store.write_summary_csv(rows, path)
+    back = {r["obs_id"]: r for r in summary_store.read_summary_csv(spark, path).collect()}
+    assert [back[i]["city_name"] for i in range(len(names))] == names
+    assert back[0]["wind_speed"] is None and back[0]["cloudiness"] is None and back[0]["temperature"] == 1.5
+
+
+def test_a_record_without_a_topic_name_is_routed(spark):
+    # Records made up for the test: an empty topic, and an object that repeats a key.
+    weather = b'{"main":{"temp":1,"temp":2,"humidity":3},"wind":{"speed":1},"weather":[{"description":"x"}]}'
+    rows = [("", 0, 1, frames.at(1, 0), b"k", b"{}"), ("weather_topic", 0, 1, frames.at(1, 0), b"k", weather)]
+    folder = tempfile.mkdtemp(prefix="velocast-topics-")
+    spark.createDataFrame(rows, frames.FEED).write.parquet(f"{folder}/feed_messages.parquet")
+    found = {r["topic"]: (r["accepted"], r["reject_reason"]) for r in feed.feed_validate_route(spark, folder).collect()}
+    assert found == {"": (False, "unknown_topic"), "weather_topic": (True, None)}

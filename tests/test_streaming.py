@@ -7,6 +7,7 @@ import tempfile
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from velocast.operators import feeds
 from velocast.plans import readings as batch_readings
 from velocast.sources import streams
 from velocast.streaming import jobs
@@ -90,3 +91,44 @@ def test_feed_transport_files_reads_one_topic(spark, sf001):
     assert spark.read.parquet(out).count() == batch.count()
     streamed = read_feed(spark, "weather_topic", data_dir=sf001)
     assert streamed.isStreaming
+
+
+def test_a_continuous_stream_takes_files_as_they_arrive(spark):
+    data = tempfile.mkdtemp(prefix="velocast-running-")
+    out = tempfile.mkdtemp(prefix="velocast-running-out-")
+    frames.snapshots(spark, [("A", 1, 100, frames.at(0, 0))]).write.parquet(f"{data}/station_snapshots.parquet")
+    frames.cities(spark, [(1, "Town", "town", "UTC")]).write.parquet(f"{data}/cities.parquet")
+    _land(spark, data, "status_readings", frames.readings(spark, [(1, "A", 2, frames.at(1, 5))]))
+    query = jobs.run_city_hourly_stats(spark, data, f"{out}/sink", f"{out}/checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, data, "status_readings", frames.readings(spark, [(2, "A", 4, frames.at(3, 0))]))
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert [r["avg_utilisation"] for r in spark.read.parquet(f"{out}/sink").collect()] == [2.0]
+
+
+def test_station_table_keeps_one_row_per_station_over_batches(spark):
+    data = tempfile.mkdtemp(prefix="velocast-stations-")
+    out = tempfile.mkdtemp(prefix="velocast-stations-out-")
+    frames.cities(spark, [(1, "Town", "town", "UTC")]).write.parquet(f"{data}/cities.parquet")
+    batches = [[("A", 1, 10, frames.at(2, 0)), ("B", 1, 5, frames.at(1, 0))], [("A", 1, 99, frames.at(1, 0))], [("B", 1, 7, frames.at(3, 0))]]
+    for rows in batches:
+        _land(spark, data, "station_snapshots", frames.snapshots(spark, rows))
+        jobs.run_latest_station_info(spark, data, f"{out}/table", f"{out}/checkpoint")
+    schema = batch_readings.latest_station_info(spark, data).schema
+    found = streams.newest_version(spark, f"{out}/table", schema).collect()
+    assert sorted((r["station_id"], r["capacity"]) for r in found) == [("A", 10), ("B", 7)]
+
+
+def test_a_resent_copy_does_not_win_a_tie(spark):
+    time = frames.at(1, 0)
+    schema = "document long, partition int, offset long, station_id string, capacity int, city_name string, snapshot_time timestamp"
+    rows = [(1, 0, 1, "A", 10, "Town", time), (2, 0, 2, "A", 12, "Town", time), (1, 0, 3, "A", 10, "Town", time)]
+    newest = None
+    for row in rows:
+        one = spark.createDataFrame([row], schema)
+        newest = feeds.newest_info_rows(one if newest is None else newest.unionByName(one))
+    assert [r["capacity"] for r in feeds.latest_feed_station_info(newest).collect()] == [12]

@@ -34,14 +34,16 @@ def _stations(docs: DataFrame, *keep: str) -> DataFrame:
     return docs.select(*keep, F.explode(js.items(F.col("doc"), "$.data.stations")).alias("s"))
 
 
-def flatten_station_info(docs: DataFrame, cities: DataFrame) -> DataFrame:
+def flatten_station_info(docs: DataFrame, cities: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per listed station of accepted station-information documents.
 
     ``capacity`` is kept only when it is a JSON integer within INT range; the
-    city is the one whose ``system_id`` equals the record key.
+    city is the one whose ``system_id`` equals the record key. ``carry`` names
+    extra columns passed through unchanged.
     """
-    rows = _stations(docs, "partition", "offset", "key", "timestamp")
+    rows = _stations(docs, "partition", "offset", "key", "timestamp", *carry)
     flat = rows.select(
+        *carry,
         "partition",
         "offset",
         F.col("key").cast("string").alias("system_id"),
@@ -51,7 +53,7 @@ def flatten_station_info(docs: DataFrame, cities: DataFrame) -> DataFrame:
     )
     systems = cities.select("system_id", "city_name")
     return flat.join(systems, "system_id", "left").select(
-        "partition", "offset", "station_id", "capacity", "city_name", "snapshot_time"
+        *carry, "partition", "offset", "station_id", "capacity", "city_name", "snapshot_time"
     )
 
 
@@ -102,6 +104,19 @@ def publish_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def newest_info_rows(info_rows: DataFrame) -> DataFrame:
+    """The info rows of each station's newest record time, where only the first
+    copy of a re-sent ``document`` counts: mostly one row per station. Newer rows
+    can be added to the result and the result taken again."""
+    first = info_rows.groupBy("station_id", "capacity", "city_name", "snapshot_time", "document").agg(
+        F.min(F.struct("partition", "offset")).alias("first")
+    )
+    newest = info_rows.groupBy("station_id").agg(F.max("snapshot_time").alias("snapshot_time"))
+    return first.join(newest, ["station_id", "snapshot_time"]).select(
+        "document", "first.partition", "first.offset", "station_id", "capacity", "city_name", "snapshot_time"
+    )
+
+
 def latest_feed_station_info(info_rows: DataFrame) -> DataFrame:
     """Per station the info row of the newest record (ties: highest partition,
     then offset), giving capacity and city."""

@@ -4,7 +4,8 @@ correlations.
 Each profile first computes a handful of per-column statistics in one
 aggregate (a few rows), then works value by value with native expressions and
 finishes with a partial aggregate, so the shuffle carries a few hundred rows
-per task however large the history is.
+per task however large the history is. The statistics hold one row per profiled
+column, so they are always broadcast and the values stay where they are.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def histogram(df: DataFrame, columns: tuple[str, ...] = PROFILED_COLUMNS) -> Dat
     stats = stats.withColumn("n", (_ceil_log2(F.col("m")) + 1).cast("int")).withColumn(
         "w", (F.col("hi") - F.col("lo")) / F.col("n")
     )
-    binned = values.join(stats, "column_name").select(
+    binned = values.join(F.broadcast(stats), "column_name").select(
         "column_name",
         F.when(F.col("w") == 0, F.lit(1))
         .otherwise(F.least(F.col("n"), (F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1).cast("int")))
@@ -84,7 +85,7 @@ def density(df: DataFrame, columns: tuple[str, ...] = PROFILED_COLUMNS, points:
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     contributions = (
-        values.join(stats.filter((F.col("m") >= 2) & (F.col("s") > 0)), "column_name")
+        values.join(F.broadcast(stats.filter((F.col("m") >= 2) & (F.col("s") > 0))), "column_name")
         .select("column_name", "x", "lo", "h", step.alias("step"), F.explode(grid).alias("point_index"))
         .withColumn("gx", F.col("lo") + F.col("point_index") * F.col("step"))
         .withColumn("k", F.exp(-F.pow((F.col("gx") - F.col("x")) / F.col("h"), 2) / 2))

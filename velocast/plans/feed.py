@@ -15,12 +15,14 @@ from pyspark.sql import types as T
 from velocast.operators import dedupe as dd
 from velocast.operators import feeds as fd
 from velocast.operators import validation as va
-from velocast.session import run_folder, use_utc
+from velocast.session import accept_repeated_keys, run_folder, use_utc
 from velocast.sources import archive, stored, summary_store, tables
+from velocast.sources.feed import publish_feed
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
+    accept_repeated_keys(spark)
     return tables.feed_messages(spark, data_dir)
 
 
@@ -47,12 +49,13 @@ def write_routed(routed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     their reason; returns both stored tables.
 
     One write partitioned by outcome and topic, so every document is parsed
-    and checked once: ``routing=accepted/topic=...`` holds the accepted tables
-    and ``routing=quarantine/topic=...`` the quarantine.
+    and checked once: ``routing=accepted/topic_folder=...`` holds the accepted
+    tables and ``routing=quarantine/topic_folder=...`` the quarantine. The topic
+    is a column too, since a folder can't be named by an empty one.
     """
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("quarantine"))
-    routed.select(*RECORD, "reject_reason", outcome.alias("routing")).write.mode("overwrite").partitionBy(
-        "routing", "topic"
+    routed.select(*RECORD, "reject_reason", outcome.alias("routing"), F.col("topic").alias("topic_folder")).write.mode("overwrite").partitionBy(
+        "routing", "topic_folder"
     ).parquet(path)
     schema = stored.with_fields(
         routed.select(*RECORD).schema,
@@ -114,8 +117,9 @@ def extract_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_accepted_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted documents as compact keyed JSON, stored in a folder per topic."""
     published = fd.publish_documents(va.accepted(_messages(spark, data_dir)))
-    back = stored.store(published, run_folder(spark, "published_feed"), ["topic"])
-    return back.select("topic", "partition", "offset", "key", "value", "event_time")
+    path = run_folder(spark, "published_feed")
+    publish_feed(published, path)
+    return stored.read_stored(spark, path, published.schema).select("topic", "partition", "offset", "key", "value", "event_time")
 
 
 def feed_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,13 +51,14 @@ def merge_summary(previous: DataFrame | None, recomputed: DataFrame, touched: Da
 
 def land_deliveries(df: DataFrame, ts: str, labels: list, path: str, width: str = WEEK) -> DataFrame:
     """Land every arriving batch of ``df`` as its own ``delivery=n`` partition,
-    in one pass over ``df``; the last batch is delivered a second time, as a
-    replay. Returns the landed table (with ``delivery``)."""
+    with a folder per UTC day of ``ts`` inside, in one pass over ``df``; the last
+    batch is delivered a second time, as a replay. Returns the landed table (with
+    ``delivery`` and ``date``)."""
     index = F.create_map(*[x for n, label in enumerate(labels) for x in (F.lit(label), F.lit(n))])
-    landed = df.withColumn("delivery", index[F.window(ts, width).start])
+    landed = summary_store.with_date_folder(df, ts).withColumn("delivery", index[F.window(ts, width).start])
     replay = landed.filter(F.col("delivery") == len(labels) - 1).withColumn("delivery", F.lit(len(labels)))
-    landed.unionByName(replay).write.mode("overwrite").partitionBy("delivery").parquet(path)
-    schema = stored.with_fields(df.schema, T.StructField("delivery", T.IntegerType()))
+    landed.unionByName(replay).write.mode("overwrite").partitionBy("delivery", "date").parquet(path)
+    schema = stored.with_fields(df.schema, T.StructField("delivery", T.IntegerType()), T.StructField("date", T.StringType()))
     return stored.read_stored(df.sparkSession, path, schema)
 
 
@@ -78,7 +79,9 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{base}/table"
     for n in range(len(labels) + 1):
         delivered = F.col("delivery") == n
-        so_far = F.col("delivery") <= n
+        dates = landed_readings.filter(delivered).select("date").union(landed_weather.filter(delivered).select("date"))
+        days = F.col("date").isin([row["date"] for row in dates.distinct().collect()])
+        so_far = (F.col("delivery") <= n) & days
         touched = (
             landed_readings.filter(delivered).select(hour_window("received_at").start.alias("window_start"))
             .union(landed_weather.filter(delivered).select(hour_window("observed_at").start.alias("window_start")))
@@ -86,16 +89,15 @@ def hourly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         hours = (
             landed_readings.filter(so_far)
-            .drop("delivery")
+            .drop("delivery", "date")
             .withColumn("window_start", hour_window("received_at").start)
             .join(touched, "window_start", "left_semi")
         )
-        recomputed = ut.hourly_summary(hours.drop("window_start"), dimension, landed_weather.filter(so_far).drop("delivery"))
+        recomputed = ut.hourly_summary(hours.drop("window_start"), dimension, landed_weather.filter(so_far).drop("delivery", "date"))
         if n == 0:
             summary_store.write_parquet_by_date(recomputed, table)
             continue
-        days = summary_store.with_date_folder(touched, "window_start").select("date").distinct()
-        previous = summary_store.read_parquet_by_date(spark, table).join(days, "date", "left_semi").drop("date")
+        previous = summary_store.read_parquet_by_date(spark, table).filter(days).drop("date")
         staging = f"{base}/staging/delivery={n}"
         summary_store.write_parquet_by_date(merge_summary(previous, recomputed, touched), staging)
         summary_store.write_parquet_by_date(summary_store.read_parquet_by_date(spark, staging), table)
@@ -113,6 +115,6 @@ def station_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = land_deliveries(snapshots, "snapshot_at", labels, f"{base}/landed")
     current = None
     for n in range(len(labels) + 1):
-        batch = landed.filter(F.col("delivery") == n).drop("delivery")
+        batch = landed.filter(F.col("delivery") == n).drop("delivery", "date")
         current = stored.store(st.merge_station_dimension(current, batch), f"{base}/v={n}")
     return current

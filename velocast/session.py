@@ -18,6 +18,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Parse JSON objects that repeat a key, which is valid JSON; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and models a job writes.
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocast.session import accept_repeated_keys
 from velocast.sources import streams, tables
 
 RECORD_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
@@ -30,6 +31,7 @@ def read_feed(
     starting_offsets: str = "earliest",
 ) -> DataFrame:
     """The records of ``topic`` (all topics when ``None``) in arrival order."""
+    accept_repeated_keys(spark)
     if transport == "kafka":
         reader = (spark.readStream if stream else spark.read).format("kafka")
         reader = reader.option("kafka.bootstrap.servers", servers).option("startingOffsets", starting_offsets)

@@ -33,6 +33,17 @@ SUMMARY_SCHEMA = T.StructType(
 # so a round trip keeps every instant exactly.
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
+# Text comes back as it was: with edge spaces, quotes, line breaks, and names
+# such as "NULL". A missing value is written as \N, which no name may be.
+CSV_OPTIONS = {
+    "header": True,
+    "timestampFormat": CSV_TIME_FORMAT,
+    "nullValue": r"\N",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def with_date_folder(df: DataFrame, ts: str = "timestamp", fmt: str = "yyyyMMdd") -> DataFrame:
     """Add ``date``, the UTC day of ``ts`` as folder text."""
@@ -69,9 +80,7 @@ def write_summary_csv(df: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
-        .option("header", True)
-        .option("timestampFormat", CSV_TIME_FORMAT)
-        .option("nullValue", "NULL")
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
 
@@ -85,9 +94,8 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(list(SUMMARY_SCHEMA.fields) + [T.StructField("date", T.StringType())])
     return (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampFormat", CSV_TIME_FORMAT)
-        .option("nullValue", "NULL")
+        .options(**CSV_OPTIONS)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )

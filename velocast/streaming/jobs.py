@@ -4,7 +4,9 @@ Every job reads its input as a stream in arrival order, puts a 10-minute
 watermark on the event time, and appends each closed hour once to a sink
 with a checkpoint, so a restart resumes without loss or duplicates. The
 functions taking explicit folders run one pass over everything available
-(``availableNow``) and can be called again on the same checkpoint; the
+(``availableNow``) and can be called again on the same checkpoint; with
+``every`` they run at that interval until stopped. The feed is read from the
+landed log, or from a Kafka broker if ``servers`` names one. The
 ``(spark, data_dir)`` jobs use fresh folders under the session's work root and
 return what the sink holds.
 """
@@ -116,8 +118,10 @@ def city_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dated(stats, "window_start")
 
 
-def run_city_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
-    return streams.append_files(city_hourly_stream(spark, data_dir), sink, checkpoint, ["date"])
+def run_city_hourly_stats(
+    spark: SparkSession, data_dir: str, sink: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    return streams.append_files(city_hourly_stream(spark, data_dir), sink, checkpoint, ["date"], every)
 
 
 def stream_city_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +146,10 @@ def station_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dated(stats, "window_start")
 
 
-def run_station_hourly_stats(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
-    return streams.append_files(station_hourly_stream(spark, data_dir), sink, checkpoint, ["date"])
+def run_station_hourly_stats(
+    spark: SparkSession, data_dir: str, sink: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    return streams.append_files(station_hourly_stream(spark, data_dir), sink, checkpoint, ["date"], every)
 
 
 def stream_station_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +190,10 @@ def landed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dated(summary_stream(stats, weather_stream(spark, data_dir), ["obs_id"]), "timestamp")
 
 
-def run_landed_summary(spark: SparkSession, data_dir: str, sink: str, checkpoint: str) -> StreamingQuery:
-    return streams.append_files(landed_summary(spark, data_dir), sink, checkpoint, ["date"])
+def run_landed_summary(
+    spark: SparkSession, data_dir: str, sink: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    return streams.append_files(landed_summary(spark, data_dir), sink, checkpoint, ["date"], every)
 
 
 def landed_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +212,7 @@ def route_schemas(spark: SparkSession, data_dir: str) -> dict[str, T.StructType]
     record = tables.feed_messages(spark, data_dir).select(*RECORD).schema
     info = T.StructType(
         [
+            T.StructField("document", T.LongType()),
             T.StructField("partition", T.IntegerType()),
             T.StructField("offset", T.LongType()),
             T.StructField("station_id", T.StringType()),
@@ -215,19 +224,25 @@ def route_schemas(spark: SparkSession, data_dir: str) -> dict[str, T.StructType]
     return {
         "accepted": stored.with_fields(record, BATCH),
         "quarantine": stored.with_fields(record, T.StructField("reject_reason", T.StringType()), BATCH),
-        "station_info": stored.with_fields(info, BATCH),
+        "station_info": info,
     }
 
 
-def run_validate_route(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> StreamingQuery:
+def feed_stream(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
+    """The feed as a stream: the landed log, or the broker at ``servers``."""
+    return read_feed(spark, None, "kafka" if servers else "files", data_dir=data_dir, servers=servers)
+
+
+def run_validate_route(
+    spark: SparkSession, data_dir: str, out: str, checkpoint: str, every: str | None = None, servers: str | None = None
+) -> StreamingQuery:
     """Route the feed stream: accepted records to a table per topic, rejects to
-    a quarantine with their reason, flattened station info to the info log.
+    a quarantine with their reason, and each station's newest info to a table.
 
     Routing is stateless; each batch overwrites its own folders, so a batch
     replayed after a restart is routed exactly once.
     """
-    feed = read_feed(spark, None, "files", data_dir=data_dir)
-    routed = va.route(feed)
+    routed = va.route(feed_stream(spark, data_dir, servers))
     cities = tables.cities(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -240,13 +255,13 @@ def run_validate_route(spark: SparkSession, data_dir: str, out: str, checkpoint:
                 streams.batch_folder(f"{out}/quarantine", batch_id)
             )
             info = batch.filter(F.col("accepted") & (F.col("topic") == va.INFO_TOPIC))
-            fd.flatten_station_info(info, cities).write.mode("overwrite").parquet(
-                streams.batch_folder(f"{out}/station_info", batch_id)
-            )
+            info = info.withColumn("document", F.xxhash64("key", "value"))
+            rows = fd.flatten_station_info(info, cities, carry=("document",))
+            streams.write_version(rows, f"{out}/station_info", batch_id, fd.newest_info_rows)
         finally:
             batch.unpersist()
 
-    return streams.per_batch(routed, checkpoint, handle)
+    return streams.per_batch(routed, checkpoint, handle, every=every)
 
 
 def read_routes(spark: SparkSession, out: str, data_dir: str) -> DataFrame:
@@ -268,7 +283,7 @@ def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_routes(spark, f"{base}/out", data_dir)
 
 
-def feed_hour_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_hour_parts(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
     """Closed hours of the feed stream, as one stream of two kinds of rows.
 
     ``kind = 's'``: per station and hour, the moments of its bike counts;
@@ -277,7 +292,7 @@ def feed_hour_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     watermark is the smaller of the two, and re-sent copies are collapsed
     inside their hour. Both kinds of an hour close in the same micro-batch.
     """
-    feed = read_feed(spark, None, "files", data_dir=data_dir)
+    feed = feed_stream(spark, data_dir, servers)
 
     def first_copies(topic: str) -> DataFrame:
         """Accepted records of ``topic``, re-sent copies collapsed to the one
@@ -360,23 +375,31 @@ def finish_hours(parts: DataFrame, info: DataFrame) -> DataFrame:
     return _dated(summary_columns(joined, ["weather_partition", "weather_offset"]), "timestamp")
 
 
-def run_feed_summary(spark: SparkSession, data_dir: str, routes: str, sink: str, checkpoint: str) -> StreamingQuery:
+def run_feed_summary(
+    spark: SparkSession,
+    data_dir: str,
+    routes: str,
+    sink: str,
+    checkpoint: str,
+    every: str | None = None,
+    servers: str | None = None,
+) -> StreamingQuery:
     """Append the summary of every closed hour of the feed stream.
 
-    Each micro-batch reads the router's station-info log afresh and takes the
-    newest row per station, so stations and capacities announced while the
+    Each micro-batch reads the router's newest station-info table afresh, which
+    holds about one row per station, so stations and capacities announced while the
     stream runs are used for the hours that close after them. Each batch
     overwrites its own folder, so a replayed batch is written once.
     """
     info_schema = route_schemas(spark, data_dir)["station_info"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log = stored.read_stored(batch.sparkSession, f"{routes}/station_info", info_schema)
-        info = fd.latest_feed_station_info(log).filter(F.col("city_name").isNotNull())
+        stations = streams.newest_version(batch.sparkSession, f"{routes}/station_info", info_schema)
+        info = fd.latest_feed_station_info(stations).filter(F.col("city_name").isNotNull())
         rows = finish_hours(batch, info)
         rows.write.mode("overwrite").partitionBy("date").parquet(streams.batch_folder(sink, batch_id))
 
-    return streams.per_batch(feed_hour_parts(spark, data_dir), checkpoint, handle)
+    return streams.per_batch(feed_hour_parts(spark, data_dir, servers), checkpoint, handle, every=every)
 
 
 def hourly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,13 +415,15 @@ def hourly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 DIMENSION_FIELDS = ("city_id", "name", "capacity", "snapshot_at")
 
 
-def run_latest_station_info(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> StreamingQuery:
+def run_latest_station_info(
+    spark: SparkSession, data_dir: str, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Upsert the station dimension from the snapshot stream.
 
     The stream keeps each station's newest snapshot in its state (update
-    mode). Each batch appends its changed stations to a change log and rewrites
-    the table as the newest row per station over the log, so an older snapshot
-    never replaces a newer one, whatever the arrival order.
+    mode). Each batch merges its changed stations into a new version of the
+    table, the newest row per station, so an older snapshot never replaces a
+    newer one, whatever the arrival order.
     """
     snaps = streams.stream_table(spark, data_dir, "station_snapshots")
     newest = snaps.groupBy("station_id").agg(
@@ -406,16 +431,17 @@ def run_latest_station_info(spark: SparkSession, data_dir: str, table: str, chec
     )
     cities = tables.cities(spark, data_dir).select("city_id", "city_name")
 
+    def newest_of_both(rows: DataFrame) -> DataFrame:
+        return st.latest_snapshot(rows, (*DIMENSION_FIELDS, "city_name"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         changes = batch.select("station_id", *[F.col(f"v.{c}").alias(c) for c in DIMENSION_FIELDS])
-        changes.write.mode("overwrite").parquet(streams.batch_folder(f"{table}/changes", batch_id))
-        log = stored.read_stored(batch.sparkSession, f"{table}/changes", stored.with_fields(changes.schema, BATCH))
-        current = st.latest_snapshot(log)
-        st.with_city_name(current, cities).select(
+        named = st.with_city_name(changes, cities).select(
             "station_id", "city_id", "city_name", "name", "capacity", "snapshot_at"
-        ).write.mode("overwrite").parquet(f"{table}/current")
+        )
+        streams.write_version(named, table, batch_id, newest_of_both)
 
-    return streams.per_batch(newest, checkpoint, handle, output_mode="update")
+    return streams.per_batch(newest, checkpoint, handle, output_mode="update", every=every)
 
 
 def stream_latest_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +450,7 @@ def stream_latest_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "stream_latest_station_info")
     run_latest_station_info(spark, data_dir, f"{base}/dimension", f"{base}/checkpoint")
     schema = st.latest_station_info(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir)).schema
-    return stored.read_stored(spark, f"{base}/dimension/current", schema)
+    return streams.newest_version(spark, f"{base}/dimension", schema)
 
 
 def scored_requests(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
@@ -435,8 +461,10 @@ def scored_requests(spark: SparkSession, data_dir: str, model_path: str) -> Data
     return md.predict_requests(model, parsed)
 
 
-def run_predict_requests(spark: SparkSession, data_dir: str, model_path: str, sink: str, checkpoint: str) -> StreamingQuery:
-    return streams.append_files(scored_requests(spark, data_dir, model_path), sink, checkpoint)
+def run_predict_requests(
+    spark: SparkSession, data_dir: str, model_path: str, sink: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    return streams.append_files(scored_requests(spark, data_dir, model_path), sink, checkpoint, every=every)
 
 
 def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
