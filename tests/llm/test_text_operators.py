@@ -199,6 +199,16 @@ def test_page_text(spark):
     assert (found[2].text, found[None].n_chars, found[3].text) == ("", 0, "only text")
 
 
+def test_one_page_with_words_around_its_article_shortens_no_other():
+    short = "".join(f"<p>{sentence(i, 8)}</p>" for i in range(6))
+    page = "<body><header>{}</header>{}<article><header>Head</header>" + short + "</article>{}</body>"
+    note = f"<p>{sentence(7, 40)}</p>"
+    pages = [page.format("", "", "")] * 5 + [page.format("six words that say very little", note, note)]
+    costs = html_text.learn_costs(pages)
+    want = "\n".join(["Head", *(sentence(i, 8) for i in range(6))])
+    assert [html_text.main_text(p, costs) for p in pages] == [want] * 6
+
+
 def test_benchmark_items_with_edits_are_found(spark):
     items = [sentence(seed, 25) for seed in range(20, 26)]
     edited = items[1].replace("river", "rivr", 1).replace("a", "e", 2)

@@ -8,7 +8,9 @@ the highest sum, found in one scan, is the main text.
 from __future__ import annotations
 
 import html
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -44,12 +46,19 @@ LABELLED_PAGES = 500
 """Pages with a marked article from which the weights are learned."""
 
 INSIDE_COST = 0.01
-"""What a tag costs that only stands inside articles; a word brings 1."""
+"""What a tag costs at least, and one that mostly stands inside articles; a word brings 1."""
+
+ODDS_COST = 20.0
+"""What a tag costs for each natural logarithm of its odds to stand outside articles."""
+
+UNSEEN = 0.01
+"""How often every tag counts as seen inside and outside, besides the real counts."""
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
     """The page as (tag, "") and ("", text). Comments, scripts, styles and
-    elements that are never part of an article are left out."""
+    elements that are never part of an article are left out; of the latter stays
+    the name with a slash behind it."""
     found, at = [], 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -68,7 +77,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             continue
         if place in ends:
             skipped = ends[place] + 1
-            yield tag, ""
+            yield f"{tag}/", ""
         else:
             yield tag, text
 
@@ -90,24 +99,33 @@ def _ends(found: list[tuple[str, str, bool]]) -> dict[int, int]:
 
 
 def learn_costs(pages: list[str]) -> dict[str, float]:
-    """What each tag costs: twice the most words that stood next to it outside
-    the article of a page, so that no text around an article is worth its tags."""
-    costs: dict[str, float] = {}
+    """What each tag costs, by how often it stands inside and outside the articles
+    of all pages. Outside, only tags next to words count, and those of the article
+    itself: a tag that just wraps the page tells nothing."""
+    inside, outside = Counter(), Counter()
     for page in pages:
-        inside, words, last = False, 0, ""
+        depth, words, last = 0, 0, ""
         for tag, text in tokens(page):
             if text:
                 words += len(text.split())
                 continue
+            near = [name for name in (last, tag) if name and name.strip("/") != "article"]
+            if depth:
+                inside.update(near)
+            elif words:
+                outside.update(near)
+            if tag == "/article":
+                depth = max(depth - 1, 0)
+            if tag in ("article", "/article"):
+                (inside if depth else outside)[tag] += 2
             if tag == "article":
-                inside = True
-            for name in (last, tag):
-                if name:
-                    costs[name] = max(costs.get(name, INSIDE_COST), 0 if inside else 2.0 * words)
+                depth += 1
             words, last = 0, tag
-            if tag == "/article":
-                inside = False
-    return costs
+    return {
+        tag: max(ODDS_COST * math.log((outside[tag] + UNSEEN) / (inside[tag] + UNSEEN)), INSIDE_COST)
+        for tag in inside.keys() | outside.keys()
+        if not tag.endswith("/")
+    }
 
 
 def main_text(page: str, costs: dict[str, float]) -> str:
@@ -117,14 +135,15 @@ def main_text(page: str, costs: dict[str, float]) -> str:
     total = best = low = 0.0
     begin = first = last = 0
     for place, (tag, text) in enumerate(row):
-        total += -costs.get(tag, 1.0) if tag else len(text.split())
+        if not tag.endswith("/"):
+            total += -costs.get(tag, 1.0) if tag else len(text.split())
         if total < low:
             low, begin = total, place + 1
         if total - low > best:
             best, first, last = total - low, begin, place + 1
     blocks, block = [], []
     for tag, text in row[first:last]:
-        name = tag.lstrip("/")
+        name = tag.strip("/")
         if name in BLOCKS:
             blocks.append("".join(block))
             block = []
