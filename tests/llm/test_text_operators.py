@@ -209,6 +209,19 @@ def test_one_page_with_words_around_its_article_shortens_no_other():
     assert [html_text.main_text(p, costs) for p in pages] == [want] * 6
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="page has-sidebar">{}</body>',
+    '<body><div class="content with-sidebar"><div class="sidebar">links</div>{}</div></body>',
+    '<body><form id="search"><nav>menu</nav>{}</form></body>',
+    '<body><div class="content with-sidebar"><main class="menu">{}</main></div></body>',
+])
+@pytest.mark.parametrize("article", ["<article class='post comments-open'>{}</article>", "<div>{}</div>"])
+def test_an_element_around_the_main_text_is_never_left_out(page, article):
+    text = sentence(4, 30)
+    comments = f"<div class='comments'><article class='comment'><p>{sentence(5, 20)}</p></article></div>" if "<article" in article else ""
+    assert html_text.main_text(page.format(article.format(f"<p>{text}</p>") + comments), {}) == text
+
+
 def test_benchmark_items_with_edits_are_found(spark):
     items = [sentence(seed, 25) for seed in range(20, 26)]
     edited = items[1].replace("river", "rivr", 1).replace("a", "e", 2)

@@ -10,8 +10,10 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,9 @@ SPACES = frozenset("br td th img".split())
 ASIDES = frozenset("nav aside footer form head button select iframe svg dialog menu".split())
 """Elements that are never part of an article."""
 
+WRAPPERS = frozenset("html body main article".split())
+"""Elements that are never left out, whatever their classes say."""
+
 ASIDE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|"
     r"subscribe|comments?|replies|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|sharing|social|related|"
@@ -67,7 +72,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         if token["name"]:
             name = token["name"].lower()
             aside = name in ASIDES or any(ASIDE_NAMES.search(n.strip("\"'")) for n in NAMED.findall(token["attributes"] or ""))
-            found.append((token["end"] + name, "", aside and not token["end"]))
+            found.append((token["end"] + name, "", aside and name not in WRAPPERS and not token["end"]))
     if at < len(page):
         found.append(("", page[at:], False))
     skipped = 0
@@ -83,9 +88,11 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
 
 
 def _ends(found: list[tuple[str, str, bool]]) -> dict[int, int]:
-    """Where the elements end that are left out. One that is never closed stays."""
+    """Where the elements end that are left out. One that is never closed stays,
+    and so does one around the main part of the page: the main element, the first
+    or longest article or, on a page without articles, most words."""
     open_tags: dict[str, list[int]] = {}
-    ends = {}
+    ends, articles = {}, {}
     for place, (tag, _, _) in enumerate(found):
         if tag.startswith("/"):
             begun = open_tags.get(tag[1:])
@@ -93,9 +100,27 @@ def _ends(found: list[tuple[str, str, bool]]) -> dict[int, int]:
                 begin = begun.pop()
                 if found[begin][2]:
                     ends[begin] = place
+                elif tag == "/article":
+                    articles[begin] = place
         elif tag:
             open_tags.setdefault(tag, []).append(place)
-    return ends
+    if not ends:
+        return ends
+    articles |= dict.fromkeys(open_tags.get("article", []), len(found))
+    words = list(accumulate((len(text.split()) for _, text, _ in found), initial=0))
+    # Comments and teasers are often articles too, so not every article counts.
+    main = [place for place, (tag, _, _) in enumerate(found) if tag == "main"]
+    if articles:
+        main += [min(articles), max(articles, key=lambda place: words[articles[place]] - words[place])]
+    main.sort()
+
+    def stays(begin: int, end: int) -> bool:
+        if bisect(main, begin) < bisect(main, end):
+            return True
+        wraps = not articles and found[begin][0] not in ASIDES - {"form"}
+        return wraps and 2 * (words[end] - words[begin]) > words[-1]
+
+    return {begin: end for begin, end in ends.items() if not stays(begin, end)}
 
 
 def learn_costs(pages: list[str]) -> dict[str, float]:
