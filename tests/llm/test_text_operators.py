@@ -179,6 +179,21 @@ def test_secrets(spark):
     assert found == {0: "assign:2:17", 1: "access:0:20", 2: "hex:24:48", 3: "", 4: "", 5: "entropy:4:24", 6: ""}
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    # Made-up keys.
+    chance = random.Random(8)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [digits + "abcdef", digits + lower, upper + "234567", digits + lower + upper, digits + lower + upper + "+/"]
+    rows = [(kind, before + "".join(chance.choices(letters, k=size)))
+            for kind, letters in enumerate(alphabets) for size in (20, 24) for before in ("", "id=") for _ in range(150)]
+    keys = spark.createDataFrame(rows, "kind int, text string").where("text rlike '[0-9]' and text rlike '[A-Za-z]'")
+    found = secrets.find_secrets(keys.withColumn("doc_id", F.col("kind"))).groupBy("doc_id").agg(F.avg((F.size("spans") > 0).cast("int")))
+    assert all(share > 0.95 for _, share in found.collect())
+    # Made-up names that are no keys.
+    names = spark.createDataFrame([("docs/setup/page-2/index",), ("aaaa1111aaaa1111aaaa1111",), ("MAX_SIZE_MAX_SIZE_MAX_2",)], "text string")
+    assert not names.where(secrets.looks_random(F.col("text"))).count()
+
+
 def test_window_entropy_equals_a_plain_count(spark):
     tokens = ["q7Zr2LxV9tBn4KcW8sJdaaaaaaaa", "ab" * 15, "short"]
     rows = spark.createDataFrame([(t,) for t in tokens], "t string").select("t", secrets.highest_window_entropy(F.col("t"))).collect()

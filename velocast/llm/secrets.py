@@ -6,6 +6,8 @@ Everything is a column expression, so a scan is one pass without a shuffle.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,20 @@ ASSIGNED_CHARACTERS = 6
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-MOST_BITS = {"digits": (r"^[0-9]+$", 9.0), "hex": (r"^[0-9a-fA-F-]+$", 3.3), "letters and digits": (r".", 3.8)}
+RUN = r"[A-Za-z0-9]{20,}"
+LEAST_BITS = {
+    "digits": (r"^[0-9]+$", 9.0),
+    "hex": (r"^[0-9a-fA-F-]+$", 2.9),
+    "lower case and digits": (r"^[0-9a-z]+$", 3.4),
+    "upper case and digits": (r"^[0-9A-Z]+$", 3.3),
+    "one case and marks": (r"^([^A-Z]+|[^a-z]+)$", 3.8),
+    "all": (r".", 3.6),
+}
 """Character classes of candidates, first match first, with the entropy per
-character from which a window counts as random. Plain numbers never do."""
+character from which a window counts as random. Of random strings of WINDOW
+characters from that alphabet 99 in 100 reach it (base32 for upper case). Plain
+numbers never do. One case with marks is mostly paths and names, so it needs
+more; a key between the marks is judged by itself."""
 
 ALLOWED = (r"(?i)example", r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"^[^0-9]*$", r"^[^A-Za-z]*$")
 """Candidates that are no secrets: documented samples, UUIDs, and strings
@@ -81,12 +94,18 @@ def highest_window_entropy(token: Column, width: int = WINDOW) -> Column:
 
 
 def looks_random(token: Column) -> Column:
-    """Whether a string is random enough for its character class and not allowed."""
-    bits = F.coalesce(*(F.when(token.rlike(pattern), least) for pattern, least in MOST_BITS.values()))
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | token.rlike(pattern)
-    return F.when(allowed, False).otherwise(highest_window_entropy(token) >= bits)
+    """Whether a string, or a run of letters and digits in it, is random enough for
+    its character class and not allowed."""
+
+    def allowed(string: Column) -> Column:
+        return reduce(or_, (string.rlike(pattern) for pattern in ALLOWED))
+
+    def random(string: Column) -> Column:
+        bits = F.coalesce(*(F.when(string.rlike(pattern), least) for pattern, least in LEAST_BITS.values()))
+        return F.when(allowed(string), False).otherwise(highest_window_entropy(string) >= bits)
+
+    strings = F.array_union(F.array(token), F.regexp_extract_all(token, F.lit(RUN), F.lit(0)))
+    return F.when(allowed(token), False).otherwise(F.exists(strings, random))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
