@@ -247,6 +247,31 @@ def test_benchmark_items_with_edits_are_found(spark):
     assert found.keys() == {(0, 0), (1, 1)} and found[0, 0] == 0 < found[1, 1]
 
 
+@pytest.mark.parametrize("size", [16, 20, 30, 45, 71, 72, 400, 2000, 9000])
+def test_a_tenth_of_edits_is_found_at_every_size(size):
+    chance = random.Random(size)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    item = "".join(chance.choices(letters, k=size))
+    copies = []
+    for kind in ("replace", "drop", "add"):
+        copy = list(item)
+        for place in chance.sample(range(size), size // 10):
+            copy[place] = {"replace": "#", "drop": "", "add": copy[place] + "#"}[kind]
+        copies.append("".join(copy))
+    others = ["".join(chance.choices(letters, k=size))]
+    texts = copies + [f"{sentence(1, 90)} {copy} {sentence(2, 90)}" for copy in copies] + others
+    found = decontamination.Benchmark([("x", item)]).search([text.encode() for text in texts])
+    assert [len(items) for items in found] == [1] * 6 + [0]
+    assert all(0 < edits <= size // 10 for items in found[:6] for _, edits in items)
+
+
+def test_the_shortest_items_are_found_as_whole_words():
+    benchmark = decontamination.Benchmark([(1, "Red  fox"), (2, "a river bends"), (3, " "), (4, "red fox")])
+    texts = ["the red fox.", "red foxes", "red fox", "tired fox", "", "a river bends", "(a river bends) red fox"]
+    found = [[name for name, _ in items] for items in benchmark.search([text.encode() for text in texts])]
+    assert found == [[1, 4], [], [1, 4], [], [], [2], [1, 2, 4]]
+
+
 def test_nearest_examples_equal_a_full_search():
     chance = random.Random(2)
     texts = [sentence(i, 12) + (" vile nasty" if i % 3 == 0 else "") + (" nasty" if chance.random() < 0.1 else "") for i in range(400)]
