@@ -107,6 +107,13 @@ def test_near_copies_of_odd_rows(docs):
     assert near_copies.find_near_copies(docs.limit(0)).count() == 0
 
 
+def test_a_short_text_keeps_its_link_beside_a_long_one_of_the_same_id(spark):
+    short = " ".join(f"s{i}" for i in range(24))
+    rows = [(5, short), (5, " ".join(f"l{i}" for i in range(3000))), (5, ""), (3, short + " end"), (4, "other words")]
+    found = near_copies.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {5: (2996, 3), 3: (21, 3), 4: (1, 4)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(90, 80)], "a long, b long"))
     found = {r.id: r.component_id for r in components.components(links).collect()}

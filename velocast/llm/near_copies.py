@@ -83,10 +83,14 @@ def _first_shingles(docs: DataFrame) -> DataFrame:
 
 
 def _set_sizes(docs: DataFrame) -> DataFrame:
-    """The size of each set, and how many of its first shingles other texts have."""
+    """For each doc_id the size of its largest set (n) and of its smallest that isn't
+    empty (least_n), and how many of the first shingles other texts have."""
     rows = _first_shingles(docs).withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
     rows = rows.where("n is not null or (texts > 1 and doc_id is not null)")
-    return rows.groupBy("doc_id").agg(F.max("n").alias("n"), F.sum(F.coalesce("hits", F.lit(1))).alias("hits"))
+    return rows.groupBy("doc_id").agg(
+        F.max("n").alias("n"), F.min(F.when(F.col("n") > 0, F.col("n"))).alias("least_n"),
+        F.sum(F.coalesce("hits", F.lit(1))).alias("hits"),
+    )
 
 
 def _whole_sets(docs: DataFrame) -> DataFrame:
@@ -167,7 +171,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     sizes = store(_set_sizes(docs), run_folder(spark, "shingle-counts"))
-    needed = F.floor(least_shared(F.col("n")) / EXTRA_PART) + 1
+    needed = F.floor(least_shared(F.col("least_n")) / EXTRA_PART) + 1
     likely = sizes.where(F.col("doc_id").isNotNull() & (F.col("n") > 0) & (F.col("hits") >= needed)).select("doc_id")
     sets = _whole_sets(docs.select("doc_id", "text").join(likely, "doc_id")).where(F.size("shingles") > 0)
     with runtime_filter(spark):
