@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from velocast.llm import (
     chat_format,
@@ -145,6 +145,21 @@ def test_special_strings_and_odd_capitals_are_encoded_as_the_library_does(spark)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encoder(queries.word_tokenizer()).ids(texts)] == whole
 
 
+def test_texts_encoded_as_a_whole_have_counts_of_every_prefix(tmp_path):
+    spaced = Tokenizer(models.BPE({c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}, []))
+    spaced.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    spaced.save(str(tmp_path / "spaced.json"))
+    for path, texts in ((str(tmp_path / "spaced.json"), ["ab cd  e ", "", "  "]), (queries.word_tokenizer(), ["ab \x1c cd, Ef", "one\x1ftwo three"])):
+        encoder = tokens.WordEncoder(path)
+        for text, words in zip(texts, encoder.words(texts)):
+            size = len(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
+            counts = np.cumsum([len(ids) // 4 for ids in words]).tolist()
+            assert counts[-1:] == ([size] if size else [])
+            for k, count in enumerate(counts[:-1], 1):
+                assert count == len(encoder.tokenizer.encode(" ".join(text.split(" ")[:k]), add_special_tokens=False).ids)
+            assert len(counts) == max(len([word for word in text.split(" ") if word]), min(size, 1))
+
+
 def test_packed_pieces_cover_every_token_once(docs):
     pieces = packing.pack(docs, queries.word_tokenizer(), 64).toPandas()
     for _, row in pieces.sort_values(["sequence_id", "offset"]).groupby("sequence_id"):

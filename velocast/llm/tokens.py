@@ -33,6 +33,8 @@ characters, and marks that only join a letter in lower case."""
 SEPARATORS_IN_PYTHON_ONLY = "\x1c\x1d\x1e\x1f"
 """Characters at which str.split() splits, though Unicode has them as no white space."""
 
+WORD = re.compile(rf"(?:\S|[{SEPARATORS_IN_PYTHON_ONLY}])+")
+
 
 class WordEncoder:
     """Encodes texts with one tokenizer file of the tokenizers library.
@@ -56,6 +58,16 @@ class WordEncoder:
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_words(self, text: str) -> list[bytes]:
+        """The ids of a text that is encoded as a whole, cut where its words end. A
+        token that begins before the end of a word belongs to it, and all after the
+        last word to that one."""
+        encoded = self.tokenizer.encode(text, add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        begins = np.maximum.accumulate(np.array([begin for begin, _ in encoded.offsets], int))
+        cuts = np.searchsorted(begins, [word.end() for word in WORD.finditer(text)][:-1]).tolist()
+        return [ids[4 * begin : 4 * end] for begin, end in zip([0, *cuts], [*cuts, len(encoded.ids)])] if ids else []
+
     def _word_ends(self) -> np.ndarray | None:
         """Which ids end a word, where the vocabulary marks them by a suffix."""
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -123,7 +135,7 @@ class WordEncoder:
 
     def words(self, texts: list[str]) -> Iterator[list[bytes]]:
         """For each text the ids of each of its words, as little-endian 32-bit
-        numbers. A text that can't be taken by word is returned as one word."""
+        numbers. A text that can't be encoded by word is encoded whole and then cut."""
         split = [
             text.split() if self.by_word and not any(c in text for c in SEPARATORS_IN_PYTHON_ONLY) else None
             for text in texts
@@ -135,7 +147,7 @@ class WordEncoder:
             self._learn({word for word in used if word not in self.known})
         look_up = self.known.__getitem__
         for text, words in zip(texts, split):
-            yield [self._encode(text)] if words is None else list(map(look_up, words))
+            yield self._encode_words(text) if words is None else list(map(look_up, words))
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """All ids of each text in a row. Most texts are put in lower case and
