@@ -1,9 +1,9 @@
 """Chat transcripts as training text that reads back exactly.
 
 A turn is written as ``### role: text``, a line break and ``</turn>``. Whatever
-in a text would read as one of these marks is escaped with a backslash. Each turn
-is read back as soon as it is written, and escaped further until the reader finds
-what was written.
+in a text could be taken for the begin or end of a turn is escaped with a backslash.
+Each turn is read back as soon as it is written, and escaped further until the
+reader finds what was written.
 """
 
 from __future__ import annotations
@@ -54,9 +54,14 @@ def reads_as(written: str, role: str, text: str) -> bool:
 
 
 def write_turn(role: str, text: str) -> str:
-    """One turn, escaped only as far as the reader needs it."""
-    for inside in (text, escaped(text)):
-        for name in (role, escaped(role)):
+    """One turn. Marks of a turn's begin or end are always escaped, and a colon only
+    where the reader needs it."""
+
+    def ways(part: str) -> tuple[str, ...]:
+        return (escaped(part),) if "###" in part or "</turn>" in part else (part, escaped(part))
+
+    for inside in ways(text):
+        for name in ways(role):
             written = f"{OPEN}{name}: {inside}{CLOSE}"
             if reads_as(written, role, text):
                 return written
