@@ -15,12 +15,15 @@ from velocast.llm import (
     decontamination,
     exact_dedup,
     html_text,
+    lexical_search,
     near_copies as near,
     packing,
     quality,
     secrets,
+    simhash,
     token_counts,
     toxicity,
+    whitening,
 )
 from velocast.sources.tables import load_table
 
@@ -96,3 +99,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good the text of each document is, as labels mark quality."""
     return quality.quality_scores(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the leading principal components, each with variance 1."""
+    return whitening.whiten(load_table(spark, data_dir, "embeddings"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have nearly the same SimHash."""
+    return simhash.find_similar(load_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by their words."""
+    return lexical_search.search(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
