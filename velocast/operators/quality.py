@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocast.functions.rates import utilisation_rate
+from velocast.functions.rates import hour_window, utilisation_rate
 from velocast.operators.dedupe import dedupe_on_key
 from velocast.operators.ordered import max_before
 
@@ -79,6 +79,45 @@ def late_arrivals(readings: DataFrame) -> DataFrame:
     return late.select("reading_id", "station_id", "received_at", "lateness_seconds")
 
 
+def after_closing(readings: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Readings that came after their hour's live summary had closed, once each.
+
+    An hour closes when its ingest stream has brought a reading ``delay_seconds``
+    beyond its end. These are the rows that a live job drops.
+    """
+    slim = dedupe_on_key(
+        readings.select("reading_id", "station_id", "num_bikes_available", "received_at"), ["reading_id"]
+    ).withColumn("stream", F.shiftright("reading_id", 40))
+    seen = max_before(slim, ["stream"], "reading_id", "received_at", "_newest")
+    closes = F.unix_micros(hour_window("received_at").end) + F.lit(delay_seconds * 1_000_000)
+    return seen.where(closes <= F.unix_micros("_newest")).drop("_newest", "stream")
+
+
+def summary_corrections(rated: DataFrame, late: DataFrame) -> DataFrame:
+    """Per city and hour with late readings, the mean rate without and with them.
+
+    ``late`` are the rows of ``rated`` that came too late. Sums and counts of the late
+    ones are taken off those of all, so the others needn't be told apart one by one.
+    """
+    keys = ["city_name", "window_start"]
+
+    def sums(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.groupBy("city_name", hour_window("received_at").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_readings"), F.count("utilisation_rate").alias(f"{prefix}_rates"),
+            F.coalesce(F.sum("utilisation_rate"), F.lit(0.0)).alias(f"{prefix}_sum"),
+        )
+
+    both = sums(rated, "all").alias("a").join(
+        sums(late, "late").alias("l"), [F.col(f"a.{key}").eqNullSafe(F.col(f"l.{key}")) for key in keys]
+    )
+    on_time = F.col("all_rates") - F.col("late_rates")
+    return both.select(
+        *[F.col(f"a.{key}").alias(key) for key in keys], (F.col("all_readings") - F.col("late_readings")).alias("on_time_readings"),
+        "late_readings", F.try_divide(F.col("all_sum") - F.col("late_sum"), on_time).alias("published_avg_utilisation"),
+        F.try_divide("all_sum", "all_rates").alias("corrected_avg_utilisation"),
+    )
+
+
 def late_feed_records(messages: DataFrame) -> DataFrame:
     """Feed records more than ten minutes behind the newest earlier record of
     their topic and partition; re-sent copies are records of their own."""

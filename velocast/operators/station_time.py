@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.rates import hour_window
@@ -69,3 +69,26 @@ def empty_full_hours(readings: DataFrame, stations: DataFrame) -> DataFrame:
         minutes("observed_minutes", F.lit(True)), minutes("empty_minutes", empty),
         minutes("full_minutes", full), minutes("empty_or_full_minutes", empty | full),
     )
+
+
+def reporting_gaps(readings: DataFrame, stations: DataFrame, longest_minutes: int = 60) -> DataFrame:
+    """Every time in which a station sent nothing for more than ``longest_minutes``.
+
+    Readings are first reduced to the first and last one of each such span of the
+    clock, inside which there can't be a gap; so a busy station is no heavier than a
+    quiet one. A gap that lasts until the latest reading of all has no silent_until,
+    and a listed station that never reported has a row of NULLs.
+    """
+    width = longest_minutes * MICROS_PER_MINUTE
+    time = F.unix_micros("received_at")
+    now = readings.agg(F.max(time)).first()[0]
+    spans = readings.groupBy("station_id", F.floor(time / width).alias("span")).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    follows = F.lead("first").over(Window.partitionBy("station_id").orderBy("span"))
+    gaps = spans.select("station_id", F.col("last").alias("begin"), follows.alias("end"))
+    length = F.coalesce("end", F.lit(now).cast("long")) - F.col("begin")
+    listed = stations.select("station_id").distinct()
+    gaps = listed.join(gaps, "station_id", "left").withColumn("length", length).where(f"begin is null or length > {width}")
+    return gaps.select(
+        "station_id", F.timestamp_micros("begin").alias("silent_from"), F.timestamp_micros("end").alias("silent_until"),
+        (F.when(F.col("begin").isNotNull(), F.col("length")) / MICROS_PER_MINUTE).alias("silent_minutes"),
+    )

@@ -6,7 +6,7 @@ from its name. Every job is a function of ``(spark, data_dir)``.
 
 from __future__ import annotations
 
-from velocast.plans import feed, history, modelling, readings, upserts
+from velocast.plans import feed, history, modelling, monitoring, readings, upserts
 from velocast.streaming import jobs as streaming
 
 JOBS = {
@@ -93,4 +93,11 @@ JOBS = {
     "weather_lag_features": history.weather_lag_features,
     "model_error_curves": modelling.model_error_curves,
     "live_model_monitoring": modelling.live_model_monitoring,
+    "station_reporting_gaps": monitoring.station_reporting_gaps,
+    "reading_weather_as_of": monitoring.reading_weather_as_of,
+    "moving_day_utilisation": monitoring.moving_day_utilisation,
+    "network_utilisation_report": monitoring.network_utilisation_report,
+    "active_stations_by_period": monitoring.active_stations_by_period,
+    "nearest_station_redirects": monitoring.nearest_station_redirects,
+    "late_summary_corrections": monitoring.late_summary_corrections,
 }

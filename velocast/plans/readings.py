@@ -19,7 +19,7 @@ from velocast.session import run_folder, use_utc
 from velocast.sources import stored, summary_store, tables
 
 
-def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension, stored: its size is then known when the join is
     planned, so it is the side that is broadcast, and not the readings."""
     dimension = st.station_dimension(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir))
@@ -31,7 +31,7 @@ def hourly_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return ut.hourly_summary(
         tables.status_readings(spark, data_dir),
-        _dimension(spark, data_dir),
+        current_stations(spark, data_dir),
         tables.weather_obs(spark, data_dir),
     )
 
@@ -55,7 +55,7 @@ def join_stations(spark: SparkSession, data_dir: str) -> DataFrame:
             "reading_id", "station_id", "num_bikes_available", "received_at"
         )
     )
-    joined = ut.join_stations(readings, _dimension(spark, data_dir))
+    joined = ut.join_stations(readings, current_stations(spark, data_dir))
     return joined.select(
         "reading_id", "station_id", "city_name", "capacity", "num_bikes_available", "received_at"
     )
@@ -64,7 +64,7 @@ def join_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept reading's utilisation rate."""
     use_utc(spark)
-    rated = ut.kept_readings(tables.status_readings(spark, data_dir), _dimension(spark, data_dir))
+    rated = ut.kept_readings(tables.status_readings(spark, data_dir), current_stations(spark, data_dir))
     return rated.select("reading_id", "station_id", "city_name", "utilisation_rate")
 
 
@@ -82,14 +82,14 @@ def tumbling_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and hour, utilisation statistics before weather is attached."""
     use_utc(spark)
-    return ut.city_hourly_stats(tables.status_readings(spark, data_dir), _dimension(spark, data_dir))
+    return ut.city_hourly_stats(tables.status_readings(spark, data_dir), current_stations(spark, data_dir))
 
 
 def station_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and hour, utilisation statistics."""
     use_utc(spark)
     return ut.station_hourly_stats(
-        tables.status_readings(spark, data_dir), _dimension(spark, data_dir)
+        tables.status_readings(spark, data_dir), current_stations(spark, data_dir)
     )
 
 
@@ -198,14 +198,14 @@ def city_hourly_bike_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes taken and returned per city and hour: the use of the bikes, which a
     station's fill level alone doesn't show."""
     use_utc(spark)
-    return station_time.city_hourly_turnover(tables.status_readings(spark, data_dir), _dimension(spark, data_dir))
+    return station_time.city_hourly_turnover(tables.status_readings(spark, data_dir), current_stations(spark, data_dir))
 
 
 def empty_full_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes that each station spent without a bike or without a free dock, per
     hour, to show where bikes have to be moved."""
     use_utc(spark)
-    return station_time.empty_full_hours(tables.status_readings(spark, data_dir), _dimension(spark, data_dir))
+    return station_time.empty_full_hours(tables.status_readings(spark, data_dir), current_stations(spark, data_dir))
 
 
 def unmatched_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,24 +226,25 @@ def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.reading_quality_report(tables.status_readings(spark, data_dir), dimension)
 
 
-def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def rated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept reading with its station's capacity and city, and its rate."""
     use_utc(spark)
-    return ut.kept_readings(tables.status_readings(spark, data_dir), _dimension(spark, data_dir))
+    return ut.kept_readings(tables.status_readings(spark, data_dir), current_stations(spark, data_dir))
 
 
 def utilisation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean utilisation per city, day of week and hour of day."""
-    return ut.utilisation_profile(_rated(spark, data_dir))
+    return ut.utilisation_profile(rated_readings(spark, data_dir))
 
 
 def utilisation_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of reading utilisation per city."""
-    return ut.utilisation_quantiles(_rated(spark, data_dir))
+    return ut.utilisation_quantiles(rated_readings(spark, data_dir))
 
 
 def distinct_reporting_stations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per city and hour."""
-    return ut.distinct_reporting_stations(_rated(spark, data_dir))
+    return ut.distinct_reporting_stations(rated_readings(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
