@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from velocast.operators import feeds
 from velocast.plans import readings as batch_readings
-from velocast.sources import streams
+from velocast.sources import streams, versions
 from velocast.streaming import jobs
 
 from . import frames
@@ -119,7 +119,7 @@ def test_station_table_keeps_one_row_per_station_over_batches(spark):
         _land(spark, data, "station_snapshots", frames.snapshots(spark, rows))
         jobs.run_latest_station_info(spark, data, f"{out}/table", f"{out}/checkpoint")
     schema = batch_readings.latest_station_info(spark, data).schema
-    found = streams.newest_version(spark, f"{out}/table", schema).collect()
+    found = versions.newest_version(spark, f"{out}/table", schema).collect()
     assert sorted((r["station_id"], r["capacity"]) for r in found) == [("A", 10), ("B", 7)]
 
 

@@ -8,7 +8,7 @@ time throughout: the payloads' own times are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocast.functions import json_checks as js
@@ -57,21 +57,22 @@ def flatten_station_info(docs: DataFrame, cities: DataFrame, carry: tuple[str, .
     )
 
 
-def flatten_station_status(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per station reading of accepted station-status documents; counts
-    are kept only when they are JSON integers within INT range. ``carry``
-    names extra columns passed through unchanged."""
-    rows = _stations(docs, "partition", "offset", "timestamp", *carry)
-    s = F.col("s")
-    return rows.select(
-        *carry,
-        "partition",
-        "offset",
+def station_counts(doc: Column) -> Column:
+    """The readings of a station-status document as an array of id and both counts,
+    which are kept only when they are JSON integers within INT range."""
+    return F.transform(js.items(doc, "$.data.stations"), lambda s: F.struct(
         js.string_of(js.field(s, "$.station_id")).alias("station_id"),
         js.int_if_integer(js.field(s, "$.num_bikes_available")).alias("num_bikes_available"),
         js.int_if_integer(js.field(s, "$.num_docks_available")).alias("num_docks_available"),
-        F.col("timestamp").alias("status_timestamp"),
-    )
+    ))
+
+
+def flatten_station_status(docs: DataFrame, with_place: bool = False) -> DataFrame:
+    """One row per station reading of accepted station-status documents;
+    ``with_place`` adds its place in the document."""
+    rows = docs.select("partition", "offset", "timestamp", F.posexplode(station_counts(F.col("doc"))).alias("place", "s"))
+    place = ["place"] if with_place else []
+    return rows.select("partition", "offset", *place, "s.*", F.col("timestamp").alias("status_timestamp"))
 
 
 def extract_weather(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

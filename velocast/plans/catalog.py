@@ -7,6 +7,7 @@ from its name. Every job is a function of ``(spark, data_dir)``.
 from __future__ import annotations
 
 from velocast.plans import feed, history, modelling, monitoring, readings, upserts
+from velocast.streaming import alerts
 from velocast.streaming import jobs as streaming
 
 JOBS = {
@@ -100,4 +101,5 @@ JOBS = {
     "active_stations_by_period": monitoring.active_stations_by_period,
     "nearest_station_redirects": monitoring.nearest_station_redirects,
     "late_summary_corrections": monitoring.late_summary_corrections,
+    "station_availability_alerts": alerts.station_availability_alerts,
 }

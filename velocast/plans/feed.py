@@ -17,7 +17,7 @@ from velocast.operators import feeds as fd
 from velocast.operators import validation as va
 from velocast.session import accept_repeated_keys, run_folder, use_utc
 from velocast.sources import archive, stored, summary_store, tables
-from velocast.sources.feed import publish_feed
+from velocast.sources.feed import broker, publish_feed
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +115,13 @@ def extract_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_accepted_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted documents as compact keyed JSON, stored in a folder per topic."""
+    """Accepted documents as compact keyed JSON, stored in a folder per topic. If the
+    session names a broker, they also go there, to topics named ``accepted_...``."""
     published = fd.publish_documents(va.accepted(_messages(spark, data_dir)))
     path = run_folder(spark, "published_feed")
     publish_feed(published, path)
+    if servers := broker(spark):
+        publish_feed(published.withColumn("topic", F.concat(F.lit("accepted_"), "topic")), transport="kafka", servers=servers)
     return stored.read_stored(spark, path, published.schema).select("topic", "partition", "offset", "key", "value", "event_time")
 
 

@@ -17,9 +17,18 @@ from pyspark.sql import functions as F
 from velocast.session import accept_repeated_keys
 from velocast.sources import streams, tables
 
+BROKER_SETTING = "velocast.feed.servers"
+"""Session setting with the broker's addresses (``host:port,...``). Jobs that read or
+publish feeds use files while it isn't set."""
+
 RECORD_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 
 
+def broker(spark: SparkSession) -> str | None:
+    """The broker that the session names, if any."""
+    return spark.conf.get(BROKER_SETTING, None) or None
+
+
 def read_feed(
     spark: SparkSession,
     topic: str | None,
@@ -52,7 +61,7 @@ def read_feed(
 
 def publish_feed(
     records: DataFrame,
-    target: str,
+    target: str | None = None,
     transport: str = "files",
     *,
     servers: str | None = None,

@@ -9,14 +9,9 @@ restart replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from velocast.sources import stored
 from velocast.sources.tables import table_path
 
 
@@ -125,24 +120,3 @@ def per_batch(
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
-
-
-def write_version(changes: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Store the table that ``merge`` makes of the version before and ``changes``.
-
-    Each micro-batch writes a version of its own and never touches an earlier
-    one, so a stop during the write loses nothing and a replayed batch starts
-    from the same rows as before.
-    """
-    rows = changes
-    if batch_id > 0:
-        before = stored.read_stored(changes.sparkSession, batch_folder(root, batch_id - 1), changes.schema)
-        rows = before.unionByName(changes)
-    merge(rows).select(changes.columns).write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-
-def newest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The last version stored by :func:`write_version`."""
-    versions = stored.read_stored(spark, root, stored.with_fields(schema, T.StructField("batch", T.IntegerType())))
-    newest = versions.agg(F.max("batch")).first()[0]
-    return versions.filter(F.col("batch") == F.lit(newest)).drop("batch")

@@ -30,7 +30,8 @@ from velocast.plans.modelling import saved_model
 from velocast.session import run_folder, use_utc
 from velocast.sources import requests as rq
 from velocast.sources import stored, streams, tables
-from velocast.sources.feed import read_feed
+from velocast.sources.feed import broker, read_feed
+from velocast.sources.versions import VersionWriter, newest_version
 
 DELAY = "10 minutes"
 
@@ -230,7 +231,9 @@ def route_schemas(spark: SparkSession, data_dir: str) -> dict[str, T.StructType]
 
 def feed_stream(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
     """The feed as a stream: the landed log, or the broker at ``servers``."""
-    return read_feed(spark, None, "kafka" if servers else "files", data_dir=data_dir, servers=servers)
+    if servers:
+        return read_feed(spark, ",".join(va.FEED_TOPICS), "kafka", servers=servers)
+    return read_feed(spark, None, data_dir=data_dir)
 
 
 def run_validate_route(
@@ -243,7 +246,7 @@ def run_validate_route(
     replayed after a restart is routed exactly once.
     """
     routed = va.route(feed_stream(spark, data_dir, servers))
-    cities = tables.cities(spark, data_dir)
+    cities, station_info = tables.cities(spark, data_dir), VersionWriter(f"{out}/station_info")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -257,7 +260,7 @@ def run_validate_route(
             info = batch.filter(F.col("accepted") & (F.col("topic") == va.INFO_TOPIC))
             info = info.withColumn("document", F.xxhash64("key", "value"))
             rows = fd.flatten_station_info(info, cities, carry=("document",))
-            streams.write_version(rows, f"{out}/station_info", batch_id, fd.newest_info_rows)
+            station_info.write(rows, batch_id, fd.newest_info_rows)
         finally:
             batch.unpersist()
 
@@ -279,7 +282,7 @@ def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous validation and routing of the feed, exactly once per record."""
     use_utc(spark)
     base = run_folder(spark, "stream_validate_route")
-    run_validate_route(spark, data_dir, f"{base}/out", f"{base}/checkpoint")
+    run_validate_route(spark, data_dir, f"{base}/out", f"{base}/checkpoint", servers=broker(spark))
     return read_routes(spark, f"{base}/out", data_dir)
 
 
@@ -294,41 +297,32 @@ def feed_hour_parts(spark: SparkSession, data_dir: str, servers: str | None = No
     """
     feed = feed_stream(spark, data_dir, servers)
 
-    def first_copies(topic: str) -> DataFrame:
-        """Accepted records of ``topic``, re-sent copies collapsed to the one
-        with the smallest (partition, offset) inside the record's hour. The
-        record time enters the key as microseconds, so the hour stays the
-        only event-time key. Rejected records never move the watermark."""
+    def first_copies(topic: str, values) -> DataFrame:
+        """What ``values`` takes from the accepted records of ``topic``, re-sent copies
+        collapsed to the one with the smallest (partition, offset) inside the record's
+        hour. The state holds a digest of each document instead of its text. The record
+        time enters the key as microseconds, so the hour stays the only event-time key.
+        Rejected records never move the watermark."""
         accepted = va.accepted(feed, topic).withWatermark("timestamp", DELAY)
-        accepted = accepted.withColumn("_micros", F.unix_micros("timestamp"))
+        accepted = accepted.withColumn("_micros", F.unix_micros("timestamp")).withColumn("digest", F.sha2("value", 256))
         first = once_per_hour(
-            accepted,
-            "timestamp",
-            ["topic", "key", "value", "_micros"],
-            [F.min(F.struct("partition", "offset")).alias("first")],
-        )
-        return va.with_document(
-            first.select(
-                "window", "topic", "key", "value", F.timestamp_micros("_micros").alias("timestamp"),
-                "first.partition", "first.offset",
-            )
+            values(accepted), "timestamp", ["key", "digest", "_micros"],
+            [F.min(F.struct("partition", "offset")).alias("first"), F.first("values").alias("values")],
         )
+        return first.select("window", "first.partition", "first.offset", "values")
 
-    status = fd.flatten_station_status(first_copies(va.STATUS_TOPIC), carry=("window",))
-    hourly = status.withColumn("hour", hour_window(F.window_time("window"), HOUR))
-    moments = ut.bike_moments(hourly, ["station_id", "hour"]).select(
+    status = first_copies(va.STATUS_TOPIC, lambda docs: docs.withColumn("values", fd.station_counts(F.col("doc"))))
+    readings = status.withColumn("hour", hour_window(F.window_time("window"), HOUR)).select("hour", F.inline("values"))
+    moments = ut.bike_moments(readings, ["station_id", "hour"]).select(
         F.lit("s").alias("kind"), F.col("hour").alias("window"), "station_id", "bn", "bm", "bm2", "bhi", "blo"
     )
-    weather = fd.extract_weather(first_copies(va.WEATHER_TOPIC), carry=("window",)).select(
-        F.lit("w").alias("kind"),
-        "window",
-        F.col("partition").alias("weather_partition"),
-        F.col("offset").alias("weather_offset"),
-        "city_name",
-        "temperature",
-        "wind_speed",
-        "precipitation",
-        "cloudiness",
+    columns = ["city_name", "temperature", "wind_speed", "precipitation", "cloudiness"]
+    record = ("key", "digest", "_micros", "timestamp")
+    weather = first_copies(
+        va.WEATHER_TOPIC, lambda docs: fd.extract_weather(docs, carry=record).withColumn("values", F.struct(*columns))
+    ).select(
+        F.lit("w").alias("kind"), "window", F.col("partition").alias("weather_partition"),
+        F.col("offset").alias("weather_offset"), "values.*",
     )
     return moments.unionByName(weather, allowMissingColumns=True)
 
@@ -394,7 +388,7 @@ def run_feed_summary(
     info_schema = route_schemas(spark, data_dir)["station_info"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stations = streams.newest_version(batch.sparkSession, f"{routes}/station_info", info_schema)
+        stations = newest_version(batch.sparkSession, f"{routes}/station_info", info_schema)
         info = fd.latest_feed_station_info(stations).filter(F.col("city_name").isNotNull())
         rows = finish_hours(batch, info)
         rows.write.mode("overwrite").partitionBy("date").parquet(streams.batch_folder(sink, batch_id))
@@ -406,9 +400,9 @@ def hourly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original streaming job: feed in, validated and routed (quarantine in
     the same run), hourly city utilisation joined to weather per closed hour."""
     use_utc(spark)
-    base = run_folder(spark, "hourly_summary_stream")
-    run_validate_route(spark, data_dir, f"{base}/routes", f"{base}/route_checkpoint")
-    run_feed_summary(spark, data_dir, f"{base}/routes", f"{base}/sink", f"{base}/checkpoint")
+    base, servers = run_folder(spark, "hourly_summary_stream"), broker(spark)
+    run_validate_route(spark, data_dir, f"{base}/routes", f"{base}/route_checkpoint", servers=servers)
+    run_feed_summary(spark, data_dir, f"{base}/routes", f"{base}/sink", f"{base}/checkpoint", servers=servers)
     return stored.read_stored(spark, f"{base}/sink", FEED_SUMMARY_SCHEMA).drop("date", "batch")
 
 
@@ -429,7 +423,7 @@ def run_latest_station_info(
     newest = snaps.groupBy("station_id").agg(
         F.max_by(F.struct(*DIMENSION_FIELDS), "snapshot_at").alias("v")
     )
-    cities = tables.cities(spark, data_dir).select("city_id", "city_name")
+    cities, versions = tables.cities(spark, data_dir).select("city_id", "city_name"), VersionWriter(table)
 
     def newest_of_both(rows: DataFrame) -> DataFrame:
         return st.latest_snapshot(rows, (*DIMENSION_FIELDS, "city_name"))
@@ -439,7 +433,7 @@ def run_latest_station_info(
         named = st.with_city_name(changes, cities).select(
             "station_id", "city_id", "city_name", "name", "capacity", "snapshot_at"
         )
-        streams.write_version(named, table, batch_id, newest_of_both)
+        versions.write(named, batch_id, newest_of_both)
 
     return streams.per_batch(newest, checkpoint, handle, output_mode="update", every=every)
 
@@ -450,7 +444,7 @@ def stream_latest_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "stream_latest_station_info")
     run_latest_station_info(spark, data_dir, f"{base}/dimension", f"{base}/checkpoint")
     schema = st.latest_station_info(tables.station_snapshots(spark, data_dir), tables.cities(spark, data_dir)).schema
-    return streams.newest_version(spark, f"{base}/dimension", schema)
+    return newest_version(spark, f"{base}/dimension", schema)
 
 
 def scored_requests(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
