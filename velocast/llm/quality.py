@@ -12,11 +12,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocast.llm.labels import held_out, labelled_sample
+from velocast.llm.labels import held_out, fit_on_sample
 from velocast.llm.texts import flat, slices, word_bounds, word_hashes
 
 BUCKET_BITS = 18
@@ -109,8 +110,11 @@ def train(texts: list[str], labels: np.ndarray, share: float, seed: int = 7) ->
 
 def train_on(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model:
     """Train on the texts of ``docs`` that ``labels`` marks with a quality of 0 or 1."""
-    sample, share = labelled_sample(docs, labels, "quality", per_label)
-    return train(sample["text"].tolist(), sample["label"].to_numpy(int), share)
+
+    def fit(sample: pd.DataFrame, share: float) -> Model:
+        return train(sample["text"].tolist(), sample["label"].to_numpy(int), share)
+
+    return fit_on_sample(docs, labels, "quality", per_label, fit)
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:

@@ -72,25 +72,28 @@ def highest_window_entropy(token: Column, width: int = WINDOW) -> Column:
     """
     weight = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(width + 2)))
     codes = F.transform(F.split(token, ""), F.ascii)
+    before = F.slice(F.concat(F.array_repeat(F.lit(-1), width), codes), F.lit(1), F.size(codes))
+    moves = F.arrays_zip(codes.alias("enters"), before.alias("leaves"))
 
-    def step(state: Column, index: Column) -> Column:
-        enters = F.element_at(codes, index)
-        leaves = F.when(index > width, F.get(codes, index - width - 1)).otherwise(-1)
+    def step(state: Column, move: Column) -> Column:
+        enters, leaves, length = move["enters"], move["leaves"], state["length"] + 1
         counts = F.transform(
             state["counts"],
             lambda n, code: n + F.when(code == enters, 1).otherwise(0) - F.when(code == leaves, 1).otherwise(0),
         )
         more, fewer = F.get(state["counts"], enters), F.get(state["counts"], leaves)
         change = F.get(weight, more + 1) - F.get(weight, more)
-        change = change + F.when(index > width, F.get(weight, fewer - 1) - F.get(weight, fewer)).otherwise(0.0)
+        change = change + F.when(leaves >= 0, F.get(weight, fewer - 1) - F.get(weight, fewer)).otherwise(0.0)
         total = state["total"] + F.when(enters == leaves, 0.0).otherwise(change)
-        bits = F.when(index >= width, F.lit(math.log2(width)) - total / width).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+        bits = F.when(length >= width, F.lit(math.log2(width)) - total / width).otherwise(0.0)
+        return F.struct(
+            counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"), length.alias("length")
+        )
 
     begin = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best")
+        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), F.lit(0).alias("length")
     )
-    return F.aggregate(F.sequence(F.lit(1), F.length(token)), begin, step, lambda state: state["best"])
+    return F.aggregate(moves, begin, step, lambda state: state["best"])
 
 
 def looks_random(token: Column) -> Column:

@@ -80,14 +80,16 @@ class WordEncoder:
 
     def _parts(self, word: str) -> tuple[str, str]:
         """A word in lower case and the punctuation after it, where the tokenizer
-        takes them apart anyway: far fewer distinct strings are left to encode."""
-        if not self.by_part:
+        takes them apart anyway: far fewer distinct strings are left to encode. A word
+        with odd capitals stays whole, as its lower case can end in a mark that forms
+        one token with the punctuation."""
+        if not self.by_part or ODD_CAPITALS.search(word):
             return word, ""
         core = word.rstrip(PUNCTUATION)
         if not core[-1:].isalnum():
             return word, ""
         lower = core.lower()
-        if ODD_CAPITALS.search(core) or self.special.search(lower):
+        if self.special.search(lower):
             lower = core
         return lower, word[len(core) :]
 

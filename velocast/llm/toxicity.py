@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.llm.labels import held_out, labelled_sample
+from velocast.llm.labels import held_out, fit_on_sample
 from velocast.llm.texts import NO_LETTERS, flat, slices, word_bounds, word_hashes
 
 SAMPLE_PER_LABEL = 2000
@@ -93,8 +94,8 @@ class ExampleIndex:
         self.examples, self.labels, self.share = vectors[order], labels[order], toxic_share
         self.votes = np.where(self.labels == 1, toxic_vote, clean_vote)
         self.origin = order
-        cuts = range(0, len(order), BLOCK)
-        self.highest = np.array([self.examples[a : a + BLOCK].max(axis=0) for a in cuts]).reshape(-1, len(self.terms))
+        blocks = [self.examples[a : a + BLOCK].max(axis=0) for a in range(0, len(order), BLOCK)]
+        self.highest = np.array(blocks).reshape(len(blocks), len(self.terms))
 
     def vectors(self, column: pa.Array) -> np.ndarray:
         """The TF-IDF vector of each text, of length 1, or 0 without any term."""
@@ -147,9 +148,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_P
     A text without any telling term, an empty or null one included, gets the
     share of toxic texts among the examples without one.
     """
-    sample, share = labelled_sample(docs, labels, "toxic", per_label)
-    index = ExampleIndex(sample["text"].tolist(), sample["label"].to_numpy(int), share)
-    shared = docs.sparkSession.sparkContext.broadcast((index, sample["doc_id"].tolist()))
+
+    def fit(sample: pd.DataFrame, share: float) -> tuple[ExampleIndex, list]:
+        return ExampleIndex(sample["text"].tolist(), sample["label"].to_numpy(int), share), sample["doc_id"].tolist()
+
+    shared = docs.sparkSession.sparkContext.broadcast(fit_on_sample(docs, labels, "toxic", per_label, fit))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, names = shared.value
