@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm import decontamination, exact_dedup, near_copies, packing, quality
+from velocast.llm.joins import split_by_key
 from velocast.llm.queries import END_OF_TEXT, SEQUENCE_TOKENS, word_tokenizer
 from velocast.session import run_folder
 from velocast.sources.stored import store
@@ -24,10 +25,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     found = exact_dedup.find_copies(docs)
     dropped = found.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
     changed = store(dropped.where("not kept or rows > 1"), run_folder(spark, "dropped-copies"))
-    text_sha256 = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    same = docs["doc_id"].eqNullSafe(changed["doc_id"]) & (text_sha256 == changed["text_sha256"])
-    once = docs.join(changed.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(changed, same, "left_anti").unionByName(once)
+    unique, others = split_by_key(docs, changed, "doc_id")
+    text_sha256 = F.sha2(F.coalesce(others["text"], F.lit("")), 256)
+    same = others["doc_id"].eqNullSafe(changed["doc_id"]) & (text_sha256 == changed["text_sha256"])
+    once = others.join(changed.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return unique.unionByName(others.join(changed, same, "left_anti")).unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Documents without a doc_id are in no group."""
     found = near_copies.find_near_copies(docs)
     dropped = store(found.where("doc_id != component_id").select("doc_id"), run_folder(spark, "dropped-near-copies"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    alone, others = split_by_key(docs, dropped, "doc_id")
+    return alone.unionByName(others.join(dropped, "doc_id", "left_anti").select(docs.columns))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
