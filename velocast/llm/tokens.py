@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 """Words whose ids a process keeps; when there are more it starts afresh."""
 
 WORDS_AT_ONCE = 500
