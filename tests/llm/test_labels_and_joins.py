@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from velocast.llm import joins, quality, queries, secrets, tokens, toxicity
+from velocast.llm import chat_format, html_text, joins, quality, queries, secrets, tokens, toxicity
 
 DOCS, LABELS = "doc_id long, text string, score string", "doc_id long, quality int, toxic int"
 PLAIN = "river stone cloud amber violet maple harbor lantern".split()
@@ -66,3 +66,20 @@ def test_a_long_random_string_takes_little_time(spark):
     begin = time.time()
     spans = {r.doc_id: [s.kind for s in r.spans] for r in secrets.find_secrets(docs).collect()}
     assert spans == {1: ["entropy"], 2: []} and time.time() - begin < 30
+
+
+def test_roles_and_texts_made_of_marks_read_back():
+    """Invented turns full of the template's own marks, also roles that end in a backslash."""
+    rng, parts = random.Random(1), ["\\", "|", ": ", "###", "</turn>", "\n", "a", "### "]
+    for _ in range(3000):
+        turn = "".join(rng.choices(parts, k=rng.randint(0, 5))), "".join(rng.choices(parts, k=rng.randint(0, 6)))
+        written = chat_format.write_turn(*turn) + chat_format.write_turn("user", "x")
+        assert [read[:2] for read in chat_format.read_turns(written)] == [turn, ("user", "x")]
+
+
+def test_the_header_of_a_site_is_no_text():
+    body = "<p>The main text has quite a few more words than that.</p>"
+    for page in ("<body><header>Name of the site</header>{}</body>", "<body><header>Name</header><div>{}</div><footer>end</footer></body>"):
+        assert html_text.main_text(page.format(body), {}) == body[3:-4]
+    inside = f"<body><header>Name</header><main><header><h1>Head</h1></header>{body}</main></body>"
+    assert html_text.main_text(inside, {}) == f"Head\n{body[3:-4]}"

@@ -20,6 +20,11 @@ OPEN, CLOSE = "### ", "\n</turn>\n"
 MARKS = re.compile(r"(\\*)(###|</turn>|: )")
 ESCAPED = re.compile(r"\\(\\*)(###|</turn>|: )")
 TURN = re.compile(r"### ((?:(?!(?<!\\): ).)*): (.*?)\n(?<!\\)</turn>\n", re.S)
+OPEN_END = re.compile(r"\\\|*\Z")
+GUARDED_END = re.compile(r"(\\\|*)\|\Z")
+"""A role that ends in a backslash, which would hide the colon behind it, gets a bar at
+its end; and one more if bars follow the backslash already."""
+
 TRAINED_ROLE = "assistant"
 
 
@@ -40,7 +45,7 @@ def read_turns(transcript: str) -> list[tuple[str, str, int, int]]:
         turn = TURN.match(transcript, at)
         if not turn:
             raise ValueError(f"no turn at character {at}")
-        turns.append((unescaped(turn[1]), unescaped(turn[2]), turn.start(2), turn.end(2)))
+        turns.append((GUARDED_END.sub(r"\1", unescaped(turn[1])), unescaped(turn[2]), turn.start(2), turn.end(2)))
         at = turn.end()
     return turns
 
@@ -61,7 +66,7 @@ def write_turn(role: str, text: str) -> str:
         return (escaped(part),) if "###" in part or "</turn>" in part else (part, escaped(part))
 
     for inside in ways(text):
-        for name in ways(role):
+        for name in ways(f"{role}|" if OPEN_END.search(role) else role):
             written = f"{OPEN}{name}: {inside}{CLOSE}"
             if reads_as(written, role, text):
                 return written

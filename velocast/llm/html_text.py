@@ -38,6 +38,8 @@ ASIDES = frozenset("nav aside footer form head button select iframe svg dialog m
 WRAPPERS = frozenset("html body main article".split())
 """Elements that are never left out, whatever their classes say."""
 
+MAIN_PARTS = frozenset(("main", "article"))
+
 ASIDE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|"
     r"subscribe|comments?|replies|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|sharing|social|related|"
@@ -63,8 +65,9 @@ UNSEEN = 0.01
 def tokens(page: str) -> Iterator[tuple[str, str]]:
     """The page as (tag, "") and ("", text). Comments, scripts, styles and
     elements that are never part of an article are left out; of the latter stays
-    the name with a slash behind it."""
-    found, at = [], 0
+    the name with a slash behind it. So does that of the site's header, the first one
+    that stands outside the article; a header inside belongs to the text."""
+    found, at, inside, site_header = [], 0, 0, False
     for token in TOKEN.finditer(page):
         if token.start() > at:
             found.append(("", page[at : token.start()], False))
@@ -72,6 +75,10 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         if token["name"]:
             name = token["name"].lower()
             aside = name in ASIDES or any(ASIDE_NAMES.search(n.strip("\"'")) for n in NAMED.findall(token["attributes"] or ""))
+            if name in MAIN_PARTS:
+                inside += -1 if token["end"] else 1
+            elif name == "header" and not token["end"] and not inside and not site_header:
+                aside = site_header = True
             found.append((token["end"] + name, "", aside and name not in WRAPPERS and not token["end"]))
     if at < len(page):
         found.append(("", page[at:], False))
