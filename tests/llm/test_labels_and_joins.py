@@ -82,4 +82,5 @@ def test_the_header_of_a_site_is_no_text():
     for page in ("<body><header>Name of the site</header>{}</body>", "<body><header>Name</header><div>{}</div><footer>end</footer></body>"):
         assert html_text.main_text(page.format(body), {}) == body[3:-4]
     inside = f"<body><header>Name</header><main><header><h1>Head</h1></header>{body}</main></body>"
-    assert html_text.main_text(inside, {}) == f"Head\n{body[3:-4]}"
+    costs = html_text.learn_costs([f"<body><p>note</p><article><header><h1>Head</h1></header>{body}</article><p>note</p></body>"] * 5)
+    assert html_text.main_text(inside, costs) == f"Head\n{body[3:-4]}"
