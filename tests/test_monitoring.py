@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -10,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from velocast.operators import as_of, redirects, station_time
-from velocast.plans import monitoring, readings as reading_jobs
+from velocast.plans import history, modelling, monitoring, readings as reading_jobs
+from velocast.sources.history import LABEL
 
 from . import frames
 from .compare import assert_same_rows, spark_rows
@@ -97,3 +99,15 @@ def test_as_of_join_compares_no_ranges_across_the_join(spark, weather):
     joined = as_of.join_as_of(rows, known, "city_name", "t", "observed_at", ["obs_id"])
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_next_hour_forecasts_stay_within_the_labels(spark, sf0001):
+    found = modelling.live_next_hour_forecast(spark, sf0001).collect()
+    stats = {(r.city_name, r.window_start): r.avg_utilisation for r in reading_jobs.city_hourly_stats(spark, sf0001).collect()}
+    summary = reading_jobs.hourly_summary(spark, sf0001).select("city_name", "timestamp").distinct().collect()
+    hour = dt.timedelta(hours=1)
+    assert {(r.city_name, r.timestamp) for r in found} == {(r.city_name, r.timestamp + hour) for r in summary}
+    assert len(found) == len(summary)
+    assert all(r.actual_utilisation == stats.get((r.city_name, r.timestamp)) for r in found)
+    low, high = history.history_load(spark, sf0001).agg(F.min(LABEL), F.max(LABEL)).first()
+    assert all(low <= r.predicted_utilisation <= high for r in found)

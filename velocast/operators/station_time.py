@@ -92,3 +92,22 @@ def reporting_gaps(readings: DataFrame, stations: DataFrame, longest_minutes: in
         "station_id", F.timestamp_micros("begin").alias("silent_from"), F.timestamp_micros("end").alias("silent_until"),
         (F.when(F.col("begin").isNotNull(), F.col("length")) / MICROS_PER_MINUTE).alias("silent_minutes"),
     )
+
+
+def weather_effect(turnover: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
+    """Bikes taken in each kind of weather, against what is usual in the same city at
+    the same local hour on such a day (working day or weekend).
+
+    An hour has the weather of its last observation; hours without one count nowhere.
+    """
+    last = F.max_by("description", F.struct("observed_at", "obs_id")).alias("description")
+    seen = weather.groupBy("city_name", hour_window("observed_at").start.alias("window_start")).agg(last)
+    zones = cities.groupBy("city_name").agg(F.min("time_zone").alias("time_zone"))
+    hours = turnover.join(seen, ["city_name", "window_start"]).join(zones, "city_name")
+    local = F.from_utc_timestamp("window_start", F.col("time_zone"))
+    hours = hours.withColumn("hour", F.hour(local)).withColumn("weekend", F.dayofweek(local).isin(1, 7))
+    usual = hours.groupBy("city_name", "hour", "weekend").agg(F.avg("bikes_taken").alias("usual"))
+    effect = hours.join(usual, ["city_name", "hour", "weekend"]).groupBy("city_name", "description").agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("bikes_taken").alias("bikes_taken"), F.sum("usual").alias("usual_bikes_taken")
+    )
+    return effect.withColumn("use_ratio", F.try_divide("bikes_taken", "usual_bikes_taken"))

@@ -102,4 +102,6 @@ JOBS = {
     "nearest_station_redirects": monitoring.nearest_station_redirects,
     "late_summary_corrections": monitoring.late_summary_corrections,
     "station_availability_alerts": alerts.station_availability_alerts,
+    "weather_effect_on_bike_use": monitoring.weather_effect_on_bike_use,
+    "live_next_hour_forecast": modelling.live_next_hour_forecast,
 }

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from velocast.functions.calendar import with_calendar
 from velocast.operators import cleaning, metrics
 from velocast.operators import model as md
+from velocast.operators import utilisation as ut
 from velocast.plans import readings
 from velocast.session import run_folder, use_utc, work_root
 from velocast.sources import history as hist
@@ -108,6 +109,27 @@ def live_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.store(report, run_folder(spark, "live-model-report"))
 
 
+def live_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's forecast of each city's next hour, for every live hour.
+
+    The next hour's weather isn't known yet, so the last observation of the live hour
+    stands for it. The forecasts are stored as a table, next to what then happened.
+    """
+    path, means = saved_model(spark, data_dir)
+    stats = stored.store(readings.city_hourly_stats(spark, data_dir), run_folder(spark, "city-hours"))
+    weather = ut.weather_by_hour(tables.weather_obs(spark, data_dir)).groupBy("city_name", "window_start").agg(
+        F.max_by(F.struct(*hist.WEATHER_COLUMNS), F.struct("observed_at", "obs_id")).alias("last")
+    )
+    coming = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    hours = stats.join(weather, ["city_name", "window_start"]).select("city_name", coming.alias("timestamp"), "last.*")
+    scored = md.score(PipelineModel.load(path), with_calendar(cleaning.impute(hours, means)))
+    actual = stats.select("city_name", F.col("window_start").alias("timestamp"), F.col("avg_utilisation").alias("actual_utilisation"))
+    forecasts = scored.join(actual, ["city_name", "timestamp"], "left").select(
+        "city_name", "timestamp", F.col("prediction").alias("predicted_utilisation"), "actual_utilisation"
+    )
+    return stored.store(forecasts, run_folder(spark, "next-hour-forecasts"))
+
+
 def parse_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed requests, flagged valid when the time and all numbers parse."""
     use_utc(spark)

@@ -10,7 +10,7 @@ from velocast.operators import quality as qa
 from velocast.operators import stations as st
 from velocast.operators import utilisation as ut
 from velocast.operators.dedupe import dedupe_weather_obs
-from velocast.plans.readings import current_stations, rated_readings
+from velocast.plans.readings import city_hourly_bike_turnover, current_stations, rated_readings
 from velocast.session import run_folder, use_utc
 from velocast.sources import stored, tables
 
@@ -74,3 +74,9 @@ def late_summary_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, stations = tables.status_readings(spark, data_dir), current_stations(spark, data_dir)
     late = stored.store(qa.after_closing(readings), run_folder(spark, "late-readings"))
     return qa.summary_corrections(ut.kept_readings(readings, stations), ut.with_utilisation(ut.join_stations(late, stations)))
+
+
+def weather_effect_on_bike_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each kind of weather changes the number of bikes taken, per city."""
+    turnover = stored.store(city_hourly_bike_turnover(spark, data_dir), run_folder(spark, "bike-turnover"))
+    return station_time.weather_effect(turnover, tables.weather_obs(spark, data_dir), tables.cities(spark, data_dir))
