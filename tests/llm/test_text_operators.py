@@ -303,16 +303,39 @@ def test_the_shortest_items_are_found_as_whole_words():
     assert found == [[1, 4], [], [1, 4], [], [], [2], [1, 2, 4]]
 
 
-def test_nearest_examples_equal_a_full_search():
+def test_nearest_examples_equal_a_full_search(monkeypatch):
+    """Every cosine is computed from plain dictionaries. The insults are made up for the test."""
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", 5)
     chance = random.Random(2)
     texts = [sentence(i, 12) + (" vile nasty" if i % 3 == 0 else "") + (" nasty" if chance.random() < 0.1 else "") for i in range(400)]
-    index = toxicity.ExampleIndex(texts, np.array([i % 3 == 0 for i in range(400)], int), 0.1)
-    for vector in index.vectors(pa.array(["vile nasty river", "nasty", "nasty nasty vile maple"])):
-        _, cosines = index.nearest(vector)
-        everything = np.sort((index.examples @ vector).round(12))[::-1][: toxicity.NEIGHBOURS]
-        assert np.allclose(cosines, everything[everything > 0])
-    scores = [index.score(v)[0] for v in index.vectors(pa.array(["such vile and nasty words", sentence(9, 12), None]))]
-    assert scores[0] > 0.5 > max(scores[1:])
+    texts += ["", "harpweasel harpweasel river", "Only-here"]
+    toxic = np.array([i % 3 == 0 for i in range(400)] + [0, 1, 0], int)
+    index = toxicity.ExampleIndex(texts, toxic, 0.1)
+
+    held = Counter(word for text in texts for word in set(re.findall(r"\w+", text.lower())))
+    marked = Counter(word for text, mark in zip(texts, toxic) if mark for word in set(re.findall(r"\w+", text.lower())))
+
+    def vector(text):
+        share, out = toxic.mean(), {}
+        for word, count in Counter(re.findall(r"\w+", text.lower())).items():
+            if word in held:
+                away = abs(marked[word] - held[word] * share) / math.sqrt(held[word] * share * (1 - share))
+                rare = math.log((1 + len(texts)) / (1 + held[word])) + 1
+                out[word] = (1 + math.log(count)) * rare * (toxicity.LEAST_DEVIATION + away)
+        length = math.sqrt(sum(weight**2 for weight in out.values()))
+        return {word: weight / length for word, weight in out.items()}
+
+    examples = [vector(text) for text in texts]
+    asked = ["vile nasty river", "nasty", "nasty Nasty vile maple", "harpweasel", "only", "unheard", "", None, *texts[:300]]
+    for text, (places, cosines) in zip(asked, index.nearest(index.vectors(pa.array(asked))), strict=True):
+        own = vector(text or "")
+        full = np.array([sum(weight * own.get(word, 0) for word, weight in example.items()) for example in examples])
+        best = np.sort(full)[::-1][: toxicity.NEIGHBOURS]
+        assert np.allclose(cosines, best[best > 0], atol=1e-9)
+        assert np.allclose(full[index.origin[places]], cosines, atol=1e-9)
+
+    scores = [score for score, _ in index.scores(pa.array(["such vile and nasty words", "harpweasel", sentence(9, 12), None]))]
+    assert min(scores[:2]) > scores[2] and scores[0] > 0.5 > max(scores[2:])
 
 
 def test_quality_on_held_out_texts():

@@ -1,9 +1,10 @@
 """Toxicity of a text from the labelled examples most like it.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that tell
-toxic from other examples. An inverted index keeps, for every term, its highest
-weight in each block of examples. These bound the cosine of a whole block, so
-most blocks are never looked into, and still the nearest examples are exact.
+Texts are compared by the cosine of their TF-IDF vectors over all terms that any
+example has. A term counts for more if it tells toxic examples from others. An
+inverted index lists, for every term, the examples that hold it, and its highest
+weight in each block of examples. These bound the cosines of a whole block, so
+blocks that can't matter are never looked into, and the nearest examples are exact.
 """
 
 from __future__ import annotations
@@ -23,46 +24,33 @@ from velocast.llm.texts import NO_LETTERS, flat, slices, word_bounds, word_hashe
 SAMPLE_PER_LABEL = 2000
 """Texts of each label that serve as examples."""
 
-STEMS = (4, 5, 6)
-"""Besides whole words, their first bytes are terms, so inflected forms count."""
-
-TERMS = 256
-LEAST_EXAMPLES = 5
-LEAST_CHI_SQUARE = 30.0
 NEIGHBOURS = 15
 BLOCK = 64
+COMMON_TERMS = 512
+"""The terms found in most examples have a whole row each instead of a list."""
+
+QUERY_TEXTS = 256
+"""Texts that are compared with the rows of common terms at a time."""
+
+LEAST_DEVIATION = 0.001
+"""Keeps the weight of every term above 0."""
+
 PRIOR_VOTES = 1.0
 """Weight of the overall share of toxic examples, against that of one identical example."""
 
 
-def text_terms(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """The hashes of the words and stems of all texts, as one array for each kind
-    of term, and the number of the first word of each text (with a last end)."""
+def text_terms(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct words of each text as sorted hashes, and how often each is found."""
     data, starts = flat(column)
     begins, ends, first = word_bounds(data, starts, NO_LETTERS)
-    kinds = [word_hashes(data, begins, ends)]
-    for size in STEMS:
-        kinds.append(word_hashes(data, begins, np.minimum(begins + size, ends)) + np.uint64(size))
-    return kinds, first
-
-
-def _term_counts(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All terms, in how many texts each is found, and in how many toxic ones."""
-    parts = []
-    for begin in range(0, len(texts), 200):
-        sets = [np.unique(np.concatenate(text_terms(pa.array([text]))[0])) for text in texts[begin : begin + 200]]
-        terms, place = np.unique(np.concatenate(sets), return_inverse=True)
-        toxic = np.repeat(labels[begin : begin + 200], [len(s) for s in sets])
-        parts.append((terms, np.bincount(place).astype(np.int32), np.bincount(place, toxic).astype(np.int32)))
-    terms, found, toxic = (np.concatenate([*column, np.zeros(0, column[0].dtype)]) for column in zip(*parts)) if parts else (
-        np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
-    )
-    order = np.argsort(terms)
-    terms, found, toxic = terms[order], found[order], toxic[order]
-    first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[: len(terms)])
-    if not len(first):
-        return terms, found, toxic
-    return terms[first], np.add.reduceat(found, first), np.add.reduceat(toxic, first)
+    words = word_hashes(data, begins, ends)
+    return [np.unique(words[a:b], return_counts=True) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+
+
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers of the ranges from ``begins`` up to ``ends``, one after another."""
+    sizes = ends - begins
+    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
 
 
 class ExampleIndex:
@@ -72,69 +60,114 @@ class ExampleIndex:
         """``toxic_share`` is the part of toxic texts among all: the examples may
         hold more of them, so the votes of each label are weighted to match it."""
         labels = labels.astype(float)
-        terms, found, toxic = _term_counts(texts, labels)
+        found = [text_terms(pa.array([text], pa.string()))[0] for text in texts]
+        rows = np.repeat(np.arange(len(texts)), [len(terms) for terms, _ in found])
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(terms for terms, _ in found)])
+        counts = np.concatenate([np.zeros(0, int), *(counts for _, counts in found)])
+        self.terms, term = np.unique(hashes, return_inverse=True)
         share = labels.mean() if len(labels) else 0.5
-        spread = np.maximum(found * share * (1 - share), 1e-9)
-        chi_square = (toxic - found * share) ** 2 / spread
-        chi_square[found < LEAST_EXAMPLES] = 0
-        best = np.sort(np.argsort(-chi_square, kind="stable")[:TERMS])
-        best = best[chi_square[best] >= LEAST_CHI_SQUARE]
-        self.terms = terms[best]
-        self.idf = np.log((1 + len(texts)) / (1 + found[best])) + 1
-        self.hint = np.zeros(1 << 16, bool)
-        self.hint[self.terms >> np.uint64(48)] = True
-
-        vectors = np.concatenate([np.zeros((0, len(self.terms))), *(self.vectors(pa.array([text])) for text in texts)])
-        blank = ~vectors.any(axis=1)
+        self.weights = self._term_weights(np.bincount(term), np.bincount(term, labels[rows]), len(texts), share)
+
+        values = (1 + np.log(counts)) * self.weights[term]
+        values /= np.sqrt(np.bincount(rows, values**2, len(texts)))[rows]
+        blank = np.bincount(rows, minlength=len(texts)) == 0
         self.blank_score = float((labels[blank].sum() + toxic_share) / (blank.sum() + 1))
-        order = np.lexsort((np.arange(len(texts)), vectors.argmax(axis=1) if len(self.terms) else np.zeros(len(texts))))
-        order = order[~blank[order]]
+
+        # Examples with the same strongest term lie side by side, which keeps the bounds of blocks tight.
+        strongest = np.zeros(len(texts), int)
+        by_value = np.argsort(values, kind="stable")
+        strongest[rows[by_value]] = term[by_value]
+        self.origin = np.argsort(strongest, kind="stable")
+        place = np.argsort(self.origin)[rows]
+        self.labels, self.share = labels[self.origin], toxic_share
         toxic_vote = toxic_share / share if share else 1.0
         clean_vote = (1 - toxic_share) / (1 - share) if share < 1 else 1.0
-        self.examples, self.labels, self.share = vectors[order], labels[order], toxic_share
         self.votes = np.where(self.labels == 1, toxic_vote, clean_vote)
-        self.origin = order
-        blocks = [self.examples[a : a + BLOCK].max(axis=0) for a in range(0, len(order), BLOCK)]
-        self.highest = np.array(blocks).reshape(len(blocks), len(self.terms))
-
-    def vectors(self, column: pa.Array) -> np.ndarray:
-        """The TF-IDF vector of each text, of length 1, or 0 without any term."""
-        kinds, first = text_terms(column)
-        out = np.zeros((len(column), len(self.terms)))
-        for hashes in kinds:
-            near = np.flatnonzero(self.hint[hashes >> np.uint64(48)])
-            term = np.searchsorted(self.terms, hashes[near])
-            term[term == len(self.terms)] = 0
-            near, term = (x[self.terms[term] == hashes[near]] for x in (near, term)) if len(self.terms) else (near[:0], term[:0])
-            np.add.at(out, (np.searchsorted(first, near, "right") - 1, term), 1)
-        out = np.where(out > 0, 1 + np.log(np.maximum(out, 1)), 0) * self.idf
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
-
-    def nearest(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, ties in the order of the index.
-        Blocks are read from the highest bound down, until no bound can matter."""
-        used = np.flatnonzero(vector)
-        bounds = self.highest[:, used] @ vector[used]
-        places, cosines = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(cosines) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12):
-                break
-            rows = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.examples)))
-            places = np.concatenate([places, rows])
-            cosines = np.concatenate([cosines, (self.examples[rows][:, used] @ vector[used]).round(12)])
-            order = np.lexsort((places, -cosines))[:NEIGHBOURS]
-            places, cosines = places[order], cosines[order]
-        return places[cosines > 0], cosines[cosines > 0]
-
-    def score(self, vector: np.ndarray) -> tuple[float, list[int]]:
-        """The weighted vote of the nearest examples, and which they are."""
-        if not vector.any():
-            return self.blank_score, []
-        places, cosines = self.nearest(vector)
-        votes = cosines * self.votes[places]
-        prior = PRIOR_VOTES * self.votes.min()
-        toxic = (votes * self.labels[places]).sum() + prior * self.share
-        return float(toxic / (votes.sum() + prior)), self.origin[places].tolist()
+
+        common = np.argsort(-np.bincount(term), kind="stable")[:COMMON_TERMS]
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(texts)))
+        listed = self.row[term] < 0
+        self.common[self.row[term[~listed]], place[~listed]] = values[~listed]
+        term, place, values = term[listed], place[listed], values[listed]
+
+        order = np.lexsort((place, term))
+        self.places, self.values, term = place[order], values[order], term[order]
+        block = self.places // BLOCK
+        new = np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))[: len(term)]
+        starts = np.flatnonzero(new)
+        self.highest = np.maximum.reduceat(self.values, starts) if len(starts) else self.values
+        self.blocks = block[starts]
+        self.postings = np.append(starts, len(term))
+        self.lists = np.searchsorted(term[starts], np.arange(len(self.terms) + 1))
+
+    @staticmethod
+    def _term_weights(found: np.ndarray, toxic: np.ndarray, texts: int, share: float) -> np.ndarray:
+        """The inverse document frequency of each term, times how many standard deviations
+        the number of toxic examples with it is away from what chance would give."""
+        deviations = np.abs(toxic - found * share) / np.sqrt(np.maximum(found * share * (1 - share), 1e-9))
+        return (np.log((1 + texts) / (1 + found)) + 1) * (LEAST_DEVIATION + deviations)
+
+    def vectors(self, column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The TF-IDF vector of each text: the terms that some example has, and
+        their weights, of length 1 together."""
+        out = []
+        for hashes, counts in text_terms(column):
+            term = np.searchsorted(self.terms, hashes)
+            known = term < len(self.terms)
+            known[known] = self.terms[term[known]] == hashes[known]
+            weights = (1 + np.log(counts[known])) * self.weights[term[known]]
+            out.append((term[known], weights / max(np.sqrt((weights**2).sum()), 1e-300)))
+        return out
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nearest examples of each text and their cosines, ties in the order of the index."""
+        for begin in range(0, len(vectors), QUERY_TEXTS):
+            part = vectors[begin : begin + QUERY_TEXTS]
+            weights = np.zeros((len(part), len(self.common)))
+            rows = [self.row[terms] for terms, _ in part]
+            for i, (row, (_, values)) in enumerate(zip(rows, part)):
+                weights[i, row[row >= 0]] = values[row >= 0]
+            for row, (terms, values), cosines in zip(rows, part, weights @ self.common):
+                yield self._nearest(terms[row < 0], values[row < 0], cosines)
+
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As above for one text, given what the common terms add to its cosines.
+
+        The block with the highest bound is read first. Then all others are read
+        whose bound reaches the last of the nearest examples known by then.
+        """
+        if not len(cosines):
+            return np.zeros(0, int), cosines
+        begins, ends = self.lists[terms], self.lists[terms + 1]
+        entries, weights = _ranges(begins, ends), np.repeat(weights, ends - begins)
+        bounds = np.maximum.reduceat(cosines, np.arange(0, len(cosines), BLOCK))
+        bounds = bounds + np.bincount(self.blocks[entries], self.highest[entries] * weights, len(bounds))
+        first = np.arange(len(bounds)) == bounds.argmax()
+        cosines = cosines + self._cosines(entries, weights, first)
+        last = max(len(cosines) - NEIGHBOURS, 0)
+        rest = ~first & (bounds >= np.partition(cosines, last)[last] - 1e-9)
+        cosines = (cosines + self._cosines(entries, weights, rest)).round(12)
+        places = np.flatnonzero((cosines >= np.partition(cosines, last)[last]) & (cosines > 0))
+        places = places[np.argsort(-cosines[places], kind="stable")][:NEIGHBOURS]
+        return places, cosines[places]
+
+    def _cosines(self, entries: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """What the listed terms add to the cosines of the examples in the marked blocks."""
+        read = blocks[self.blocks[entries]]
+        begins, ends = self.postings[entries[read]], self.postings[entries[read] + 1]
+        found = _ranges(begins, ends)
+        return np.bincount(self.places[found], self.values[found] * np.repeat(weights[read], ends - begins), len(self.labels))
+
+    def scores(self, column: pa.Array) -> Iterator[tuple[float, list[int]]]:
+        """For each text the weighted vote of its nearest examples, and which they are."""
+        vectors = self.vectors(column)
+        for (terms, _), (places, cosines) in zip(vectors, self.nearest(vectors)):
+            votes = cosines * self.votes[places]
+            prior = PRIOR_VOTES * self.votes.min(initial=1.0)
+            toxic = (votes * self.labels[places]).sum() + prior * self.share
+            yield (float(toxic / (votes.sum() + prior)) if len(terms) else self.blank_score), self.origin[places].tolist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
@@ -145,7 +178,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_P
     first). At most ``per_label`` texts of each label are examples; every text
     is scored whole, and from its words alone.
 
-    A text without any telling term, an empty or null one included, gets the
+    A text without any term of the examples, an empty or null one included, gets the
     share of toxic texts among the examples without one.
     """
 
@@ -158,7 +191,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_P
         index, names = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
-                scored = [index.score(vector) for vector in index.vectors(part.column("text"))]
+                scored = list(index.scores(part.column("text")))
                 evidence = [[names[place] for place in places] for _, places in scored]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([s for s, _ in scored], pa.float64()), pa.array(evidence, pa.list_(part.column("doc_id").type))],
