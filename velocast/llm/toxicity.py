@@ -26,7 +26,7 @@ SAMPLE_PER_LABEL = 2000
 
 NEIGHBOURS = 15
 BLOCK = 64
-COMMON_TERMS = 512
+COMMON_TERMS = 256
 """The terms found in most examples have a whole row each instead of a list."""
 
 QUERY_TEXTS = 256
@@ -85,7 +85,7 @@ class ExampleIndex:
         self.votes = np.where(self.labels == 1, toxic_vote, clean_vote)
 
         common = np.argsort(-np.bincount(term), kind="stable")[:COMMON_TERMS]
-        self.row = np.full(len(self.terms), -1)
+        self.row = np.full(len(self.terms), -1, np.int32)
         self.row[common] = np.arange(len(common))
         self.common = np.zeros((len(common), len(texts)))
         listed = self.row[term] < 0
@@ -93,14 +93,14 @@ class ExampleIndex:
         term, place, values = term[listed], place[listed], values[listed]
 
         order = np.lexsort((place, term))
-        self.places, self.values, term = place[order], values[order], term[order]
+        self.places, self.values, term = place[order].astype(np.int32), values[order], term[order]
         block = self.places // BLOCK
         new = np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))[: len(term)]
         starts = np.flatnonzero(new)
         self.highest = np.maximum.reduceat(self.values, starts) if len(starts) else self.values
         self.blocks = block[starts]
-        self.postings = np.append(starts, len(term))
-        self.lists = np.searchsorted(term[starts], np.arange(len(self.terms) + 1))
+        self.postings = np.append(starts, len(term)).astype(np.int32)
+        self.lists = np.searchsorted(term[starts], np.arange(len(self.terms) + 1)).astype(np.int32)
 
     @staticmethod
     def _term_weights(found: np.ndarray, toxic: np.ndarray, texts: int, share: float) -> np.ndarray:
