@@ -104,4 +104,6 @@ JOBS = {
     "station_availability_alerts": alerts.station_availability_alerts,
     "weather_effect_on_bike_use": monitoring.weather_effect_on_bike_use,
     "live_next_hour_forecast": modelling.live_next_hour_forecast,
+    "bike_rebalancing_plan": monitoring.bike_rebalancing_plan,
+    "monthly_model_backtest": modelling.monthly_model_backtest,
 }

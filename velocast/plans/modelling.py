@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.calendar import with_calendar
-from velocast.operators import cleaning, metrics
+from velocast.operators import backtest, cleaning, metrics
 from velocast.operators import model as md
 from velocast.operators import utilisation as ut
 from velocast.plans import readings
@@ -130,6 +130,13 @@ def live_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.store(forecasts, run_folder(spark, "next-hour-forecasts"))
 
 
+def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the model on every month, had it been trained on the months before it."""
+    use_utc(spark)
+    typed = hist.type_history(tables.usage_history(spark, data_dir))
+    return backtest.monthly_backtest(typed, run_folder(spark, "backtest-history"))
+
+
 def parse_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed requests, flagged valid when the time and all numbers parse."""
     use_utc(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.operators import as_of, redirects, rollups, station_time
+from velocast.operators import as_of, rebalancing, redirects, rollups, station_time
 from velocast.operators import quality as qa
 from velocast.operators import stations as st
 from velocast.operators import utilisation as ut
@@ -67,6 +67,14 @@ def nearest_station_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     return redirects.redirects(tables.status_readings(spark, data_dir), stations)
 
 
+def bike_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes to move now, between which stations, so that a city's stations are equally full."""
+    use_utc(spark)
+    stations = st.latest_snapshot(tables.station_snapshots(spark, data_dir), ("city_id", "lat", "lon", "capacity"))
+    stations = stored.store(stations, run_folder(spark, "station-docks"))
+    return rebalancing.rebalancing_plan(tables.status_readings(spark, data_dir), stations)
+
+
 def late_summary_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours whose live summary missed late readings, with the mean as published and as
     corrected. The late readings are stored in a table of their own."""
