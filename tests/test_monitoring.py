@@ -49,6 +49,14 @@ def test_nearest_equals_all_pairs_everywhere(spark):
     assert {r.station_id: (r.distance_m, r.redirect_station_id) for r in found.collect()} == expected
 
 
+def test_hourly_station_tables_are_not_sent_whole_to_every_executor(spark):
+    row = (frames.at(1, 0), "A", 1.0, 1.0)
+    table = spark.createDataFrame([row], "checked_at timestamp, station_id string, lat double, lon double")
+    search = redirects.nearest_in_reach(table, table, ["checked_at"], 500)
+    for found in (search, redirects.nearest_with(table, table, ["checked_at"])):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_distinct_stations_stay_near_the_exact_counts(spark, sf001):
     found = {(r.city_name, r.date, r.days): r for r in monitoring.active_stations_by_period(spark, sf001).collect()}
     rows = reading_jobs.rated_readings(spark, sf001).select("city_name", F.to_date("received_at").alias("date"), "station_id")

@@ -49,6 +49,29 @@ def _cube(side: int) -> list[Column]:
     return [F.floor(axis * EARTH_RADIUS / side) for axis in place]
 
 
+def _shuffled(df: DataFrame) -> DataFrame:
+    """``df`` for a join that shuffles it. Hourly station tables compress so well that
+    Spark takes them for small ones by their files, and would send them whole to the
+    driver and to every executor."""
+    return df.hint("merge")
+
+
+def nearest_in_reach(left: DataFrame, offers: DataFrame, groups: list[str], side: int) -> DataFrame:
+    """The nearest offer (best: distance_m, other) in the cubes of ``side`` metres around
+    each row of ``left``; rows without an offer there are left out."""
+    near = F.array(*[F.struct(*[F.lit(step).alias(axis) for axis, step in zip("xyz", steps)]) for steps in NEIGHBOURS])
+    x, y, z = _cube(side)
+    seekers = left.withColumn("step", F.explode(near))
+    seekers = seekers.withColumn("x", x + F.col("step.x")).withColumn("y", y + F.col("step.y")).withColumn("z", z + F.col("step.z"))
+    places = offers.select(
+        *groups, x.alias("x"), y.alias("y"), z.alias("z"), F.col("station_id").alias("other"),
+        F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"),
+    )
+    pairs = seekers.drop("step").join(_shuffled(places), [*groups, "x", "y", "z"])
+    distance = distance_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
+    return pairs.groupBy(*left.columns).agg(F.min(F.struct(distance.alias("distance_m"), F.col("other"))).alias("best"))
+
+
 def nearest_with(wanted: DataFrame, offers: DataFrame, groups: list[str]) -> DataFrame:
     """The nearest row of ``offers`` with the same ``groups`` for each row of ``wanted``.
 
@@ -59,28 +82,19 @@ def nearest_with(wanted: DataFrame, offers: DataFrame, groups: list[str]) -> Dat
     folder = run_folder(spark, "redirects")
     offers = store(offers.select(*groups, "station_id", "lat", "lon"), f"{folder}/offers")
     wanted = store(wanted, f"{folder}/wanted")
-    none = wanted.join(offers, groups, "left_anti")
+    offered = _shuffled(offers.select(*groups).distinct())
+    none = wanted.join(offered, groups, "left_anti")
     found = none.withColumn("redirect_station_id", F.lit(None).cast("string")).withColumn("distance_m", F.lit(None).cast("long"))
-    left = wanted.join(offers, groups, "left_semi")
+    left = wanted.join(offered, groups, "left_semi")
     side = FIRST_CUBE
     while not left.isEmpty():
-        near = F.array(*[F.struct(*[F.lit(step).alias(axis) for axis, step in zip("xyz", steps)]) for steps in NEIGHBOURS])
-        x, y, z = _cube(side)
-        seekers = left.withColumn("step", F.explode(near))
-        seekers = seekers.withColumn("x", x + F.col("step.x")).withColumn("y", y + F.col("step.y")).withColumn("z", z + F.col("step.z"))
-        places = offers.select(
-            *groups, x.alias("x"), y.alias("y"), z.alias("z"), F.col("station_id").alias("other"),
-            F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"),
-        )
-        pairs = seekers.drop("step").join(places, [*groups, "x", "y", "z"])
-        distance = distance_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-        best = pairs.groupBy(*columns).agg(F.min(F.struct(distance.alias("distance_m"), F.col("other"))).alias("best"))
+        best = nearest_in_reach(left, offers, groups, side)
         # All within a cube's side are in the neighbouring cubes; a metre is left for rounding.
         sure = best.where(F.col("best.distance_m") < side - 1)
         sure = sure.select(*columns, F.col("best.other").alias("redirect_station_id"), F.col("best.distance_m").alias("distance_m"))
         sure = store(sure, f"{folder}/within-{side}")
         found = found.unionByName(sure)
-        left = store(left.join(sure, [*groups, "station_id"], "left_anti"), f"{folder}/beyond-{side}")
+        left = store(left.join(_shuffled(sure), [*groups, "station_id"], "left_anti"), f"{folder}/beyond-{side}")
         side *= GROWTH
     return found
 
