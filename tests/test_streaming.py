@@ -132,3 +132,27 @@ def test_a_resent_copy_does_not_win_a_tie(spark):
         one = spark.createDataFrame([row], schema)
         newest = feeds.newest_info_rows(one if newest is None else newest.unionByName(one))
     assert [r["capacity"] for r in feeds.latest_feed_station_info(newest).collect()] == [12]
+
+
+def _crowded_hour(spark, rows):
+    """Two stations that send ``rows`` readings in one hour, each of them twice, and one
+    reading later that closes the hour."""
+    data = tempfile.mkdtemp(prefix="velocast-crowded-")
+    frames.snapshots(spark, [("A", 1, 100, frames.at(0, 0)), ("B", 1, 50, frames.at(0, 0))]).write.parquet(f"{data}/station_snapshots.parquet")
+    frames.cities(spark, [(1, "Town", "town", "UTC")]).write.parquet(f"{data}/cities.parquet")
+    frames.weather(spark, [(1, "Town", frames.at(1, 30)), (2, "Town", frames.at(4, 0))]).write.parquet(f"{data}/weather_obs.parquet")
+    sent = [(k, "AB"[k % 2], k % 10, frames.at(1, k % 60)) for k in range(rows)]
+    _land(spark, data, "status_readings", frames.readings(spark, sent + sent + [(rows, "A", 1, frames.at(4, 0))]))
+    return data, tempfile.mkdtemp(prefix="velocast-crowded-out-")
+
+
+def _most_state_rows(query):
+    return max(op["numRowsTotal"] for progress in query.recentProgress for op in progress["stateOperators"])
+
+
+def test_station_stream_keeps_no_state_row_per_reading(spark):
+    data, out = _crowded_hour(spark, 3000)
+    query = jobs.run_station_hourly_stats(spark, data, f"{out}/sink", f"{out}/checkpoint")
+    assert _most_state_rows(query) <= jobs.STATE_GROUPS + 1
+    found = spark.read.parquet(f"{out}/sink").select("station_id", "readings", "avg_utilisation").collect()
+    assert sorted(map(tuple, found)) == [("A", 1500, 4.0), ("B", 1500, 10.0)]

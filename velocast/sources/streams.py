@@ -48,19 +48,28 @@ def state_partitions(spark: SparkSession) -> int:
     return int(configured) if configured else max(1, spark.sparkContext.defaultParallelism)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(writer, spark: SparkSession) -> StreamingQuery:
-    """Start ``writer`` with :func:`state_partitions` as its shuffle width.
+    """Start ``writer`` with :func:`state_partitions` as its shuffle width and its state
+    on disk (RocksDB), so that open hours need not fit into the executors' memory.
 
-    The query copies the session settings when it starts, so the session's
-    own value is restored right after.
+    A state store that the session names is kept. The query copies the session settings
+    when it starts, so the session's own values are restored right after.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions(spark)))
+    width = "spark.sql.shuffle.partitions"
+    before, store = spark.conf.get(width), spark.conf.get(STATE_STORE, None)
+    spark.conf.set(width, str(state_partitions(spark)))
+    if store is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        spark.conf.set(width, before)
+        if store is None:
+            spark.conf.unset(STATE_STORE)
 
 
 def run_available(writer, spark: SparkSession, every: str | None = None) -> StreamingQuery:

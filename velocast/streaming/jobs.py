@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from velocast.functions.rates import HOUR, hour_window, utilisation_rate
+from velocast.functions.rates import HOUR, hour_window
 from velocast.operators import feeds as fd
 from velocast.operators import model as md
 from velocast.operators import stations as st
@@ -34,6 +34,21 @@ from velocast.sources.feed import broker, read_feed
 from velocast.sources.versions import VersionWriter, newest_version
 
 DELAY = "10 minutes"
+BATCH = T.StructField("batch", T.IntegerType())
+STATION_HOURS_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("city_name", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("avg_utilisation", T.DoubleType()),
+        T.StructField("max_utilisation", T.DoubleType()),
+        T.StructField("min_utilisation", T.DoubleType()),
+        T.StructField("stddev_utilisation", T.DoubleType()),
+        T.StructField("date", T.StringType()),
+        BATCH,
+    ]
+)
 
 
 def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +75,33 @@ def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+STATE_GROUPS = 256
+"""State rows that the readings of an hour are spread over."""
+
+
+def closed_readings(readings: DataFrame) -> DataFrame:
+    """The readings of every closed hour (``window``), one row per reading_id.
+
+    The state keeps an hour's readings in :data:`STATE_GROUPS` rows instead of one row
+    per reading, so its keys grow with the hours and not with the readings. A late row
+    is absorbed as long as its hour is open.
+    """
+    values = ("reading_id", "station_id", "num_bikes_available")
+    group = F.pmod(F.xxhash64("reading_id"), F.lit(STATE_GROUPS)).alias("group")
+    hours = once_per_hour(readings, "received_at", [group], [F.collect_set(F.struct(*values)).alias("held")])
+    ordered = hours.select("window", F.array_sort("held").alias("held"))
+    first = F.filter("held", lambda row, k: (k == 0) | ~row["reading_id"].eqNullSafe(F.col("held")[k - 1]["reading_id"]))
+    return ordered.select("window", F.inline(first))
+
+
 def rated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reading and hour with its station's city and rate."""
-    rated = readings_stream(spark, data_dir).join(_dimension(spark, data_dir), "station_id").withColumn(
-        "utilisation_rate", utilisation_rate("num_bikes_available", "capacity")
-    )
-    return once_per_hour(
-        rated,
-        "received_at",
-        ["reading_id"],
-        [F.first(c).alias(c) for c in ("station_id", "city_name", "utilisation_rate")],
-    )
+    """One row per reading of a closed hour with its station's city and rate.
+
+    The stations are named as the side to broadcast: when hours close without new input,
+    Spark takes the readings that leave the state for the smaller side.
+    """
+    closed = closed_readings(readings_stream(spark, data_dir))
+    return ut.with_utilisation(closed.join(F.broadcast(_dimension(spark, data_dir)), "station_id"))
 
 
 def weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +163,9 @@ def stream_city_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sink_and_read(spark, city_hourly_stream(spark, data_dir), base)
 
 
-def station_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed station-hours of the readings stream, with their date folder."""
-    stats = streaming_hourly_stats(rated_readings(spark, data_dir), ["station_id", "city_name"]).select(
+def station_hours(closed: DataFrame) -> DataFrame:
+    """Station statistics of the closed hours in ``closed``, with their date folder."""
+    stats = closed.groupBy("station_id", "city_name", "window").agg(*rate_statistics()).select(
         "station_id",
         "city_name",
         F.col("window.start").alias("window_start"),
@@ -150,14 +181,25 @@ def station_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_station_hourly_stats(
     spark: SparkSession, data_dir: str, sink: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    return streams.append_files(station_hourly_stream(spark, data_dir), sink, checkpoint, ["date"], every)
+    """Append the statistics of every station and closed hour.
+
+    All readings of an hour leave the state in one micro-batch, which sums them up
+    itself, so no state is kept per station. Each batch overwrites its own folder, so a
+    replayed batch is written once.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        station_hours(batch).write.mode("overwrite").partitionBy("date").parquet(streams.batch_folder(sink, batch_id))
+
+    return streams.per_batch(rated_readings(spark, data_dir), checkpoint, handle, every=every)
 
 
 def stream_station_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly station statistics from the readings stream, one append per closed hour."""
     use_utc(spark)
     base = run_folder(spark, "stream_station_hourly_stats")
-    return _sink_and_read(spark, station_hourly_stream(spark, data_dir), base)
+    run_station_hourly_stats(spark, data_dir, f"{base}/sink", f"{base}/checkpoint")
+    return stored.read_stored(spark, f"{base}/sink", STATION_HOURS_SCHEMA).drop("date", "batch")
 
 
 def summary_stream(stats: DataFrame, weather: DataFrame, weather_key: list[str]) -> DataFrame:
@@ -205,7 +247,6 @@ def landed_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECORD = ["topic", "partition", "offset", "timestamp", "key", "value"]
-BATCH = T.StructField("batch", T.IntegerType())
 
 
 def route_schemas(spark: SparkSession, data_dir: str) -> dict[str, T.StructType]:
