@@ -42,3 +42,9 @@ def test_the_dimension_is_broadcast_and_not_the_readings(spark, capsys):
         spark.conf.set(key, before)
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
     assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 2  # replay removal, then the hours
+
+
+def test_the_fan_out_meets_one_row_per_station_and_hour(spark):
+    plan = readings.hourly_summary_all_snapshots(spark, scale_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[station_id#\d+, window#\d+\]", plan)
+    assert not re.search(r"Aggregate \[[^\]]*station_id#\d+, capacity#\d+, copies#\d+\]", plan)

@@ -150,26 +150,6 @@ def station_variants(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def weighted_hourly_stats(rated: DataFrame, keys: list[str], ts: str = "received_at", width: str = HOUR) -> DataFrame:
-    """Hourly statistics where each row stands for ``copies`` equal values.
-
-    Rows are first combined per station variant (constant weight) with Spark's
-    own mean and second central moment, then the groups are merged with the
-    parallel-variance formula, so no value is repeated and the deviation keeps
-    the numerical behaviour of a two-pass computation.
-    """
-    u = F.col("utilisation_rate")
-    level = ["station_id", "capacity", "copies"]
-    groups = rated.groupBy(*keys, hour_window(ts, width).alias("window"), *level).agg(
-        F.count(u).alias("n"),
-        F.avg(u).alias("m"),
-        (F.var_pop(u) * F.count(u)).alias("m2"),
-        F.max(u).alias("hi"),
-        F.min(u).alias("lo"),
-    )
-    return merge_moments(groups, keys)
-
-
 def merge_moments(groups: DataFrame, keys: list[str]) -> DataFrame:
     """Merge partial rate moments into statistics per ``keys`` and ``window``.
 
@@ -224,11 +204,13 @@ def rate_moments(moments: DataFrame) -> DataFrame:
 
     u = b / c * 100 is affine in b for a fixed capacity c, so the mean and the
     deviation scale by 100 / c, and the extremes map to the extremes (swapped
-    for a negative capacity). No rate exists when c is NULL or 0.
+    for a negative capacity). No rate exists when c is NULL or 0. Each row stands
+    for ``copies`` equal ones, or for itself without that column.
     """
     c = F.col("capacity")
     scale = F.try_divide(F.lit(100.0), c)
     ok = c.isNotNull() & (c != 0)
+    once = [] if "copies" in moments.columns else [F.lit(1).alias("copies")]
     return moments.select(
         "*",
         F.when(ok, F.col("bn")).otherwise(F.lit(0)).alias("n"),
@@ -236,18 +218,22 @@ def rate_moments(moments: DataFrame) -> DataFrame:
         F.when(ok, F.col("bm2") * scale * scale).alias("m2"),
         F.when(ok, F.when(c > 0, F.col("bhi")).otherwise(F.col("blo")) / c * 100.0).alias("hi"),
         F.when(ok, F.when(c > 0, F.col("blo")).otherwise(F.col("bhi")) / c * 100.0).alias("lo"),
-        F.lit(1).alias("copies"),
+        *once,
     )
 
 
 def hourly_summary_all_snapshots(readings: DataFrame, variants: DataFrame, weather: DataFrame) -> DataFrame:
     """Hourly summary where every reading counts once per snapshot row of its
-    station, with that row's capacity and city."""
+    station, with that row's capacity and city.
+
+    The readings of a station and hour are summed up before they meet the station's
+    rows, so a station that sends very many brings one row per hour to the join.
+    """
     slim = dedupe_status_readings(
         readings.select("reading_id", "station_id", "num_bikes_available", "received_at")
     )
-    rated = with_utilisation(slim.join(variants, "station_id", "inner"))
-    stats = weighted_hourly_stats(rated, ["city_name"])
+    hours = bike_moments(slim.withColumn("window", hour_window("received_at")), ["station_id", "window"])
+    stats = merge_moments(rate_moments(hours.join(variants, "station_id", "inner")), ["city_name"])
     return summary_columns(join_weather(stats, weather_by_hour(weather)))
 
 
