@@ -6,7 +6,7 @@ import json
 import tempfile
 
 from velocast.plans import feed, readings
-from velocast.sources import summary_store
+from velocast.sources import archive, summary_store
 
 from . import frames
 from .compare import assert_same_rows, spark_rows
@@ -78,3 +78,12 @@ def test_a_record_without_a_topic_name_is_routed(spark):
     spark.createDataFrame(rows, frames.FEED).write.parquet(f"{folder}/feed_messages.parquet")
     found = {r["topic"]: (r["accepted"], r["reject_reason"]) for r in feed.feed_validate_route(spark, folder).collect()}
     assert found == {"": (False, "unknown_topic"), "weather_topic": (True, None)}
+
+
+def test_a_log_in_one_piece_is_archived_by_many_tasks(spark):
+    path = tempfile.mkdtemp(prefix="velocast-one-piece-") + "/archive"
+    rows = spark.range(200, numPartitions=1).selectExpr("'t' AS topic", "DATE'2025-06-02' AS event_date", "string(id) AS json")
+    archive.archive_snapshots(rows, path)
+    files = spark.read.text(path, wholetext=True).selectExpr("split(input_file_name(), 'part-')[1] AS name").collect()
+    assert len(files) == 200
+    assert len({r["name"].split("-")[0] for r in files}) > 1

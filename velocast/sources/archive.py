@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_END = "\n"
+TASKS_PER_CORE = 4
 
 
 def archivable(messages: DataFrame) -> DataFrame:
@@ -26,9 +27,15 @@ def archivable(messages: DataFrame) -> DataFrame:
 
 
 def archive_snapshots(payloads: DataFrame, path: str) -> None:
-    """Write each payload as its own text file under topic and date folders."""
+    """Write each payload as its own text file under topic and date folders.
+
+    The work is in creating files, not in reading the log, which may be one large file.
+    So the payloads are dealt evenly over all cores first.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
     (
         payloads.select("json", "topic", "event_date")
+        .repartition(TASKS_PER_CORE * cores)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 1)
         .option("lineSep", LINE_END)
