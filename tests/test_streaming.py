@@ -164,3 +164,11 @@ def test_landed_summary_keeps_no_state_row_per_reading(spark):
     assert _most_state_rows(query) <= jobs.STATE_GROUPS + 1
     found = spark.read.parquet(f"{out}/sink").select("obs_id", "average_docking_station_utilisation").collect()
     assert [tuple(r) for r in found] == [(1, 7.0)]
+
+
+def test_city_stream_keeps_no_state_row_per_reading(spark):
+    data, out = _crowded_hour(spark, 3000)
+    query = jobs.run_city_hourly_stats(spark, data, f"{out}/sink", f"{out}/checkpoint")
+    assert _most_state_rows(query) <= jobs.STATE_GROUPS + 1
+    found = spark.read.parquet(f"{out}/sink").select("readings", "avg_utilisation").collect()
+    assert [tuple(r) for r in found] == [(3000, 7.0)]
