@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -30,6 +31,7 @@ from velocast.llm import (
     tokens,
     toxicity,
 )
+from velocast.llm.texts import slices
 
 WORDS = "river stone cloud amber violet maple harbor lantern meadow copper winter signal".split()
 
@@ -346,3 +348,13 @@ def test_quality_on_held_out_texts():
     scores = model.probabilities(pa.array(good[80:] + bad[80:]))
     assert scores[:40].min() > scores[40:].max()
     assert quality.train([], np.zeros(0, int), 0.7).probabilities(pa.array(["x", None])).round(6).tolist() == [0.7, 0.7]
+
+
+def test_scoring_many_texts_takes_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array([sentence(i, 60) for i in range(10_000)])], ["text"])
+    model = quality.Model(np.zeros(1 << quality.BUCKET_BITS), 0.0)
+    tracemalloc.start()
+    scored = sum(len(model.probabilities(part.column("text"))) for part in slices(batch, "text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == 10_000 and peak < 64 << 20

@@ -12,8 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
-"""Texts are worked on in runs of whole texts of about this many bytes."""
+SLICE_BYTES = 1 << 19
+"""Texts are worked on in runs of whole texts of about this many bytes. The arrays of
+a run take up to 75 times its size, and each Python process keeps that memory."""
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 SHINGLE_WORDS = 5
